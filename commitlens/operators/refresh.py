@@ -1,0 +1,92 @@
+"""Incremental refresh of a stored commitments view.
+
+The stored view is a Parquet table next to a one-row state table holding the
+latest ``landed_at`` its inputs had seen. A refresh recomputes the view only
+for commitments with a stage log landed after that mark, and appends the rows
+the stored view lacks for them. Old rows are never rewritten; a refresh with
+nothing new appends nothing.
+"""
+
+from __future__ import annotations
+
+import dataclasses
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from commitlens import schemas
+from commitlens.plans import view
+from commitlens.sources import tables as store
+
+VIEW_TABLE = "commitments_view"
+STATE_TABLE = "commitments_view_state"
+
+
+@dataclasses.dataclass
+class RefreshResult:
+    rows_added: int
+    high_water: object
+
+
+def _high_water(stages: dict[str, DataFrame]):
+    marks = reduce(
+        lambda a, b: a.unionByName(b), [stages[n].select("landed_at") for n in schemas.STAGE_TABLES]
+    )
+    return marks.agg(F.max("landed_at").alias("m")).first()["m"]
+
+
+def _write_state(spark: SparkSession, store_dir: str, high_water) -> None:
+    state = spark.createDataFrame([(high_water,)], "high_water timestamp")
+    state.write.mode("overwrite").parquet(store.table_path(store_dir, STATE_TABLE))
+
+
+def build_view_table(spark: SparkSession, tables: dict[str, DataFrame], store_dir: str) -> RefreshResult:
+    """Write the full view and its state; used for the first build."""
+    high = _high_water(tables)
+    full = view.view_from_tables(tables)
+    full.write.mode("overwrite").parquet(store.table_path(store_dir, VIEW_TABLE))
+    _write_state(spark, store_dir, high)
+    return RefreshResult(store.read_table(spark, store_dir, VIEW_TABLE).count(), high)
+
+
+def refresh_view_table(spark: SparkSession, tables: dict[str, DataFrame], store_dir: str) -> RefreshResult:
+    """Bring the stored view up to date with the stage tables; returns rows added."""
+    state = store.read_if_exists(spark, store_dir, STATE_TABLE, declared=False)
+    if state is None:
+        return build_view_table(spark, tables, store_dir)
+    since = state.first()["high_water"]
+    if since is None:
+        return build_view_table(spark, tables, store_dir)
+    high = _high_water(tables)
+    if high is None or high <= since:
+        return RefreshResult(0, since)
+    touched = reduce(
+        lambda a, b: a.unionByName(b),
+        [tables[n].where(F.col("landed_at") > F.lit(since)).select("commitmentIndex") for n in schemas.STAGE_TABLES],
+    ).distinct()
+    n = merge_touched(spark, tables, store_dir, touched)
+    _write_state(spark, store_dir, high)
+    return RefreshResult(n, high)
+
+
+def merge_touched(spark: SparkSession, tables: dict[str, DataFrame], store_dir: str, touched: DataFrame) -> int:
+    """Append the view rows the stored view lacks for the ``touched`` commitments.
+
+    The view is recomputed for those commitments only, and compared as a
+    multiset with their stored rows, so replaying the same work adds nothing.
+    """
+    limited = dict(tables)
+    for name in schemas.STAGE_TABLES:
+        limited[name] = tables[name].join(touched, "commitmentIndex", "left_semi")
+    recomputed = view.view_from_tables(limited)
+    stored = store.read_if_exists(spark, store_dir, VIEW_TABLE, declared=False)
+    if stored is None:
+        existing = recomputed.limit(0)
+    else:
+        existing = stored.select(*schemas.VIEW_COLUMNS).join(touched, "commitmentIndex", "left_semi")
+    added = recomputed.exceptAll(existing).checkpoint()
+    n = added.count()
+    if n:
+        added.write.mode("append").parquet(store.table_path(store_dir, VIEW_TABLE))
+    return n

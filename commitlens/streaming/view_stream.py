@@ -1,0 +1,95 @@
+"""Keep the stored commitments view and its daily rollup current as stage logs stream in.
+
+One query reads the union of the three stage streams, so its batches run one
+at a time. Each batch:
+
+1. appends its new stage logs to the stored stage tables (anti-join on the
+   log key, so a replay appends nothing);
+2. recomputes the view rows of every commitment the batch mentions, against
+   all stored stage logs and the L1 table, and appends the rows the stored
+   view lacks (a multiset difference, so again a replay adds nothing);
+3. optionally rewrites the daily rollup for the days of those commitments.
+
+Stage logs may arrive hours late and in any order: a commitment's row
+appears in the batch that brings its last missing stage. No stream-stream
+join state is kept; the stored tables are the state.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from commitlens import schemas
+from commitlens.functions import timecols
+from commitlens.operators import ingest, refresh, rollup
+from commitlens.sources import tables as store
+from commitlens.streaming import landing
+
+ROLLUP_TABLE = "daily_rollup"
+
+
+def _stage_tables(spark: SparkSession, store_dir: str, l1_transactions: DataFrame) -> dict[str, DataFrame]:
+    tables = {}
+    for name in schemas.STAGE_TABLES:
+        df = store.read_if_exists(spark, store_dir, name)
+        tables[name] = df if df is not None else spark.createDataFrame([], schemas.TABLE_SCHEMAS[name])
+    tables["l1_transactions"] = l1_transactions
+    return tables
+
+
+def update_rollup(spark: SparkSession, store_dir: str, touched_days: DataFrame) -> None:
+    """Recompute the rollup rows of ``touched_days`` from the stored view and merge them."""
+    stored_view = store.read_if_exists(spark, store_dir, refresh.VIEW_TABLE, declared=False)
+    if stored_view is None:
+        return
+    days = touched_days.select(timecols.day_label("_day").alias("group_by_value")).distinct()
+    fresh = rollup.daily_rollup(
+        stored_view.join(touched_days.select("_day").distinct(), timecols.nearest_day("date") == F.col("_day"), "left_semi")
+    )
+    old = store.read_if_exists(spark, store_dir, ROLLUP_TABLE, declared=False)
+    merged = fresh if old is None else old.join(days, "group_by_value", "left_anti").unionByName(fresh)
+    ingest.replace_table(merged.orderBy("group_by_value"), store.table_path(store_dir, ROLLUP_TABLE))
+
+
+def view_batch(spark: SparkSession, batch: DataFrame, store_dir: str, l1_transactions: DataFrame,
+               keep_rollup: bool) -> int:
+    """Process one micro-batch of stage logs; returns view rows added."""
+    batch = batch.persist()
+    try:
+        for name in schemas.STAGE_TABLES:
+            part = batch.where(F.col("_source") == name).select(*schemas.TABLE_SCHEMAS[name].fieldNames())
+            landing.append_new_logs(spark, part, name, store_dir)
+        touched = batch.select("commitmentIndex").distinct().checkpoint()
+        tables = _stage_tables(spark, store_dir, l1_transactions)
+        added = refresh.merge_touched(spark, tables, store_dir, touched)
+        if keep_rollup:
+            stored_view = store.read_if_exists(spark, store_dir, refresh.VIEW_TABLE, declared=False)
+            if stored_view is not None:
+                touched_days = stored_view.join(touched, "commitmentIndex", "left_semi").select(
+                    timecols.nearest_day("date").alias("_day")
+                ).distinct()
+                update_rollup(spark, store_dir, touched_days)
+        return added
+    finally:
+        batch.unpersist()
+
+
+def start_view_maintenance(spark: SparkSession, landing_dir: str, store_dir: str, l1_transactions: DataFrame,
+                           checkpoint_dir: str, trigger: str | None = landing.DEFAULT_TRIGGER,
+                           keep_rollup: bool = False, max_files: int | None = None) -> StreamingQuery:
+    """Start the query maintaining the stored view (and the daily rollup when asked)."""
+    streams = {name: landing.read_landing_stream(spark, landing_dir, name, max_files) for name in schemas.STAGE_TABLES}
+    both = landing.union_tagged(streams)
+
+    def write_batch(batch, batch_id):
+        view_batch(spark, batch, store_dir, l1_transactions, keep_rollup)
+
+    return (
+        both.writeStream.queryName("commitments_view_maintenance")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(write_batch)
+        .trigger(**landing.trigger_kwargs(trigger))
+        .start()
+    )
