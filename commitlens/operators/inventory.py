@@ -18,48 +18,55 @@ def _union_all(frames):
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def table_sizes(df: DataFrame) -> DataFrame:
-    """One row: rows, stored file bytes and uncompressed data bytes of a Parquet table.
+def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
+    """Each stored table with its row count and uncompressed and compressed MiB.
 
-    File sizes come from the scan's hidden ``_metadata`` column, grouped per
-    file; only each file's footer is read again, on executors.
+    Only Parquet footers are read, in one job over the files of all tables, so
+    the cost grows with the number of files and not with the rows they hold.
+    The file lists come from the tables' file indexes, which Spark already keeps.
     """
 
-    def footer_bytes(batches):
-        # Defined inside so that it is shipped by value: executors need only pyarrow.
+    def footer_sizes(batches):
+        # Per file: rows, stored bytes and uncompressed data bytes, from its footer.
+        # Defined here so that it is shipped by value: executors need only pyarrow.
         import pyarrow.parquet as pq
         from pyarrow import fs as pafs
 
         for batch in batches:
-            sizes = []
+            rows, stored, raw = [], [], []
             for path in batch["file_path"]:
                 filesystem, inner = pafs.FileSystem.from_uri(path)
+                stored.append(filesystem.get_file_info(inner).size)
                 with filesystem.open_input_file(inner) as handle:
                     meta = pq.ParquetFile(handle).metadata
-                    sizes.append(sum(meta.row_group(i).total_byte_size for i in range(meta.num_row_groups)))
-            yield pd.DataFrame({"file_path": batch["file_path"], "uncompressed_bytes": pd.Series(sizes, dtype="int64")})
+                rows.append(meta.num_rows)
+                raw.append(sum(meta.row_group(i).total_byte_size for i in range(meta.num_row_groups)))
+            yield pd.DataFrame(
+                {
+                    "table_name": batch["table_name"],
+                    "rows": pd.Series(rows, dtype="int64"),
+                    "file_size": pd.Series(stored, dtype="int64"),
+                    "uncompressed_bytes": pd.Series(raw, dtype="int64"),
+                }
+            )
 
-    per_file = df.select("_metadata.file_path", "_metadata.file_size").groupBy("file_path", "file_size").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    footers = per_file.select("file_path").mapInPandas(
-        footer_bytes, "file_path string, uncompressed_bytes long"
+    spark = next(iter(tables.values())).sparkSession
+    listing = [(name, path) for name, df in tables.items() for path in df.inputFiles()]
+    files = spark.createDataFrame(listing, "table_name string, file_path string")
+    sizes = files.mapInPandas(
+        footer_sizes, "table_name string, rows long, file_size long, uncompressed_bytes long"
     )
-    return per_file.join(footers, "file_path", "left").agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
-        F.coalesce(F.sum("file_size"), F.lit(0)).alias("compressed_bytes"),
-        F.coalesce(F.sum("uncompressed_bytes"), F.lit(0)).alias("uncompressed_bytes"),
+    per_table = sizes.groupBy("table_name").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("file_size").alias("compressed_bytes"),
+        F.sum("uncompressed_bytes").alias("uncompressed_bytes"),
     )
-
-
-def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
-    """Each stored table with its row count and uncompressed and compressed MiB."""
-    parts = [table_sizes(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()]
-    return _union_all(parts).select(
+    names = spark.createDataFrame([(n,) for n in tables], "table_name string")
+    return names.join(per_table, "table_name", "left").select(
         "table_name",
-        "row_count",
-        F.bround(F.col("uncompressed_bytes") / F.lit(MIB), 3).cast("double").alias("uncompressed_size_mb"),
-        F.bround(F.col("compressed_bytes") / F.lit(MIB), 3).cast("double").alias("compressed_size_mb"),
+        F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
+        F.bround(F.coalesce("uncompressed_bytes", F.lit(0)) / F.lit(MIB), 3).cast("double").alias("uncompressed_size_mb"),
+        F.bround(F.coalesce("compressed_bytes", F.lit(0)) / F.lit(MIB), 3).cast("double").alias("compressed_size_mb"),
     )
 
 

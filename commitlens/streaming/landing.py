@@ -38,11 +38,18 @@ def append_new_logs(spark: SparkSession, batch: DataFrame, name: str, store_dir:
     The batch is conformed to the declared schema, copies within it collapse to
     the earliest landing, and logs already stored are removed by an anti-join
     on the log key, so replaying a micro-batch after a failure appends nothing.
+    Copies of a log share its block number, so only stored rows inside the
+    batch's block range can match; that range filter reaches the Parquet scan
+    and skips row groups of older history by their statistics.
     """
-    rows = logs.first_landings(ingest.conform(batch, schemas.TABLE_SCHEMAS[name]))
+    rows = logs.first_landings(ingest.conform(batch, schemas.TABLE_SCHEMAS[name])).checkpoint()
+    lo, hi = rows.agg(F.min("block_number"), F.max("block_number")).first()
+    if lo is None:
+        return 0
     stored = store.read_if_exists(spark, store_dir, name)
     if stored is not None:
-        rows = rows.join(stored.select(*logs.LOG_KEY), logs.LOG_KEY, "left_anti")
+        candidates = stored.where(F.col("block_number").between(lo, hi)).select(*logs.LOG_KEY, "block_number")
+        rows = rows.join(candidates, [*logs.LOG_KEY, "block_number"], "left_anti")
     return ingest.append_if_any(rows.checkpoint(), store.table_path(store_dir, name))
 
 
