@@ -76,8 +76,12 @@ def distinct_bidders_daily(opened: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_bidders_daily(opened: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Daily distinct bidders from a HyperLogLog++ sketch (relative s.d. ``rsd``)."""
+def approx_distinct_bidders_daily(opened: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """Daily distinct bidders from a HyperLogLog++ sketch (relative s.d. ``rsd``).
+
+    The default keeps 2^16 registers per day (48 KiB), so small days are
+    counted nearly exactly and large ones within a fraction of a percent.
+    """
     return opened.groupBy(timecols.day_of_millis("timestamp").alias("day")).agg(
         F.approx_count_distinct("bidder", rsd).alias("bidders_estimate")
     )
