@@ -65,7 +65,15 @@ def by_bid_hash(spark: SparkSession, base_dir: str, h: str | None = None) -> Dat
 
 
 def by_l1_block(spark: SparkSession, base_dir: str, n: int | None = None) -> DataFrame:
-    return listing.by_l1_block(_view(spark, base_dir), n)
+    """View rows whose transaction landed in L1 block ``n``.
+
+    A hash's view row uses its stored copy with the highest block, so only L1
+    rows at or above ``n`` can decide the answer; that bound reaches the scan.
+    """
+    tables = _tables(spark, base_dir, [*schemas.STAGE_TABLES, "l1_transactions"])
+    if n is not None:
+        tables["l1_transactions"] = tables["l1_transactions"].where(F.col("block_number") >= F.lit(int(n)))
+    return listing.by_l1_block(view.view_from_tables(tables), n)
 
 
 def by_txn_hash(spark: SparkSession, base_dir: str, h: str | None = None) -> DataFrame:

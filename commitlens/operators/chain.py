@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlens.functions import timecols
 from commitlens.sources import logs
+from commitlens.sources import tables as store
 
 
 def enrich_events(events: dict[str, DataFrame], chain_transactions: DataFrame) -> DataFrame:
     """Each log with the commit-chain transaction and block fields that emitted it."""
-    tagged = reduce(
-        lambda a, b: a.unionByName(b),
-        [
-            logs.distinct_logs(df, ["block_number", "timestamp"]).select(F.lit(name).alias("event_type"), "*")
-            for name, df in events.items()
-        ],
+    tagged = store.union_all(
+        logs.distinct_logs(df, ["block_number", "timestamp"]).select(F.lit(name).alias("event_type"), "*")
+        for name, df in events.items()
     )
     txs = chain_transactions.select(
         F.col("hash").alias("transaction_hash"),

@@ -24,6 +24,8 @@ def _convert(column: str, source: T.DataType, target: T.DataType):
     c = F.col(column)
     if source == target:
         return c
+    if isinstance(target, T.StringType) and isinstance(source, (T.StructType, T.MapType, T.ArrayType)):
+        return F.to_json(c)
     if isinstance(source, T.StringType) and isinstance(target, T.DecimalType) and target.scale == 0:
         ok = c.isNull() | c.rlike(r"^[+-]?[0-9]+$")
         failure = F.raise_error(F.concat(F.lit(f"column {column}: not a whole number: "), c))
@@ -35,7 +37,8 @@ def conform(batch: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast a landed batch to the declared ``schema``.
 
     Unknown columns raise :class:`UnknownColumns` before anything runs; a
-    missing nullable column becomes null, a missing required one raises.
+    missing nullable column becomes null, a missing required one raises. A
+    nested value declared as text is stored as its JSON.
     Casts run in ANSI mode, so an unconvertible value fails the whole batch,
     and whole-number text becomes an exact decimal with no rounding.
     """
@@ -82,10 +85,14 @@ def append_if_any(rows: DataFrame, path: str) -> int:
     return n
 
 
-def ingest_type(spark: SparkSession, name: str, landing: DataFrame, store_dir: str) -> IngestStatus:
-    """One ingest pass for one event type: cursor, read from it, conform, append once."""
+def stored_cursor(spark: SparkSession, store_dir: str, name: str) -> int:
+    """Next block to fetch for a stored table: max + 1, or 0 when missing or empty."""
     stored = store.read_if_exists(spark, store_dir, name)
-    cursor = 0 if stored is None else inventory.cursor_of(stored).first()["cursor"]
+    return 0 if stored is None else inventory.cursor_of(stored).first()["cursor"]
+
+
+def ingest_type(spark: SparkSession, name: str, landing: DataFrame, store_dir: str, cursor: int) -> IngestStatus:
+    """One ingest pass for one event type: read from the cursor, conform, append once."""
     new_logs = logs.first_landings(landing.where(F.col("block_number") >= F.lit(cursor)))
     rows = conform(new_logs, schemas.EVENT_SCHEMAS[name]).checkpoint()
     appended = append_if_any(rows, store.table_path(store_dir, name))
@@ -97,12 +104,13 @@ def event_ingest(spark: SparkSession, landing: dict[str, DataFrame], store_dir:
     """One pass over every event type; a failing type is reported and the others go on."""
     statuses = []
     for name, batch in landing.items():
+        cursor = stored_cursor(spark, store_dir, name)
         try:
-            statuses.append(ingest_type(spark, name, batch, store_dir))
+            statuses.append(ingest_type(spark, name, batch, store_dir, cursor))
         except Exception as exc:
             stored = store.read_if_exists(spark, store_dir, name)
             count = 0 if stored is None else stored.count()
-            statuses.append(IngestStatus(name, -1, 0, count, error=f"{type(exc).__name__}: {exc}"))
+            statuses.append(IngestStatus(name, cursor, 0, count, error=f"{type(exc).__name__}: {exc}"))
     return statuses
 
 

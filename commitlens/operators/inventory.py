@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +12,6 @@ from commitlens.sources import tables as store
 MIB = 1_048_576
 
 
-def _union_all(frames):
-    return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
@@ -91,7 +87,7 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
 def column_inventory(spark: SparkSession, base_dir: str, names) -> DataFrame:
     """Columns of the named stored tables; an unknown table raises TableNotFound."""
     frames = {name: store.read_table(spark, base_dir, name, declared=False) for name in names}
-    return _union_all([column_profile(name, df) for name, df in frames.items()])
+    return store.union_all([column_profile(name, df) for name, df in frames.items()])
 
 
 def cursor_of(df: DataFrame, column: str = "block_number") -> DataFrame:
@@ -111,4 +107,4 @@ def resume_cursors(spark: SparkSession, base_dir: str, names) -> DataFrame:
         else:
             part = cursor_of(df).select(F.lit(name).alias("table_name"), "cursor")
         parts.append(part)
-    return _union_all(parts)
+    return store.union_all(parts)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from commitlens import schemas
 from commitlens.functions import hexcodec, timecols
 from commitlens.sources import logs
+from commitlens.sources import tables as store
 
 
 def preconf_hashes(opened: DataFrame) -> DataFrame:
@@ -141,8 +142,6 @@ def txn_hash_match(opened: DataFrame, l1_chain: DataFrame) -> DataFrame:
 def l1_block_consistency(*l1_tables: DataFrame) -> DataFrame:
     """L1 blocks whose rows disagree on block-level fields across the given tables."""
     cols = ["block_number", *schemas.L1_BLOCK_FIELDS]
-    rows = l1_tables[0].select(*cols)
-    for other in l1_tables[1:]:
-        rows = rows.unionByName(other.select(*cols))
+    rows = store.union_all(t.select(*cols) for t in l1_tables)
     variants = rows.distinct().groupBy("block_number").agg(F.count(F.lit(1)).alias("variants"))
     return variants.where(F.col("variants") > 1)

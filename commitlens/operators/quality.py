@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlens import schemas
 from commitlens.functions import timecols
 from commitlens.sources import logs
+from commitlens.sources import tables as store
 
 QUANTILE_ACCURACY = 10_000
 
 
-def _union_all(frames) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def _tagged(tables: dict[str, DataFrame], build) -> DataFrame:
     """Apply ``build`` to each table and union the results with an event_type column."""
-    return _union_all(
+    return store.union_all(
         [build(df).select(F.lit(name).alias("event_type"), "*") for name, df in tables.items()]
     )
 
@@ -107,7 +104,7 @@ def hex_format_counts(tables: dict[str, DataFrame]) -> DataFrame:
             ).alias("_r")
         )
         parts.append(stacked.select(F.lit(name).alias("table_name"), "_r.*"))
-    return _union_all(parts)
+    return store.union_all(parts)
 
 
 def hex_offenders(df: DataFrame) -> DataFrame:
@@ -193,7 +190,7 @@ def ingest_lag_quantiles(events: dict[str, DataFrame], accuracy: int = QUANTILE_
 
 def stage_presence(unopened: DataFrame, opened: DataFrame, processed: DataFrame) -> DataFrame:
     """Per commitmentIndex seen in any stage: which stages hold it (one shuffle)."""
-    marks = _union_all(
+    marks = store.union_all(
         [
             df.select("commitmentIndex", F.lit(i).alias("stage"))
             for i, df in enumerate([unopened, opened, processed])
@@ -213,7 +210,7 @@ def orphan_stages(unopened: DataFrame, opened: DataFrame, processed: DataFrame)
 def commitment_funnel(unopened: DataFrame, opened: DataFrame, processed: DataFrame, view: DataFrame) -> DataFrame:
     """Daily funnel, by the UTC day of each commitment's earliest unopened log."""
     nul_l, nul_b = F.lit(None).cast("long"), F.lit(None).cast("boolean")
-    marks = _union_all(
+    marks = store.union_all(
         [
             unopened.select("commitmentIndex", F.col("timestamp").alias("t"), nul_b.alias("o"), nul_b.alias("s"), nul_b.alias("v")),
             opened.select("commitmentIndex", nul_l.alias("t"), F.lit(True).alias("o"), nul_b.alias("s"), nul_b.alias("v")),

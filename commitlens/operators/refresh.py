@@ -10,8 +10,6 @@ nothing new appends nothing.
 from __future__ import annotations
 
 import dataclasses
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +28,7 @@ class RefreshResult:
 
 
 def _high_water(stages: dict[str, DataFrame]):
-    marks = reduce(
-        lambda a, b: a.unionByName(b), [stages[n].select("landed_at") for n in schemas.STAGE_TABLES]
-    )
+    marks = store.union_all(stages[n].select("landed_at") for n in schemas.STAGE_TABLES)
     return marks.agg(F.max("landed_at").alias("m")).first()["m"]
 
 
@@ -61,9 +57,8 @@ def refresh_view_table(spark: SparkSession, tables: dict[str, DataFrame], store_
     high = _high_water(tables)
     if high is None or high <= since:
         return RefreshResult(0, since)
-    touched = reduce(
-        lambda a, b: a.unionByName(b),
-        [tables[n].where(F.col("landed_at") > F.lit(since)).select("commitmentIndex") for n in schemas.STAGE_TABLES],
+    touched = store.union_all(
+        tables[n].where(F.col("landed_at") > F.lit(since)).select("commitmentIndex") for n in schemas.STAGE_TABLES
     ).distinct()
     n = merge_touched(spark, tables, store_dir, touched)
     _write_state(spark, store_dir, high)

@@ -7,6 +7,8 @@ need are decoded and footers are not inferred on every read.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,3 +50,11 @@ def read_if_exists(spark: SparkSession, base_dir: str, name: str, declared: bool
 
 def read_tables(spark: SparkSession, base_dir: str, names) -> dict[str, DataFrame]:
     return {name: read_table(spark, base_dir, name) for name in names}
+
+
+def union_all(frames) -> DataFrame:
+    """Union by column name, duplicates kept; frames known to be empty are skipped."""
+    frames = [f for f in frames if f is not None]
+    if not frames:
+        raise ValueError("nothing to union")
+    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +58,4 @@ def append_new_logs(spark: SparkSession, batch: DataFrame, name: str, store_dir:
 def union_tagged(streams: dict[str, DataFrame], tag: str = "_source") -> DataFrame:
     """One stream over several sources with a column naming each row's source."""
     tagged = [df.withColumn(tag, F.lit(name)) for name, df in streams.items()]
-    out = tagged[0]
-    for other in tagged[1:]:
-        out = out.unionByName(other, allowMissingColumns=True)
-    return out
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
