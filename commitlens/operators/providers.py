@@ -165,16 +165,25 @@ def provider_winner_share(new_l1_block: DataFrame) -> DataFrame:
 
 
 def winner_commitments(new_l1_block: DataFrame, opened: DataFrame) -> DataFrame:
-    """Per announced block: winner, commitments targeting it, and those by the winner."""
+    """Per announced block: winner, commitments targeting it, and those by the winner.
+
+    Opened logs are reduced to distinct (block, commitment, provider) and
+    counted per announced block before the small per-block result is joined
+    back to the announcements, so a heavily targeted block is aggregated in
+    parallel instead of landing in one task of an outer join.
+    """
     blocks = announced_blocks(new_l1_block)
-    targeted = opened.select("blockNumber", "commitmentIndex", "committer").join(
-        blocks.select("blockNumber"), "blockNumber", "left_semi"
-    )
-    joined = blocks.join(targeted, "blockNumber", "left")
-    return joined.groupBy("blockNumber", "winner").agg(
+    targeted = opened.select("blockNumber", "commitmentIndex", "committer").distinct().join(blocks, "blockNumber")
+    counts = targeted.groupBy("blockNumber").agg(
         F.count_distinct("commitmentIndex").alias("commitments"),
         F.count_distinct(F.when(F.col("committer") == F.col("winner"), F.col("commitmentIndex"))).alias("by_winner"),
     )
+    return blocks.join(counts, "blockNumber", "left").select(
+        "blockNumber",
+        "winner",
+        F.coalesce("commitments", F.lit(0)).alias("commitments"),
+        F.coalesce("by_winner", F.lit(0)).alias("by_winner"),
+    )
 
 
 def slash_by_inclusion(opened: DataFrame, processed: DataFrame, l1_chain: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ log's ``txnHash``. All joins are inner, as the reporting layer defines them, so
 a commitment missing a stage or an L1 row is left out, and distinct logs
 sharing a key multiply rows.
 
-Plan shape: each stage table is projected, hash-partitioned on
-``commitmentIndex`` and de-duplicated per log inside that partitioning, so the
-two stage joins run without further exchanges. The L1 table is compacted per
-hash, which partitions it on the L1 join key. Only the joined stages are
-shuffled again, on the transaction hash.
+Plan shape: each stage table is projected and de-duplicated per log with a
+map-side combine, so copies of a log collapse before any shuffle. The three
+de-duplicated stages are then shuffled once on ``commitmentIndex`` and joined
+by sort-merge (or broadcast when Spark's size check allows), which leaves the
+joins directly on shuffle stages where adaptive execution can split a skewed
+key. The L1 table is compacted per hash, which partitions it on the L1 join
+key; only the joined stages are shuffled again, on the transaction hash.
 """
 
 from __future__ import annotations
@@ -83,9 +85,9 @@ def compact_l1(l1: DataFrame) -> DataFrame:
 def stage_join(unopened: DataFrame, opened: DataFrame, processed: DataFrame) -> DataFrame:
     """Unopened, opened and processed logs joined on commitmentIndex, each log once."""
     key = "commitmentIndex"
-    u = logs.distinct_logs(unopened, UNOPENED_COLUMNS, cluster_by=key).drop(*logs.LOG_KEY)
-    o = logs.distinct_logs(opened, OPENED_COLUMNS, cluster_by=key).drop(*logs.LOG_KEY)
-    p = logs.distinct_logs(processed, PROCESSED_COLUMNS, cluster_by=key).drop(*logs.LOG_KEY)
+    u = logs.distinct_logs(unopened, UNOPENED_COLUMNS).drop(*logs.LOG_KEY)
+    o = logs.distinct_logs(opened, OPENED_COLUMNS).drop(*logs.LOG_KEY)
+    p = logs.distinct_logs(processed, PROCESSED_COLUMNS).drop(*logs.LOG_KEY)
     return u.join(o, key).join(p, key)
 
 

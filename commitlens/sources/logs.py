@@ -24,14 +24,11 @@ def first_landings(events: DataFrame) -> DataFrame:
     return events.groupBy(*others).agg(F.min("landed_at").alias("landed_at")).select(*events.columns)
 
 
-def distinct_logs(events: DataFrame, columns, cluster_by: str | None = None) -> DataFrame:
+def distinct_logs(events: DataFrame, columns) -> DataFrame:
     """Each log once, projected to ``columns`` (the log key is kept).
 
-    With ``cluster_by`` the rows are hash-partitioned on that column first, so
-    a following join or aggregate on it reuses this one shuffle.
+    A plain distinct: copies collapse in each task before the shuffle, so a log
+    landed many times never reaches one task as all its copies.
     """
     wanted = list(dict.fromkeys([*columns, *LOG_KEY]))
-    projected = events.select(*wanted)
-    if cluster_by is not None:
-        projected = projected.repartition(cluster_by)
-    return projected.distinct()
+    return events.select(*wanted).distinct()
