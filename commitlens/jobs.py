@@ -378,3 +378,12 @@ def column_inventory(spark, base_dir, names=None):
 def resume_cursor(spark, base_dir):
     session.configure(spark)
     return inventory.resume_cursors(spark, base_dir, [*schemas.EVENT_TABLES, "l1_transactions"])
+
+
+def commitment_lifecycle(spark, base_dir):
+    t = _tables(spark, base_dir, [*schemas.STAGE_TABLES, "l1_chain_txs"])
+    return providers.commitment_lifecycle(t[UNOPENED], t[OPENED], t[PROCESSED], t["l1_chain_txs"])
+
+
+def builder_inclusion_timeliness(spark, base_dir):
+    return l1.builder_inclusion_timeliness(*_chain_and_opened(spark, base_dir))

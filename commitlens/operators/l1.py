@@ -145,3 +145,23 @@ def l1_block_consistency(*l1_tables: DataFrame) -> DataFrame:
     rows = store.union_all(t.select(*cols) for t in l1_tables)
     variants = rows.distinct().groupBy("block_number").agg(F.count(F.lit(1)).alias("variants"))
     return variants.where(F.col("variants") > 1)
+
+
+def builder_inclusion_timeliness(l1_chain: DataFrame, opened: DataFrame) -> DataFrame:
+    """Per builder graffiti: opened logs whose transaction the builder included
+    in the requested block, later, or earlier.
+
+    Each opened log counts once, against the L1 row of its transaction's hash
+    in lookup form; logs whose transaction never appears are not counted.
+    """
+    opened_logs = logs.distinct_logs(opened, ["txnHash", "blockNumber"]).select(
+        hexcodec.lookup_form("txnHash").alias("hash"), "blockNumber"
+    )
+    included = opened_logs.join(l1_chain.select("hash", "block_number", "extra_data"), "hash")
+    delay = F.col("block_number") - F.col("blockNumber")
+    return included.groupBy(hexcodec.graffiti("extra_data").alias("builder_graffiti")).agg(
+        F.count(F.lit(1)).alias("preconf_logs"),
+        F.count_if(delay == 0).alias("on_time"),
+        F.count_if(delay > 0).alias("late"),
+        F.count_if(delay < 0).alias("early"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from commitlens.functions import hexcodec, timecols
 from commitlens.sources import logs
+from commitlens.sources import tables as store
 
 
 def _sum0(c):
@@ -204,3 +205,45 @@ def slash_by_inclusion(opened: DataFrame, processed: DataFrame, l1_chain: DataFr
         F.count(F.lit(1)).alias("processed"), F.count_if("slashed").alias("slashed")
     )
     return stats.withColumn("slash_rate", (F.col("slashed") / F.col("processed")).cast("double"))
+
+
+def commitment_lifecycle(unopened: DataFrame, opened: DataFrame, processed: DataFrame, l1_chain: DataFrame) -> DataFrame:
+    """One row per commitment seen in any stage: when each stage first appeared,
+    its provider, target and actual L1 block, and the slash outcome.
+
+    Stage times come from one union and one aggregate keyed on
+    commitmentIndex; the L1 block of the earliest opened log's transaction is
+    then attached with a single join on the L1 hash.
+    """
+    none_l, none_b = F.lit(None).cast("long"), F.lit(None).cast("boolean")
+    unopened_marks = unopened.select(
+        "commitmentIndex", F.struct("timestamp", "committer").alias("u"), none_l.alias("t_p"), none_b.alias("s"),
+        F.lit(None).cast("struct<timestamp:bigint,txnHash:string,blockNumber:bigint>").alias("o"),
+    )
+    opened_marks = opened.select(
+        "commitmentIndex", F.lit(None).cast("struct<timestamp:bigint,committer:string>").alias("u"),
+        none_l.alias("t_p"), none_b.alias("s"), F.struct("timestamp", "txnHash", "blockNumber").alias("o"),
+    )
+    processed_marks = processed.select(
+        "commitmentIndex", F.lit(None).cast("struct<timestamp:bigint,committer:string>").alias("u"),
+        F.col("timestamp").alias("t_p"), F.col("isSlash").alias("s"),
+        F.lit(None).cast("struct<timestamp:bigint,txnHash:string,blockNumber:bigint>").alias("o"),
+    )
+    per = store.union_all([unopened_marks, opened_marks, processed_marks]).groupBy("commitmentIndex").agg(
+        F.min("u").alias("u"), F.min("o").alias("o"), F.min("t_p").alias("first_processed_ms"), F.max("s").alias("slashed")
+    )
+    lifecycle = per.select(
+        "commitmentIndex",
+        F.col("u.committer").alias("committer"),
+        F.col("u.timestamp").alias("first_unopened_ms"),
+        F.col("o.timestamp").alias("first_opened_ms"),
+        "first_processed_ms",
+        "slashed",
+        F.col("o.blockNumber").alias("target_block"),
+        hexcodec.lookup_form(F.col("o.txnHash")).alias("hash"),
+    )
+    blocks = l1_chain.select("hash", F.col("block_number").alias("included_block"))
+    return lifecycle.join(blocks, "hash", "left").select(
+        "commitmentIndex", "committer", "first_unopened_ms", "first_opened_ms", "first_processed_ms",
+        "slashed", "target_block", "included_block",
+    )
