@@ -1,7 +1,8 @@
 WITH logs AS (
-    SELECT DISTINCT transaction_hash, log_index,
+    SELECT transaction_hash, log_index,
            lower(CASE WHEN starts_with(txnHash, '0x') THEN txnHash ELSE '0x' || txnHash END) AS hash, blockNumber
     FROM openedcommitmentstored
+    QUALIFY row_number() OVER (PARTITION BY transaction_hash, log_index ORDER BY landed_at) = 1
 )
 SELECT CASE WHEN c.extra_data IS NULL OR NOT regexp_matches(substr(c.extra_data, 3), '^([0-9a-fA-F]{2})*$') THEN NULL
             ELSE coalesce(

@@ -1,3 +1,3 @@
-SELECT * EXCLUDE (landed_at), min(landed_at) AS landed_at
-FROM openedcommitmentstored
-GROUP BY ALL
+-- One row per log: its earliest landed copy.
+SELECT * FROM openedcommitmentstored
+QUALIFY row_number() OVER (PARTITION BY transaction_hash, log_index ORDER BY landed_at) = 1

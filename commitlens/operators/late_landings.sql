@@ -5,7 +5,8 @@ WITH rows AS (
     UNION ALL SELECT 'newl1block', transaction_hash, log_index, block_number, landed_at FROM newl1block
 ),
 firsts AS (
-    SELECT event_type, transaction_hash, log_index, block_number, min(landed_at) AS f FROM rows GROUP BY 1, 2, 3, 4
+    SELECT event_type, transaction_hash, log_index, block_number, landed_at AS f FROM rows
+    QUALIFY row_number() OVER (PARTITION BY event_type, transaction_hash, log_index ORDER BY landed_at) = 1
 ),
 scored AS (
     SELECT f.*, (SELECT max(r.block_number) FROM rows r WHERE r.event_type = f.event_type AND r.landed_at < f.f) AS max_block_before

@@ -1,6 +1,7 @@
 WITH logs AS (
-    SELECT DISTINCT transaction_hash, log_index, commitmentIndex, bidder, committer, blockNumber, txnHash
+    SELECT transaction_hash, log_index, commitmentIndex, bidder, committer, blockNumber, txnHash
     FROM openedcommitmentstored
+    QUALIFY row_number() OVER (PARTITION BY transaction_hash, log_index ORDER BY landed_at) = 1
 )
 SELECT l.transaction_hash, l.log_index, l.commitmentIndex, l.bidder, l.committer, l.blockNumber,
        (SELECT bool_or(p.isSlash) FROM commitmentprocessed p WHERE p.commitmentIndex = l.commitmentIndex) AS slashed

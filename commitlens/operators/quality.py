@@ -147,7 +147,7 @@ def late_landings(events: dict[str, DataFrame]) -> DataFrame:
     level puts a whole table in one task.
     """
     def build(df):
-        firsts = df.groupBy(*logs.LOG_KEY, "block_number").agg(F.min("landed_at").alias("first_landed_at"))
+        firsts = logs.earliest_copies(df, ["block_number"]).withColumnRenamed("landed_at", "first_landed_at")
         at = df.select(F.unix_micros("landed_at").alias("t"), "block_number")
         instants = at.groupBy("t").agg(F.max("block_number").alias("m")).withColumn(
             "b", F.floor(F.col("t") / F.lit(LANDING_BUCKET_US))
@@ -173,7 +173,7 @@ def late_landings(events: dict[str, DataFrame]) -> DataFrame:
 def ingest_lag_quantiles(events: dict[str, DataFrame], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per event type and UTC day: logs, approximate p50 and p99 landing lag, exact max."""
     def build(df):
-        firsts = df.groupBy(*logs.LOG_KEY, "timestamp").agg(F.min("landed_at").alias("f"))
+        firsts = logs.earliest_copies(df, ["timestamp"]).withColumnRenamed("landed_at", "f")
         lag = (F.unix_millis("f") - F.col("timestamp")).alias("lag_ms")
         rows = firsts.select(timecols.day_of_millis("timestamp").alias("day"), lag)
         q = F.percentile_approx(F.col("lag_ms").cast("double"), [0.5, 0.99], accuracy)

@@ -1,5 +1,7 @@
 WITH logs AS (
-    SELECT DISTINCT transaction_hash, log_index, revertingTxHashes FROM openedcommitmentstored
+    SELECT transaction_hash, log_index, revertingTxHashes
+    FROM openedcommitmentstored
+    QUALIFY row_number() OVER (PARTITION BY transaction_hash, log_index ORDER BY landed_at) = 1
 ),
 pieces AS (
     SELECT transaction_hash, log_index,

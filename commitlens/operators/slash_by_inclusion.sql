@@ -1,5 +1,7 @@
 WITH logs AS (
-    SELECT DISTINCT transaction_hash, log_index, commitmentIndex, txnHash, blockNumber FROM openedcommitmentstored
+    SELECT transaction_hash, log_index, commitmentIndex, txnHash, blockNumber
+    FROM openedcommitmentstored
+    QUALIFY row_number() OVER (PARTITION BY transaction_hash, log_index ORDER BY landed_at) = 1
 ),
 pr AS (SELECT commitmentIndex, bool_or(isSlash) AS slashed FROM commitmentprocessed GROUP BY 1),
 x AS (

@@ -1,18 +1,21 @@
 -- The commitments view: stage logs counted once each, inner-joined on
 -- commitmentIndex, then joined to one L1 row per hash on '0x' || txnHash.
 WITH u AS (
-    SELECT DISTINCT transaction_hash, log_index, commitmentIndex, committer, commitmentDigest
+    SELECT transaction_hash, log_index, commitmentIndex, committer, commitmentDigest
     FROM unopenedcommitmentstored
+    QUALIFY row_number() OVER (PARTITION BY transaction_hash, log_index ORDER BY landed_at) = 1
 ),
 o AS (
-    SELECT DISTINCT transaction_hash, log_index, commitmentIndex, bidder, commitmentSignature, bid, blockNumber,
+    SELECT transaction_hash, log_index, commitmentIndex, bidder, commitmentSignature, bid, blockNumber,
            bidHash, decayStartTimeStamp, decayEndTimeStamp, dispatchTimestamp, txnHash, revertingTxHashes,
            bidSignature, sharedSecretKey, block_number, "timestamp"
     FROM openedcommitmentstored
+    QUALIFY row_number() OVER (PARTITION BY transaction_hash, log_index ORDER BY landed_at) = 1
 ),
 p AS (
-    SELECT DISTINCT transaction_hash, log_index, commitmentIndex, isSlash
+    SELECT transaction_hash, log_index, commitmentIndex, isSlash
     FROM commitmentprocessed
+    QUALIFY row_number() OVER (PARTITION BY transaction_hash, log_index ORDER BY landed_at) = 1
 ),
 l1 AS (
     SELECT * EXCLUDE (rn) FROM (

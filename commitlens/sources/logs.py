@@ -1,8 +1,14 @@
 """One row per event log.
 
-The landing area delivers some logs more than once: a re-landed copy repeats
-every column except ``landed_at``, and some copies are exact duplicates.
-A log is identified by ``(transaction_hash, log_index)``.
+The landing area delivers some logs more than once: a re-landed copy arrives
+later, and some copies are exact duplicates. A log is identified by
+``(transaction_hash, log_index)``; of its copies, the earliest landed one is
+kept. Copies are expected to agree on every column but ``landed_at``, but if
+they do not, the earliest copy still decides, so each log yields one row.
+
+Both functions group on the log key with a min over a struct that leads with
+``landed_at``: Spark combines copies inside each task before the shuffle, so a
+log landed many times never reaches one task as all its copies.
 """
 
 from __future__ import annotations
@@ -13,22 +19,25 @@ from pyspark.sql import functions as F
 LOG_KEY = ["transaction_hash", "log_index"]
 
 
-def first_landings(events: DataFrame) -> DataFrame:
-    """Each log once, keeping every column and its earliest ``landed_at``.
+def _earliest(events: DataFrame, columns: list[str]) -> DataFrame:
+    order = ["landed_at", *columns] if "landed_at" in events.columns else list(columns)
+    best = events.groupBy(*LOG_KEY).agg(F.min(F.struct(*order)).alias("_first"))
+    return best.select(*LOG_KEY, *[F.col(f"_first.{c}").alias(c) for c in order])
 
-    Copies agree on every column but ``landed_at``, so grouping on all the
-    other columns collapses them with a hash aggregate that also combines
-    copies map-side before the shuffle.
-    """
-    others = [c for c in events.columns if c != "landed_at"]
-    return events.groupBy(*others).agg(F.min("landed_at").alias("landed_at")).select(*events.columns)
 
+def earliest_copies(events: DataFrame, columns) -> DataFrame:
+    """Each log once: its key, earliest ``landed_at`` and ``columns`` of that copy."""
+    wanted = [c for c in dict.fromkeys(columns) if c not in LOG_KEY and c != "landed_at"]
+    return _earliest(events, wanted)
+
+
+def first_landings(events: DataFrame) -> DataFrame:
+    """Each log once with all its columns, from its earliest landed copy."""
+    others = [c for c in events.columns if c not in (*LOG_KEY, "landed_at")]
+    return _earliest(events, others).select(*events.columns)
 
-def distinct_logs(events: DataFrame, columns) -> DataFrame:
-    """Each log once, projected to ``columns`` (the log key is kept).
 
-    A plain distinct: copies collapse in each task before the shuffle, so a log
-    landed many times never reaches one task as all its copies.
-    """
-    wanted = list(dict.fromkeys([*columns, *LOG_KEY]))
-    return events.select(*wanted).distinct()
+def distinct_logs(events: DataFrame, columns) -> DataFrame:
+    """Each log once, projected to ``columns`` plus the log key, from its earliest copy."""
+    wanted = [c for c in dict.fromkeys(columns) if c not in LOG_KEY and c != "landed_at"]
+    return _earliest(events, wanted).select(*LOG_KEY, *wanted)

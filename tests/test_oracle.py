@@ -28,6 +28,16 @@ def test_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["commitments_view", "daily_rollup", "contract_violations", "late_landings",
-                                  "stage_latency", "reverting_hashes", "missed_inclusions"])
+                                  "stage_latency", "reverting_hashes", "missed_inclusions", "dedupe_events",
+                                  "bid_decay", "enrich_events", "duplicate_landings", "l1_block_consistency"])
 def test_matches_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(jobs, name)(spark, odd_dir), SQL[name], odd_dir)
+
+
+@pytest.mark.parametrize("name", ["dedupe_events", "bid_decay", "enrich_events", "ingest_lag_quantiles"])
+def test_one_row_per_log_on_odd_rows(spark, odd_dir, name):
+    df = getattr(jobs, name)(spark, odd_dir)
+    key = {"ingest_lag_quantiles": ["event_type", "day"], "enrich_events": ["event_type", "transaction_hash", "log_index"]}.get(
+        name, ["transaction_hash", "log_index"]
+    )
+    assert df.count() == df.select(*key).distinct().count()
