@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,18 +101,25 @@ def ingest_type(spark: SparkSession, name: str, landing: DataFrame, store_dir: s
     return IngestStatus(name, cursor, appended, 0 if after is None else after.count())
 
 
+def _ingest_one(spark: SparkSession, name: str, batch: DataFrame, store_dir: str) -> IngestStatus:
+    cursor = stored_cursor(spark, store_dir, name)
+    try:
+        return ingest_type(spark, name, batch, store_dir, cursor)
+    except Exception as exc:
+        stored = store.read_if_exists(spark, store_dir, name)
+        count = 0 if stored is None else stored.count()
+        return IngestStatus(name, cursor, 0, count, error=f"{type(exc).__name__}: {exc}")
+
+
 def event_ingest(spark: SparkSession, landing: dict[str, DataFrame], store_dir: str) -> list[IngestStatus]:
-    """One pass over every event type; a failing type is reported and the others go on."""
-    statuses = []
-    for name, batch in landing.items():
-        cursor = stored_cursor(spark, store_dir, name)
-        try:
-            statuses.append(ingest_type(spark, name, batch, store_dir, cursor))
-        except Exception as exc:
-            stored = store.read_if_exists(spark, store_dir, name)
-            count = 0 if stored is None else stored.count()
-            statuses.append(IngestStatus(name, cursor, 0, count, error=f"{type(exc).__name__}: {exc}"))
-    return statuses
+    """One pass over every event type; a failing type is reported and the others go on.
+
+    The types write separate tables, so their jobs are submitted concurrently
+    and share the cluster instead of running one after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(landing))) as pool:
+        futures = [pool.submit(_ingest_one, spark, name, batch, store_dir) for name, batch in landing.items()]
+        return [f.result() for f in futures]
 
 
 def statuses_frame(spark: SparkSession, statuses: list[IngestStatus]) -> DataFrame:
@@ -123,14 +131,16 @@ def statuses_frame(spark: SparkSession, statuses: list[IngestStatus]) -> DataFra
 def dedupe_events(spark: SparkSession, events: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     """Write each event table with one row per log, earliest landing kept.
 
-    Output paths are overwritten, so a rerun gives the same tables.
+    Output paths are overwritten, so a rerun gives the same tables; the tables
+    are written by concurrent jobs.
     """
-    written = {}
-    for name, df in events.items():
+    def write(name: str, df: DataFrame) -> tuple[str, str]:
         path = store.table_path(out_dir, name)
         logs.first_landings(df).write.mode("overwrite").parquet(path)
-        written[name] = path
-    return written
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=max(1, len(events))) as pool:
+        return dict(pool.map(lambda item: write(*item), events.items()))
 
 
 def replace_table(df: DataFrame, path: str) -> None:

@@ -252,13 +252,20 @@ def split_by_contract(view: DataFrame, valid_path: str, quarantine_path: str) ->
     return spark.read.parquet(valid_path).count(), spark.read.parquet(quarantine_path).count()
 
 
-def write_hex_offenders(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each table's rows with badly formed hex values, with the failing column names."""
-    written = {}
-    for name, df in tables.items():
-        if not hex_columns(df):
-            continue
-        path = f"{out_dir.rstrip('/')}/{name}_hex_offenders.parquet"
-        hex_offenders(df).write.mode("overwrite").parquet(path)
-        written[name] = path
-    return written
+def write_hex_offenders(tables: dict[str, DataFrame], path: str) -> str:
+    """Write every table's rows with badly formed hex values to one quarantine table.
+
+    Columns: table_name, failing_columns, and the offending row as JSON text, so
+    rows of differently shaped tables share one table and one write job.
+    """
+    parts = [
+        hex_offenders(df).select(
+            F.lit(name).alias("table_name"),
+            "failing_columns",
+            F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json"),
+        )
+        for name, df in tables.items()
+        if hex_columns(df)
+    ]
+    store.union_all(parts).write.mode("overwrite").parquet(path)
+    return path
