@@ -131,12 +131,13 @@ def statuses_frame(spark: SparkSession, statuses: list[IngestStatus]) -> DataFra
 def dedupe_events(spark: SparkSession, events: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     """Write each event table with one row per log, earliest landing kept.
 
-    Output paths are overwritten, so a rerun gives the same tables; the tables
-    are written by concurrent jobs.
+    Tables are written by concurrent jobs into ``out_dir``, which must not hold
+    them yet; the result depends only on the input, so a rerun into a new
+    folder gives the same tables.
     """
     def write(name: str, df: DataFrame) -> tuple[str, str]:
         path = store.table_path(out_dir, name)
-        logs.first_landings(df).write.mode("overwrite").parquet(path)
+        logs.first_landings(df).write.mode("errorifexists").parquet(path)
         return name, path
 
     with ThreadPoolExecutor(max_workers=max(1, len(events))) as pool:
@@ -147,7 +148,8 @@ def replace_table(df: DataFrame, path: str) -> None:
     """Overwrite the table at ``path`` with ``df``, which may be read from it.
 
     The result is checkpointed to the shared checkpoint folder first, which
-    cuts its lineage to the old files before they are replaced.
+    cuts its lineage to the old files before they are replaced. Only the L1
+    compaction uses this, as its purpose is to replace the stored table.
     """
     df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
 

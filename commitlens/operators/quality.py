@@ -246,8 +246,8 @@ def split_by_contract(view: DataFrame, valid_path: str, quarantine_path: str) ->
     checked = with_violations(view).checkpoint()
     valid = checked.where(F.size("violations") == 0).drop("violations")
     rejected = checked.where(F.size("violations") > 0)
-    valid.write.mode("overwrite").parquet(valid_path)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
+    valid.write.mode("errorifexists").parquet(valid_path)
+    rejected.write.mode("errorifexists").parquet(quarantine_path)
     spark = view.sparkSession
     return spark.read.parquet(valid_path).count(), spark.read.parquet(quarantine_path).count()
 
@@ -267,5 +267,5 @@ def write_hex_offenders(tables: dict[str, DataFrame], path: str) -> str:
         for name, df in tables.items()
         if hex_columns(df)
     ]
-    store.union_all(parts).write.mode("overwrite").parquet(path)
+    store.union_all(parts).write.mode("errorifexists").parquet(path)
     return path

@@ -1,7 +1,7 @@
 """Incremental refresh of a stored commitments view.
 
-The stored view is a Parquet table next to a one-row state table holding the
-latest ``landed_at`` its inputs had seen. A refresh recomputes the view only
+The stored view is a Parquet table next to an append-only state table whose
+largest ``high_water`` is the latest ``landed_at`` its inputs had seen. A refresh recomputes the view only
 for commitments with a stage log landed after that mark, and appends the rows
 the stored view lacks for them. Old rows are never rewritten; a refresh with
 nothing new appends nothing.
@@ -34,14 +34,14 @@ def _high_water(stages: dict[str, DataFrame]):
 
 def _write_state(spark: SparkSession, store_dir: str, high_water) -> None:
     state = spark.createDataFrame([(high_water,)], "high_water timestamp")
-    state.write.mode("overwrite").parquet(store.table_path(store_dir, STATE_TABLE))
+    state.write.mode("append").parquet(store.table_path(store_dir, STATE_TABLE))
 
 
 def build_view_table(spark: SparkSession, tables: dict[str, DataFrame], store_dir: str) -> RefreshResult:
     """Write the full view and its state; used for the first build."""
     high = _high_water(tables)
     full = view.view_from_tables(tables)
-    full.write.mode("overwrite").parquet(store.table_path(store_dir, VIEW_TABLE))
+    full.write.mode("errorifexists").parquet(store.table_path(store_dir, VIEW_TABLE))
     _write_state(spark, store_dir, high)
     return RefreshResult(store.read_table(spark, store_dir, VIEW_TABLE).count(), high)
 
@@ -51,7 +51,7 @@ def refresh_view_table(spark: SparkSession, tables: dict[str, DataFrame], store_
     state = store.read_if_exists(spark, store_dir, STATE_TABLE, declared=False)
     if state is None:
         return build_view_table(spark, tables, store_dir)
-    since = state.first()["high_water"]
+    since = state.agg(F.max("high_water").alias("m")).first()["m"]
     if since is None:
         return build_view_table(spark, tables, store_dir)
     high = _high_water(tables)

@@ -58,3 +58,28 @@ def union_all(frames) -> DataFrame:
     if not frames:
         raise ValueError("nothing to union")
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+VERSION = "_version"
+
+
+def append_version(df: DataFrame, path: str, version: int) -> None:
+    """Append ``df`` to a changelog table, tagging every row with ``version``.
+
+    A changelog is never rewritten: a newer version of a key supersedes older
+    ones when read with :func:`latest_rows`, and replaying a version appends
+    identical rows, which read back as one.
+    """
+    from pyspark.sql import functions as F
+
+    df.withColumn(VERSION, F.lit(int(version)).cast("long")).write.mode("append").parquet(path)
+
+
+def latest_rows(changelog: DataFrame, key) -> DataFrame:
+    """The newest version of each key of a changelog table, without the version column."""
+    from pyspark.sql import functions as F
+
+    key = [key] if isinstance(key, str) else list(key)
+    values = [c for c in changelog.columns if c not in key and c != VERSION]
+    best = changelog.groupBy(*key).agg(F.max(F.struct(VERSION, *values)).alias("_latest"))
+    return best.select(*key, *[F.col(f"_latest.{c}").alias(c) for c in values])

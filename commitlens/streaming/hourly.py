@@ -4,8 +4,9 @@ A stateful streaming aggregation: copies of a log are dropped by key, then
 logs are counted per UTC hour of their block time. No watermark is set,
 because logs may land any time after their block and none may be dropped;
 the state therefore keeps one key per log, which the RocksDB state store
-holds on local disk and checkpoints incrementally. Each trigger writes the
-complete hourly table, which has one row per hour.
+holds on local disk and checkpoints incrementally. Each trigger appends the
+hours it changed, tagged with the batch id, to a changelog table; the current
+hourly table is the newest row of each hour (:func:`read_hourly`).
 """
 
 from __future__ import annotations
@@ -43,14 +44,20 @@ def start_hourly_commitments(spark: SparkSession, landing_dir: str, store_dir: s
     path = store.table_path(store_dir, HOURLY_TABLE)
 
     def write_batch(batch, batch_id):
-        batch.write.mode("overwrite").parquet(path)
+        store.append_version(batch, path, batch_id)
 
     return (
         hourly_commitments(stream)
         .writeStream.queryName("hourly_commitments")
-        .outputMode("complete")
+        .outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write_batch)
         .trigger(**landing.trigger_kwargs(trigger))
         .start()
     )
+
+
+def read_hourly(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The current hourly table: the newest row of each hour."""
+    changelog = store.read_table(spark, store_dir, HOURLY_TABLE, declared=False)
+    return store.latest_rows(changelog, "window_start").orderBy("window_start")

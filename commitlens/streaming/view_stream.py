@@ -8,7 +8,9 @@ at a time. Each batch:
 2. recomputes the view rows of every commitment the batch mentions, against
    all stored stage logs and the L1 table, and appends the rows the stored
    view lacks (a multiset difference, so again a replay adds nothing);
-3. optionally rewrites the daily rollup for the days of those commitments.
+3. optionally recomputes the daily rollup rows of those commitments' days and
+   appends them to a changelog table, tagged with the batch id (the current
+   rollup is the newest row per day, :func:`read_rollup`).
 
 Stage logs may arrive hours late and in any order: a commitment's row
 appears in the batch that brings its last missing stage. No stream-stream
@@ -23,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from commitlens import schemas
 from commitlens.functions import timecols
-from commitlens.operators import ingest, refresh, rollup
+from commitlens.operators import refresh, rollup
 from commitlens.sources import tables as store
 from commitlens.streaming import landing
 
@@ -39,22 +41,26 @@ def _stage_tables(spark: SparkSession, store_dir: str, l1_transactions: DataFram
     return tables
 
 
-def update_rollup(spark: SparkSession, store_dir: str, touched_days: DataFrame) -> None:
-    """Recompute the rollup rows of ``touched_days`` from the stored view and merge them."""
+def update_rollup(spark: SparkSession, store_dir: str, touched_days: DataFrame, version: int) -> None:
+    """Recompute the rollup rows of ``touched_days`` from the stored view and append them."""
     stored_view = store.read_if_exists(spark, store_dir, refresh.VIEW_TABLE, declared=False)
     if stored_view is None:
         return
-    days = touched_days.select(timecols.day_label("_day").alias("group_by_value")).distinct()
     fresh = rollup.daily_rollup(
         stored_view.join(touched_days.select("_day").distinct(), timecols.nearest_day("date") == F.col("_day"), "left_semi")
-    )
-    old = store.read_if_exists(spark, store_dir, ROLLUP_TABLE, declared=False)
-    merged = fresh if old is None else old.join(days, "group_by_value", "left_anti").unionByName(fresh)
-    ingest.replace_table(merged.orderBy("group_by_value"), store.table_path(store_dir, ROLLUP_TABLE))
+    ).checkpoint()
+    if not fresh.isEmpty():
+        store.append_version(fresh, store.table_path(store_dir, ROLLUP_TABLE), version)
+
+
+def read_rollup(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The current daily rollup: the newest row of each day, in day order."""
+    changelog = store.read_table(spark, store_dir, ROLLUP_TABLE, declared=False)
+    return store.latest_rows(changelog, "group_by_value").orderBy("group_by_value")
 
 
 def view_batch(spark: SparkSession, batch: DataFrame, store_dir: str, l1_transactions: DataFrame,
-               keep_rollup: bool) -> int:
+               keep_rollup: bool, batch_id: int = 0) -> int:
     """Process one micro-batch of stage logs; returns view rows added."""
     batch = batch.persist()
     try:
@@ -70,7 +76,7 @@ def view_batch(spark: SparkSession, batch: DataFrame, store_dir: str, l1_transac
                 touched_days = stored_view.join(touched, "commitmentIndex", "left_semi").select(
                     timecols.nearest_day("date").alias("_day")
                 ).distinct()
-                update_rollup(spark, store_dir, touched_days)
+                update_rollup(spark, store_dir, touched_days, batch_id)
         return added
     finally:
         batch.unpersist()
@@ -84,7 +90,7 @@ def start_view_maintenance(spark: SparkSession, landing_dir: str, store_dir: str
     both = landing.union_tagged(streams)
 
     def write_batch(batch, batch_id):
-        view_batch(spark, batch, store_dir, l1_transactions, keep_rollup)
+        view_batch(spark, batch, store_dir, l1_transactions, keep_rollup, batch_id)
 
     return (
         both.writeStream.queryName("commitments_view_maintenance")
