@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from commitlens import schemas, session
 from commitlens.operators import backfill, bidders, bids, chain, ingest, inventory, l1, listing, providers, quality, rollup
+from commitlens.functions import hexcodec
 from commitlens.plans import view
 from commitlens.sources import tables as store
 
@@ -27,11 +28,30 @@ def _tables(spark: SparkSession, base_dir: str, names) -> dict[str, DataFrame]:
     return store.read_tables(spark, base_dir, names)
 
 
-def _view(spark: SparkSession, base_dir: str, normalize_hash: bool = False) -> DataFrame:
+def _view(spark: SparkSession, base_dir: str, normalize_hash: bool = False, where=None) -> DataFrame:
+    """The view; ``where`` maps a stage table to a predicate applied before de-duplication.
+
+    Lookups use it so that their predicate reaches the Parquet scan: copies of
+    a log agree on the columns these predicates test, and the same predicate
+    is applied to the view's rows again afterwards.
+    """
     tables = _tables(spark, base_dir, [*schemas.STAGE_TABLES, "l1_transactions"])
+    for name, predicate in (where or {}).items():
+        tables[name] = tables[name].where(predicate)
     return view.view_from_tables(tables, normalize_hash=normalize_hash)
 
 
+def _listing_view(spark, base_dir, hash=None, block_number_l1=None) -> DataFrame:
+    tables = _tables(spark, base_dir, [*schemas.STAGE_TABLES, "l1_transactions"])
+    if hash:
+        tables[OPENED] = tables[OPENED].where(F.col("bidHash") == F.lit(hash))
+    if block_number_l1 is not None:
+        # a hash's view row uses its stored copy with the highest block, so only
+        # L1 rows at or above the wanted block can decide the answer
+        tables["l1_transactions"] = tables["l1_transactions"].where(F.col("block_number") >= F.lit(int(block_number_l1)))
+    return view.view_from_tables(tables)
+
+
 def _opened(spark, base_dir) -> DataFrame:
     return _tables(spark, base_dir, [OPENED])[OPENED]
 
@@ -52,28 +72,21 @@ def commitments_view_normalized(spark: SparkSession, base_dir: str) -> DataFrame
 
 def commitments_page(spark: SparkSession, base_dir: str, page: int = 1, limit: int = listing.DEFAULT_LIMIT,
                      hash: str | None = None, block_number_l1: int | None = None) -> DataFrame:
-    return listing.commitments_page(_view(spark, base_dir), page, limit, hash, block_number_l1)
+    return listing.commitments_page(_listing_view(spark, base_dir, hash, block_number_l1), page, limit, hash, block_number_l1)
 
 
 def commitments_total(spark: SparkSession, base_dir: str, hash: str | None = None,
                       block_number_l1: int | None = None) -> DataFrame:
-    return listing.commitments_total(_view(spark, base_dir), hash, block_number_l1)
+    return listing.commitments_total(_listing_view(spark, base_dir, hash, block_number_l1), hash, block_number_l1)
 
 
 def by_bid_hash(spark: SparkSession, base_dir: str, h: str | None = None) -> DataFrame:
-    return listing.by_bid_hash(_view(spark, base_dir), h)
+    return listing.by_bid_hash(_listing_view(spark, base_dir, hash=h), h)
 
 
 def by_l1_block(spark: SparkSession, base_dir: str, n: int | None = None) -> DataFrame:
-    """View rows whose transaction landed in L1 block ``n``.
-
-    A hash's view row uses its stored copy with the highest block, so only L1
-    rows at or above ``n`` can decide the answer; that bound reaches the scan.
-    """
-    tables = _tables(spark, base_dir, [*schemas.STAGE_TABLES, "l1_transactions"])
-    if n is not None:
-        tables["l1_transactions"] = tables["l1_transactions"].where(F.col("block_number") >= F.lit(int(n)))
-    return listing.by_l1_block(view.view_from_tables(tables), n)
+    """View rows whose transaction landed in L1 block ``n``; the bound reaches the L1 scan."""
+    return listing.by_l1_block(_listing_view(spark, base_dir, block_number_l1=n), n)
 
 
 def by_txn_hash(spark: SparkSession, base_dir: str, h: str | None = None) -> DataFrame:
@@ -90,7 +103,12 @@ def by_txn_hash(spark: SparkSession, base_dir: str, h: str | None = None) -> Dat
         if busiest is None:
             return normalized.limit(0)
         h = busiest["h"][2:].upper()
-    return listing.by_txn_hash(normalized, h)
+    if not h or not h.strip():
+        return normalized.limit(0)
+    wanted = h.strip().lower()
+    wanted = wanted if wanted.startswith("0x") else "0x" + wanted
+    narrowed = _view(spark, base_dir, normalize_hash=True, where={OPENED: hexcodec.lookup_form("txnHash") == F.lit(wanted)})
+    return listing.by_txn_hash(narrowed, h)
 
 
 def table_preview(spark: SparkSession, base_dir: str, table: str = OPENED) -> DataFrame:
@@ -117,18 +135,20 @@ def _busiest(view_df: DataFrame, column: str, n: int) -> list[str]:
 
 def daily_rollup_bidders(spark: SparkSession, base_dir: str, bidders_list=None) -> DataFrame:
     """Daily rollup for the given bidders; by default the two busiest bidders."""
-    v = _view(spark, base_dir)
     if bidders_list is None:
-        bidders_list = _busiest(v, "bidder", 2)
-    return rollup.daily_rollup(v, bidders=bidders_list)
+        bidders_list = _busiest(_view(spark, base_dir), "bidder", 2)
+    wanted = rollup.as_list(bidders_list)
+    where = {OPENED: F.col("bidder").isin(wanted)} if wanted else None
+    return rollup.daily_rollup(_view(spark, base_dir, where=where), bidders=wanted)
 
 
 def daily_rollup_providers(spark: SparkSession, base_dir: str, providers_list=None) -> DataFrame:
     """Daily rollup for the given providers; by default the two busiest providers."""
-    v = _view(spark, base_dir)
     if providers_list is None:
-        providers_list = _busiest(v, "committer", 2)
-    return rollup.daily_rollup(v, providers=providers_list)
+        providers_list = _busiest(_view(spark, base_dir), "committer", 2)
+    wanted = rollup.as_list(providers_list)
+    where = {UNOPENED: F.col("committer").isin(wanted)} if wanted else None
+    return rollup.daily_rollup(_view(spark, base_dir, where=where), providers=wanted)
 
 
 def daily_rollup_recent(spark: SparkSession, base_dir: str, days: int = 7,

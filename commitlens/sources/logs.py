@@ -6,9 +6,12 @@ later, and some copies are exact duplicates. A log is identified by
 kept. Copies are expected to agree on every column but ``landed_at``, but if
 they do not, the earliest copy still decides, so each log yields one row.
 
-Both functions group on the log key with a min over a struct that leads with
+All functions group on the log key and take each column with ``min_by`` over
 ``landed_at``: Spark combines copies inside each task before the shuffle, so a
-log landed many times never reaches one task as all its copies.
+log landed many times never reaches one task as all its copies, and since
+every column is its own aggregate, Catalyst drops the ones a report does not
+use and they are never read from Parquet. Copies landed at the same instant
+are exact copies, so the columns of one log always come from one copy.
 """
 
 from __future__ import annotations
@@ -20,9 +23,10 @@ LOG_KEY = ["transaction_hash", "log_index"]
 
 
 def _earliest(events: DataFrame, columns: list[str]) -> DataFrame:
-    order = ["landed_at", *columns] if "landed_at" in events.columns else list(columns)
-    best = events.groupBy(*LOG_KEY).agg(F.min(F.struct(*order)).alias("_first"))
-    return best.select(*LOG_KEY, *[F.col(f"_first.{c}").alias(c) for c in order])
+    if "landed_at" not in events.columns:
+        return events.select(*LOG_KEY, *columns).dropDuplicates(LOG_KEY)
+    picks = [F.min_by(c, "landed_at").alias(c) for c in columns]
+    return events.groupBy(*LOG_KEY).agg(F.min("landed_at").alias("landed_at"), *picks)
 
 
 def earliest_copies(events: DataFrame, columns) -> DataFrame:
