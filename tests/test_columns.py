@@ -7,7 +7,6 @@ import random
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from commitlens.functions import decay, hexcodec, timecols
 
