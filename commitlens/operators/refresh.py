@@ -80,8 +80,8 @@ def merge_touched(spark: SparkSession, tables: dict[str, DataFrame], store_dir:
         existing = recomputed.limit(0)
     else:
         existing = stored.select(*schemas.VIEW_COLUMNS).join(touched, "commitmentIndex", "left_semi")
-    added = recomputed.exceptAll(existing).checkpoint()
-    n = added.count()
-    if n:
-        added.write.mode("append").parquet(store.table_path(store_dir, VIEW_TABLE))
+    with store.held(recomputed.exceptAll(existing)) as added:
+        n = added.count()
+        if n:
+            added.write.mode("append").parquet(store.table_path(store_dir, VIEW_TABLE))
     return n

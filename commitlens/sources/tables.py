@@ -7,8 +7,11 @@ need are decoded and footers are not inferred on every read.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import StorageLevel
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,3 +86,19 @@ def latest_rows(changelog: DataFrame, key) -> DataFrame:
     values = [c for c in changelog.columns if c not in key and c != VERSION]
     best = changelog.groupBy(*key).agg(F.max(F.struct(VERSION, *values)).alias("_latest"))
     return best.select(*key, *[F.col(f"_latest.{c}").alias(c) for c in values])
+
+
+@contextmanager
+def held(df: DataFrame):
+    """Keep ``df`` cached (memory, then disk) while the block runs.
+
+    Used by streaming micro-batches instead of ``checkpoint()``, whose files
+    would pile up over a long-running query. A lost cached block is recomputed
+    from the same inputs: a micro-batch's fixed file list and the table file
+    lists fixed when the plan was built.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()

@@ -40,10 +40,10 @@ def backfill_batch(spark: SparkSession, batch: DataFrame, store_dir: str, work_d
     pending = all_wanted.distinct()
     if stored is not None:
         pending = pending.join(stored.select("hash"), "hash", "left_anti")
-    found = backfill.l1_lookup(all_indexed, pending).dropDuplicates(["hash"]).checkpoint()
-    n = found.count()
-    if n:
-        found.write.mode("append").parquet(store.table_path(store_dir, table))
+    with store.held(backfill.l1_lookup(all_indexed, pending).dropDuplicates(["hash"])) as found:
+        n = found.count()
+        if n:
+            found.write.mode("append").parquet(store.table_path(store_dir, table))
     return n
 
 

@@ -44,15 +44,17 @@ def append_new_logs(spark: SparkSession, batch: DataFrame, name: str, store_dir:
     batch's block range can match; that range filter reaches the Parquet scan
     and skips row groups of older history by their statistics.
     """
-    rows = logs.first_landings(ingest.conform(batch, schemas.TABLE_SCHEMAS[name])).checkpoint()
-    lo, hi = rows.agg(F.min("block_number"), F.max("block_number")).first()
-    if lo is None:
-        return 0
-    stored = store.read_if_exists(spark, store_dir, name)
-    if stored is not None:
-        candidates = stored.where(F.col("block_number").between(lo, hi)).select(*logs.LOG_KEY, "block_number")
-        rows = rows.join(candidates, [*logs.LOG_KEY, "block_number"], "left_anti")
-    return ingest.append_if_any(rows.checkpoint(), store.table_path(store_dir, name))
+    with store.held(logs.first_landings(ingest.conform(batch, schemas.TABLE_SCHEMAS[name]))) as rows:
+        lo, hi = rows.agg(F.min("block_number"), F.max("block_number")).first()
+        if lo is None:
+            return 0
+        stored = store.read_if_exists(spark, store_dir, name)
+        new = rows
+        if stored is not None:
+            candidates = stored.where(F.col("block_number").between(lo, hi)).select(*logs.LOG_KEY, "block_number")
+            new = rows.join(candidates, [*logs.LOG_KEY, "block_number"], "left_anti")
+        with store.held(new) as kept:
+            return ingest.append_if_any(kept, store.table_path(store_dir, name))
 
 
 def union_tagged(streams: dict[str, DataFrame], tag: str = "_source") -> DataFrame:

@@ -48,9 +48,10 @@ def update_rollup(spark: SparkSession, store_dir: str, touched_days: DataFrame,
         return
     fresh = rollup.daily_rollup(
         stored_view.join(touched_days.select("_day").distinct(), timecols.nearest_day("date") == F.col("_day"), "left_semi")
-    ).checkpoint()
-    if not fresh.isEmpty():
-        store.append_version(fresh, store.table_path(store_dir, ROLLUP_TABLE), version)
+    )
+    with store.held(fresh) as rows:
+        if not rows.isEmpty():
+            store.append_version(rows, store.table_path(store_dir, ROLLUP_TABLE), version)
 
 
 def read_rollup(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -62,12 +63,10 @@ def read_rollup(spark: SparkSession, store_dir: str) -> DataFrame:
 def view_batch(spark: SparkSession, batch: DataFrame, store_dir: str, l1_transactions: DataFrame,
                keep_rollup: bool, batch_id: int = 0) -> int:
     """Process one micro-batch of stage logs; returns view rows added."""
-    batch = batch.persist()
-    try:
+    with store.held(batch) as batch, store.held(batch.select("commitmentIndex").distinct()) as touched:
         for name in schemas.STAGE_TABLES:
             part = batch.where(F.col("_source") == name).select(*schemas.TABLE_SCHEMAS[name].fieldNames())
             landing.append_new_logs(spark, part, name, store_dir)
-        touched = batch.select("commitmentIndex").distinct().checkpoint()
         tables = _stage_tables(spark, store_dir, l1_transactions)
         added = refresh.merge_touched(spark, tables, store_dir, touched)
         if keep_rollup:
@@ -78,8 +77,6 @@ def view_batch(spark: SparkSession, batch: DataFrame, store_dir: str, l1_transac
                 ).distinct()
                 update_rollup(spark, store_dir, touched_days, batch_id)
         return added
-    finally:
-        batch.unpersist()
 
 
 def start_view_maintenance(spark: SparkSession, landing_dir: str, store_dir: str, l1_transactions: DataFrame,
