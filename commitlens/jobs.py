@@ -370,8 +370,7 @@ def hex_format_check(spark, base_dir):
     """Counts of badly formed hex values per table and column; offending rows are
     written to quarantine tables in a new run folder under the shared folder."""
     tables = _tables(spark, base_dir, schemas.STORED_TABLES)
-    quality.write_hex_offenders(tables, f"{session.new_run_dir(spark, 'hex_format_check')}/hex_quarantine.parquet")
-    return quality.hex_format_counts(tables)
+    return quality.hex_check(tables, f"{session.new_run_dir(spark, 'hex_format_check')}/hex_quarantine.parquet")
 
 
 def dedupe_events(spark, base_dir, table: str = OPENED):

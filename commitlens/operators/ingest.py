@@ -95,8 +95,10 @@ def stored_cursor(spark: SparkSession, store_dir: str, name: str) -> int:
 def ingest_type(spark: SparkSession, name: str, landing: DataFrame, store_dir: str, cursor: int) -> IngestStatus:
     """One ingest pass for one event type: read from the cursor, conform, append once."""
     new_logs = logs.first_landings(landing.where(F.col("block_number") >= F.lit(cursor)))
-    rows = conform(new_logs, schemas.EVENT_SCHEMAS[name]).checkpoint()
-    appended = append_if_any(rows, store.table_path(store_dir, name))
+    # The rows depend only on the landing data and the cursor value, so a lost
+    # cached block recomputes to the same rows even after the append started.
+    with store.held(conform(new_logs, schemas.EVENT_SCHEMAS[name])) as rows:
+        appended = append_if_any(rows, store.table_path(store_dir, name))
     after = store.read_if_exists(spark, store_dir, name)
     return IngestStatus(name, cursor, appended, 0 if after is None else after.count())
 

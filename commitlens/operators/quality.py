@@ -78,6 +78,39 @@ def hex_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c in HEX_FORMS]
 
 
+def hex_check(tables: dict[str, DataFrame], quarantine_path: str) -> DataFrame:
+    """Quarantine malformed hex values and count them, evaluating each pattern once.
+
+    The offending rows are written first; bad counts per column are then read
+    from that (small) quarantine table, so the full tables are scanned again
+    only for their non-null counts, without pattern matching.
+    """
+    write_hex_offenders(tables, quarantine_path)
+    spark = next(iter(tables.values())).sparkSession
+    bad = (
+        spark.read.parquet(quarantine_path)
+        .select("table_name", F.explode("failing_columns").alias("column_name"))
+        .groupBy("table_name", "column_name")
+        .agg(F.count(F.lit(1)).alias("bad_count"))
+    )
+    parts = []
+    for name, df in tables.items():
+        cols = hex_columns(df)
+        if not cols:
+            continue
+        wide = df.agg(*[F.count(c).alias(f"c{i}") for i, c in enumerate(cols)])
+        stacked = wide.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("checked")) for i, c in enumerate(cols)])
+            ).alias("_r")
+        )
+        parts.append(stacked.select(F.lit(name).alias("table_name"), "_r.*"))
+    checked = store.union_all(parts)
+    return checked.join(bad, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "checked", F.coalesce("bad_count", F.lit(0)).cast("long").alias("bad_count")
+    )
+
+
 def hex_format_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and hex column: non-null values checked and values of the wrong form.
 

@@ -135,3 +135,12 @@ def test_late_landings_against_brute_force(spark):
         for r in quality.late_landings({"openedcommitmentstored": df}).collect()
     }
     assert got == brute_late(rows)
+
+
+def test_hex_check_counts_match_single_pass_counts(spark, sf001, tmp_path):
+    tables = store.read_tables(spark, sf001, schemas.STORED_TABLES)
+    quarantined = quality.hex_check(tables, str(tmp_path / "q.parquet"))
+    direct = quality.hex_format_counts(tables)
+    assert sorted(tuple(r) for r in quarantined.collect()) == sorted(tuple(r) for r in direct.collect())
+    offenders = spark.read.parquet(str(tmp_path / "q.parquet"))
+    assert offenders.count() > 0 and set(offenders.columns) == {"table_name", "failing_columns", "row_json"}
