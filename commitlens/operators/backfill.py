@@ -62,5 +62,5 @@ def pending_commitments(opened: DataFrame, l1_stored: DataFrame) -> DataFrame:
     This is the cursor selection of the original backfill, kept for reports:
     the cursor is already max + 1, so a target equal to it is not pending.
     """
-    cursor = inventory.cursor_of(l1_stored).first()["cursor"]
+    cursor = inventory.next_block(l1_stored)
     return opened.where(F.col("blockNumber") > F.lit(cursor)).select("commitmentIndex", "txnHash", "blockNumber")

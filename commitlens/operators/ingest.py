@@ -89,7 +89,7 @@ def append_if_any(rows: DataFrame, path: str) -> int:
 def stored_cursor(spark: SparkSession, store_dir: str, name: str) -> int:
     """Next block to fetch for a stored table: max + 1, or 0 when missing or empty."""
     stored = store.read_if_exists(spark, store_dir, name)
-    return 0 if stored is None else inventory.cursor_of(stored).first()["cursor"]
+    return 0 if stored is None else inventory.next_block(stored)
 
 
 def ingest_type(spark: SparkSession, name: str, landing: DataFrame, store_dir: str, cursor: int) -> IngestStatus:

@@ -91,20 +91,75 @@ def column_inventory(spark: SparkSession, base_dir: str, names) -> DataFrame:
 
 
 def cursor_of(df: DataFrame, column: str = "block_number") -> DataFrame:
-    """One row: the next block to fetch, max + 1, or 0 for an empty table."""
+    """One row: the next block to fetch, max + 1, or 0 for an empty table (by a column scan)."""
     return df.agg(F.coalesce(F.max(column) + 1, F.lit(0)).cast("long").alias("cursor"))
 
 
+def footer_max(df: DataFrame, column: str):
+    """The largest value of an integer ``column`` from Parquet footer statistics.
+
+    Reads one footer per file, on executors. Returns ``(value, complete)``:
+    ``complete`` is False when some row group holding rows has no statistics
+    for the column, or when ``df`` is not read from files, in which case the
+    value cannot be trusted.
+    """
+
+    def file_max(batches):
+        # Defined here so that it is shipped by value: executors need only pyarrow.
+        import pyarrow.parquet as pq
+        from pyarrow import fs as pafs
+
+        for batch in batches:
+            values, complete = [], []
+            for path in batch["file_path"]:
+                filesystem, inner = pafs.FileSystem.from_uri(path)
+                with filesystem.open_input_file(inner) as handle:
+                    meta = pq.ParquetFile(handle).metadata
+                names = [meta.schema.column(i).name for i in range(meta.num_columns)]
+                best, ok = None, column in names
+                if ok:
+                    index = names.index(column)
+                    for g in range(meta.num_row_groups):
+                        group = meta.row_group(g)
+                        if group.num_rows == 0:
+                            continue
+                        stats = group.column(index).statistics
+                        if stats is None or not stats.has_min_max:
+                            ok = False
+                            break
+                        best = stats.max if best is None else max(best, stats.max)
+                values.append(best)
+                complete.append(ok)
+            yield pd.DataFrame({"m": pd.Series(values, dtype="Int64"), "ok": complete})
+
+    spark = df.sparkSession
+    paths = df.inputFiles()
+    if not paths:
+        return None, False
+    files = spark.createDataFrame([(p,) for p in paths], "file_path string")
+    row = files.mapInPandas(file_max, "m long, ok boolean").agg(
+        F.max("m").alias("m"), F.coalesce(F.min(F.col("ok").cast("int")), F.lit(1)).alias("ok")
+    ).first()
+    return row["m"], bool(row["ok"])
+
+
+def next_block(df: DataFrame, column: str = "block_number") -> int:
+    """max + 1 of ``column``, or 0 for an empty table: from footers when they allow, else a scan."""
+    value, complete = footer_max(df, column)
+    if complete:
+        return 0 if value is None else int(value) + 1
+    return cursor_of(df, column).first()["cursor"]
+
+
 def resume_cursors(spark: SparkSession, base_dir: str, names) -> DataFrame:
-    """Each table's resume cursor; a missing table gives 0, any other error raises."""
-    parts = []
+    """Each table's resume cursor; a missing table gives 0, any other error raises.
+
+    Cursors come from Parquet footer statistics, one footer per file, and
+    fall back to a column scan for a table whose footers lack them.
+    """
+    rows = []
     for name in names:
         df = store.read_if_exists(spark, base_dir, name)
-        if df is None:
-            part = spark.createDataFrame([(name, 0)], T.StructType([
-                T.StructField("table_name", T.StringType()), T.StructField("cursor", T.LongType())
-            ]))
-        else:
-            part = cursor_of(df).select(F.lit(name).alias("table_name"), "cursor")
-        parts.append(part)
-    return store.union_all(parts)
+        rows.append((name, 0 if df is None else next_block(df)))
+    schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("cursor", T.LongType())])
+    return spark.createDataFrame(rows, schema)
