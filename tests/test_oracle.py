@@ -27,11 +27,14 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same(df, sql, sf001) >= 0
 
 
-@pytest.mark.parametrize("name", ["commitments_view", "daily_rollup", "contract_violations", "late_landings",
-                                  "stage_latency", "reverting_hashes", "missed_inclusions", "dedupe_events",
-                                  "bid_decay", "enrich_events", "duplicate_landings", "l1_block_consistency"])
+@pytest.mark.parametrize("name", NAMES)
 def test_matches_on_odd_rows(spark, odd_dir, name):
-    assert_same(getattr(jobs, name)(spark, odd_dir), SQL[name], odd_dir)
+    df = getattr(jobs, name)(spark, odd_dir)
+    sql = SQL[name]
+    if name == "commitments_page":
+        df = df.drop("position")
+        sql = f"SELECT * EXCLUDE (position) FROM ({sql})"
+    assert_same(df, sql, odd_dir)
 
 
 @pytest.mark.parametrize("name", ["dedupe_events", "bid_decay", "enrich_events", "ingest_lag_quantiles"])
