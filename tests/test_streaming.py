@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 
 from commitlens.operators import rollup
 from commitlens.plans import view
@@ -67,8 +69,12 @@ def test_view_maintenance_matches_batch(spark, tmp_path):
     got = store.read_table(spark, store_dir, "commitments_view", declared=False)
     assert rows_of(got, ["commitmentIndex", "decay_multiplier"]) == rows_of(expected, ["commitmentIndex", "decay_multiplier"])
     assert got.count() == 4
-    want = rollup.daily_rollup(expected).collect()
-    assert [tuple(r) for r in view_stream.read_rollup(spark, store_dir).collect()] == [tuple(r) for r in want]
+    want = [tuple(r) for r in rollup.daily_rollup(expected).collect()]
+    got_rollup = [tuple(r) for r in view_stream.read_rollup(spark, store_dir).collect()]
+    assert len(got_rollup) == len(want)
+    for g, w in zip(got_rollup, want):
+        # float sums may differ in the last digit with the summation order
+        assert g == pytest.approx(w, rel=1e-12)
 
 
 def test_backfill_stream_finds_late_indexed_rows(spark, tmp_path):
