@@ -74,7 +74,7 @@ def test_view_maintenance_matches_batch(spark, tmp_path):
     assert len(got_rollup) == len(want)
     for g, w in zip(got_rollup, want):
         # float sums may differ in the last digit with the summation order
-        assert g == pytest.approx(w, rel=1e-12)
+        assert g[0] == w[0] and g[1:] == pytest.approx(w[1:], rel=1e-12)
 
 
 def test_backfill_stream_finds_late_indexed_rows(spark, tmp_path):
