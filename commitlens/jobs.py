@@ -1,8 +1,9 @@
 """Runnable jobs: each takes a session and the folder holding the stored tables.
 
 Every function here reads the tables it needs from ``base_dir`` and returns
-the lazily planned result; nothing is collected except the single numbers
-some reports need (a total match count, a cursor, a denominator).
+the lazily planned result. Only bounded values reach the driver: a total
+match count, a cursor, a denominator, or a default parameter picked from a
+small aggregate (the busiest bidders, the latest log time).
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlens import schemas, session
-from commitlens.operators import backfill, bidders, bids, chain, ingest, inventory, l1, listing, providers, quality, rollup
 from commitlens.functions import hexcodec
+from commitlens.operators import backfill, bidders, bids, chain, ingest, inventory, l1, listing, providers, quality, rollup
 from commitlens.plans import view
 from commitlens.sources import tables as store
 
@@ -42,6 +43,7 @@ def _view(spark: SparkSession, base_dir: str, normalize_hash: bool = False, wher
 
 
 def _listing_view(spark, base_dir, hash=None, block_number_l1=None) -> DataFrame:
+    """The view narrowed at the scans for the listing filters (applied again by the listing)."""
     tables = _tables(spark, base_dir, [*schemas.STAGE_TABLES, "l1_transactions"])
     if hash:
         tables[OPENED] = tables[OPENED].where(F.col("bidHash") == F.lit(hash))
@@ -156,8 +158,10 @@ def daily_rollup_recent(spark: SparkSession, base_dir: str, days: int = 7,
     """Daily rollup over ``days`` days before ``as_of``; by default the latest opened log."""
     tables = _tables(spark, base_dir, [*schemas.STAGE_TABLES, "l1_transactions"])
     if as_of is None:
-        latest = tables[OPENED].agg(F.max("timestamp").alias("t")).first()["t"]
-        as_of = dt.datetime.fromtimestamp((latest or 0) / 1000, dt.timezone.utc)
+        latest, complete = inventory.footer_max(tables[OPENED], "timestamp")
+        if not complete:
+            latest = tables[OPENED].agg(F.max("timestamp").alias("t")).first()["t"]
+        as_of = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(milliseconds=latest or 0)
     tables[OPENED] = rollup.recent_opened(tables[OPENED], days, as_of)
     return rollup.daily_rollup(view.view_from_tables(tables), days=days, as_of=as_of)
 
