@@ -65,23 +65,30 @@ def refresh_view_table(spark: SparkSession, tables: dict[str, DataFrame], store_
     return RefreshResult(n, high)
 
 
-def merge_touched(spark: SparkSession, tables: dict[str, DataFrame], store_dir: str, touched: DataFrame) -> int:
+def merge_touched(spark: SparkSession, tables: dict[str, DataFrame], store_dir: str, touched: DataFrame,
+                  before_append=None) -> int:
     """Append the view rows the stored view lacks for the ``touched`` commitments.
 
     The view is recomputed for those commitments only, and compared as a
     multiset with their stored rows, so replaying the same work adds nothing.
+    ``before_append`` is called with the rows to add before they are written.
     """
+    def narrow(df: DataFrame) -> DataFrame:
+        return df.join(touched, "commitmentIndex", "left_semi")
+
     limited = dict(tables)
     for name in schemas.STAGE_TABLES:
-        limited[name] = tables[name].join(touched, "commitmentIndex", "left_semi")
+        limited[name] = narrow(tables[name])
     recomputed = view.view_from_tables(limited)
     stored = store.read_if_exists(spark, store_dir, VIEW_TABLE, declared=False)
     if stored is None:
         existing = recomputed.limit(0)
     else:
-        existing = stored.select(*schemas.VIEW_COLUMNS).join(touched, "commitmentIndex", "left_semi")
+        existing = narrow(stored).select(*schemas.VIEW_COLUMNS)
     with store.held(recomputed.exceptAll(existing)) as added:
         n = added.count()
         if n:
+            if before_append is not None:
+                before_append(added)
             added.write.mode("append").parquet(store.table_path(store_dir, VIEW_TABLE))
     return n

@@ -44,7 +44,8 @@ def append_new_logs(spark: SparkSession, batch: DataFrame, name: str, store_dir:
     batch's block range can match; that range filter reaches the Parquet scan
     and skips row groups of older history by their statistics.
     """
-    with store.held(logs.first_landings(ingest.conform(batch, schemas.TABLE_SCHEMAS[name]))) as rows:
+    rows = logs.first_landings(ingest.conform(batch, schemas.TABLE_SCHEMAS[name]))
+    with store.held(rows) as rows:
         lo, hi = rows.agg(F.min("block_number"), F.max("block_number")).first()
         if lo is None:
             return 0

@@ -8,10 +8,12 @@ at a time. Each batch:
 2. recomputes the view rows of every commitment the batch mentions, against
    all stored stage logs and the L1 table, and appends the rows the stored
    view lacks (a multiset difference, so again a replay adds nothing);
-3. optionally recomputes the daily rollup rows of those commitments' days and
-   appends them to a changelog table, tagged with the batch id (the current
+3. optionally folds the added view rows into the daily rollup, appending the
+   changed days to a changelog table tagged with the batch id (the current
    rollup is the newest row per day, :func:`read_rollup`).
 
+The rollup is updated from the added rows alone, never by re-reading a day.
+
 Stage logs may arrive hours late and in any order: a commitment's row
 appears in the batch that brings its last missing stage. No stream-stream
 join state is kept; the stored tables are the state.
@@ -24,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from commitlens import schemas
-from commitlens.functions import timecols
 from commitlens.operators import refresh, rollup
 from commitlens.sources import tables as store
 from commitlens.streaming import landing
@@ -41,17 +42,39 @@ def _stage_tables(spark: SparkSession, store_dir: str, l1_transactions: DataFram
     return tables
 
 
-def update_rollup(spark: SparkSession, store_dir: str, touched_days: DataFrame, version: int) -> None:
-    """Recompute the rollup rows of ``touched_days`` from the stored view and append them."""
-    stored_view = store.read_if_exists(spark, store_dir, refresh.VIEW_TABLE, declared=False)
-    if stored_view is None:
-        return
-    fresh = rollup.daily_rollup(
-        stored_view.join(touched_days.select("_day").distinct(), timecols.nearest_day("date") == F.col("_day"), "left_semi")
+def add_to_rollup(spark: SparkSession, store_dir: str, added: DataFrame, version: int) -> None:
+    """Fold newly added view rows into the rollup changelog.
+
+    View rows are only ever added, and every rollup figure is a count or a
+    sum, so a day's new figures are its figures before this batch plus those
+    of the added rows. "Before" is the newest version older than ``version``,
+    so replaying a batch appends the same rows again, which read back as one.
+    """
+    path = store.table_path(store_dir, ROLLUP_TABLE)
+    delta = rollup.daily_rollup(added).drop("average_bid")
+    changelog = store.read_if_exists(spark, store_dir, ROLLUP_TABLE, declared=False)
+    figures = ["preconf_count", "total_bid", "total_decayed_bid", "slash_count"]
+    if changelog is None:
+        merged = delta
+    else:
+        before = store.latest_rows(changelog.where(F.col(store.VERSION) < F.lit(int(version))), "group_by_value")
+        old = before.join(delta.select("group_by_value"), "group_by_value", "left_semi").select(
+            "group_by_value", *[F.col(c).alias(f"old_{c}") for c in figures]
+        )
+        merged = delta.join(old, "group_by_value", "left").select(
+            "group_by_value",
+            *[(F.col(c) + F.coalesce(F.col(f"old_{c}"), F.lit(0))).alias(c) for c in figures],
+        )
+    rows = merged.select(
+        "group_by_value",
+        F.col("preconf_count").cast("long").alias("preconf_count"),
+        F.coalesce(F.try_divide("total_bid", "preconf_count"), F.lit(0.0)).alias("average_bid"),
+        F.col("total_bid").cast("double").alias("total_bid"),
+        F.col("total_decayed_bid").cast("double").alias("total_decayed_bid"),
+        F.col("slash_count").cast("long").alias("slash_count"),
     )
-    with store.held(fresh) as rows:
-        if not rows.isEmpty():
-            store.append_version(rows, store.table_path(store_dir, ROLLUP_TABLE), version)
+    with store.held(rows) as kept:
+        store.append_version(kept, path, version)
 
 
 def read_rollup(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -68,15 +91,12 @@ def view_batch(spark: SparkSession, batch: DataFrame, store_dir: str, l1_transac
             part = batch.where(F.col("_source") == name).select(*schemas.TABLE_SCHEMAS[name].fieldNames())
             landing.append_new_logs(spark, part, name, store_dir)
         tables = _stage_tables(spark, store_dir, l1_transactions)
-        added = refresh.merge_touched(spark, tables, store_dir, touched)
-        if keep_rollup:
-            stored_view = store.read_if_exists(spark, store_dir, refresh.VIEW_TABLE, declared=False)
-            if stored_view is not None:
-                touched_days = stored_view.join(touched, "commitmentIndex", "left_semi").select(
-                    timecols.nearest_day("date").alias("_day")
-                ).distinct()
-                update_rollup(spark, store_dir, touched_days, batch_id)
-        return added
+
+        def fold(added):
+            if keep_rollup:
+                add_to_rollup(spark, store_dir, added, batch_id)
+
+        return refresh.merge_touched(spark, tables, store_dir, touched, before_append=fold)
 
 
 def start_view_maintenance(spark: SparkSession, landing_dir: str, store_dir: str, l1_transactions: DataFrame,

@@ -100,3 +100,23 @@ def test_hourly_counts_with_copies_and_late_logs(spark, tmp_path):
     drain(hourly.start_hourly_commitments(spark, landing_dir, store_dir, ckpt, trigger=None))
     got = {r["window_start"]: (r["commitments"], r["total_bid_eth"]) for r in hourly.read_hourly(spark, store_dir).collect()}
     assert sorted(got.values()) == [(1, 1.0), (2, 2.0)]
+
+
+def test_rollup_fold_survives_replays(spark, tmp_path):
+    store_dir = str(tmp_path)
+    parts = [b.full_commitment(i) for i in range(3)]
+    u, o, p, l1 = [sum((x[k] for x in parts), []) for k in range(4)]
+    l1_df = b.frame(spark, "l1_transactions", l1)
+    tagged = landing.union_tagged({
+        "unopenedcommitmentstored": b.frame(spark, "unopenedcommitmentstored", u),
+        "openedcommitmentstored": b.frame(spark, "openedcommitmentstored", o),
+        "commitmentprocessed": b.frame(spark, "commitmentprocessed", p),
+    })
+    expected = [tuple(r) for r in rollup.daily_rollup(view.view_from_tables(b.tables(spark, u, o, p, l1))).collect()]
+    # a first attempt that stops after folding the rollup, before appending the view rows
+    recomputed = view.view_from_tables(b.tables(spark, u, o, p, l1))
+    view_stream.add_to_rollup(spark, store_dir, recomputed, version=0)
+    for _ in range(2):
+        view_stream.view_batch(spark, tagged, store_dir, l1_df, keep_rollup=True, batch_id=0)
+        assert [tuple(r) for r in view_stream.read_rollup(spark, store_dir).collect()] == expected
+        assert store.read_table(spark, store_dir, "commitments_view", declared=False).count() == 3
