@@ -65,6 +65,29 @@ def refresh_view_table(spark: SparkSession, tables: dict[str, DataFrame], store_
     return RefreshResult(n, high)
 
 
+def block_bounds(stage: DataFrame, touched: DataFrame):
+    """Lowest and highest commit-chain block of the stage logs of ``touched`` commitments.
+
+    Reads only the key and block columns, so the wide columns of the stage
+    table are not read for this step.
+    """
+    keys = stage.select("commitmentIndex", "block_number").join(touched, "commitmentIndex", "left_semi")
+    return tuple(keys.agg(F.min("block_number"), F.max("block_number")).first())
+
+
+def narrow(df: DataFrame, touched: DataFrame, bounds) -> DataFrame:
+    """Rows of ``touched`` commitments, read only inside their block range.
+
+    Stored tables are appended in landing order, so the block bound skips most
+    row groups of older history by their Parquet statistics before the
+    semi-join.
+    """
+    lo, hi = bounds
+    if lo is None:
+        return df.limit(0)
+    return df.where(F.col("block_number").between(lo, hi)).join(touched, "commitmentIndex", "left_semi")
+
+
 def merge_touched(spark: SparkSession, tables: dict[str, DataFrame], store_dir: str, touched: DataFrame,
                   before_append=None) -> int:
     """Append the view rows the stored view lacks for the ``touched`` commitments.
@@ -73,18 +96,18 @@ def merge_touched(spark: SparkSession, tables: dict[str, DataFrame], store_dir:
     multiset with their stored rows, so replaying the same work adds nothing.
     ``before_append`` is called with the rows to add before they are written.
     """
-    def narrow(df: DataFrame) -> DataFrame:
-        return df.join(touched, "commitmentIndex", "left_semi")
-
     limited = dict(tables)
+    bounds = {}
     for name in schemas.STAGE_TABLES:
-        limited[name] = narrow(tables[name])
+        bounds[name] = block_bounds(tables[name], touched)
+        limited[name] = narrow(tables[name], touched, bounds[name])
     recomputed = view.view_from_tables(limited)
     stored = store.read_if_exists(spark, store_dir, VIEW_TABLE, declared=False)
     if stored is None:
         existing = recomputed.limit(0)
     else:
-        existing = narrow(stored).select(*schemas.VIEW_COLUMNS)
+        # a view row's block_number is that of its opened log
+        existing = narrow(stored, touched, bounds["openedcommitmentstored"]).select(*schemas.VIEW_COLUMNS)
     with store.held(recomputed.exceptAll(existing)) as added:
         n = added.count()
         if n:
