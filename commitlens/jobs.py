@@ -65,24 +65,29 @@ def _events(spark, base_dir) -> dict[str, DataFrame]:
 # --- the view and its lookups -----------------------------------------------------
 
 def commitments_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 37-column commitments view over the stored tables."""
     return _view(spark, base_dir)
 
 
 def commitments_view_normalized(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The commitments view with the L1 join tolerating already-prefixed hashes."""
     return _view(spark, base_dir, normalize_hash=True)
 
 
 def commitments_page(spark: SparkSession, base_dir: str, page: int = 1, limit: int = listing.DEFAULT_LIMIT,
                      hash: str | None = None, block_number_l1: int | None = None) -> DataFrame:
+    """One page of the view, newest target block first, with positions and the total match count."""
     return listing.commitments_page(_listing_view(spark, base_dir, hash, block_number_l1), page, limit, hash, block_number_l1)
 
 
 def commitments_total(spark: SparkSession, base_dir: str, hash: str | None = None,
                       block_number_l1: int | None = None) -> DataFrame:
+    """The number of view rows passing the listing filters."""
     return listing.commitments_total(_listing_view(spark, base_dir, hash, block_number_l1), hash, block_number_l1)
 
 
 def by_bid_hash(spark: SparkSession, base_dir: str, h: str | None = None) -> DataFrame:
+    """View rows for one bid hash; without one, every row."""
     return listing.by_bid_hash(_listing_view(spark, base_dir, hash=h), h)
 
 
@@ -114,6 +119,7 @@ def by_txn_hash(spark: SparkSession, base_dir: str, h: str | None = None) -> Dat
 
 
 def table_preview(spark: SparkSession, base_dir: str, table: str = OPENED) -> DataFrame:
+    """Up to 50 stored rows of a table, all columns as stored."""
     session.configure(spark)
     return listing.table_preview(store.read_table(spark, base_dir, table, declared=False))
 
@@ -121,6 +127,7 @@ def table_preview(spark: SparkSession, base_dir: str, table: str = OPENED) -> Da
 # --- rollups --------------------------------------------------------------------------
 
 def daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per nearest UTC day: commitments, total and average bid, total decayed bid, slashes."""
     return rollup.daily_rollup(_view(spark, base_dir))
 
 
@@ -169,46 +176,57 @@ def daily_rollup_recent(spark: SparkSession, base_dir: str, days: int = 7,
 # --- reports on the view --------------------------------------------------------------
 
 def bidder_daily_stats(spark, base_dir):
+    """Per bidder and UTC day: commitments, distinct bids, bid value and slashes."""
     return bidders.bidder_daily_stats(_view(spark, base_dir))
 
 
 def bidder_spend(spark, base_dir):
+    """Per bidder over the whole period: commitments, bids, providers, value, first and last activity."""
     return bidders.bidder_spend(_view(spark, base_dir))
 
 
 def top_bidders(spark, base_dir, k: int = 10):
+    """The ``k`` bidders with the largest total bid value."""
     return bidders.top_bidders(_view(spark, base_dir), k)
 
 
 def bidder_provider_pairs(spark, base_dir):
+    """Per bidder and provider: commitments, slashes and bid value."""
     return bidders.bidder_provider_pairs(_view(spark, base_dir))
 
 
 def decay_multiplier_histogram(spark, base_dir):
+    """View rows and bid value per decay-multiplier bucket."""
     return bids.decay_multiplier_histogram(_view(spark, base_dir))
 
 
 def builder_provider_matrix(spark, base_dir):
+    """View rows and bid value per builder graffiti and provider."""
     return l1.builder_provider_matrix(_view(spark, base_dir))
 
 
 def inclusion_delay(spark, base_dir):
+    """Commitments per provider by L1 blocks between requested and actual inclusion."""
     return providers.inclusion_delay(_view(spark, base_dir))
 
 
 def provider_daily_stats(spark, base_dir):
+    """Per provider and UTC day: commitments, slashes, slash rate and bid value."""
     return providers.provider_daily_stats(_view(spark, base_dir))
 
 
 def provider_daily_rank(spark, base_dir):
+    """Providers ranked within each UTC day by total decayed bid value."""
     return providers.provider_daily_rank(_view(spark, base_dir))
 
 
 def provider_cumulative_bids(spark, base_dir):
+    """Daily and running bid value per provider."""
     return providers.provider_cumulative_bids(_view(spark, base_dir))
 
 
 def decay_loss(spark, base_dir):
+    """Bid value lost or gained through dispatch timing, per provider and day."""
     return providers.decay_loss(_view(spark, base_dir))
 
 
@@ -222,6 +240,7 @@ def contract_violations(spark, base_dir):
 
 
 def commitment_funnel(spark, base_dir):
+    """Daily funnel of commitments through the stages and into the view."""
     tables = _tables(spark, base_dir, [*schemas.STAGE_TABLES, "l1_transactions"])
     return quality.commitment_funnel(
         tables[UNOPENED], tables[OPENED], tables[PROCESSED], view.view_from_tables(tables)
@@ -231,34 +250,42 @@ def commitment_funnel(spark, base_dir):
 # --- reports on the opened logs ---------------------------------------------------------
 
 def bid_decay(spark, base_dir):
+    """Each opened log's bid in ETH, decay window, dispatch range, multiplier and decayed bid."""
     return bids.bid_decay(_opened(spark, base_dir))
 
 
 def bid_decay_clamped(spark, base_dir):
+    """As ``bid_decay`` with negative multipliers floored at zero."""
     return bids.bid_decay(_opened(spark, base_dir), clamp=True)
 
 
 def bid_competition(spark, base_dir):
+    """Per bid hash: committing providers, commitments, bidder and bid value."""
     return bids.bid_competition(_opened(spark, base_dir))
 
 
 def txn_reuse(spark, base_dir):
+    """L1 transactions that more than one bid tried to get preconfirmed."""
     return bids.txn_reuse(_opened(spark, base_dir))
 
 
 def reverting_hashes(spark, base_dir):
+    """One row per log and hash of its list of transactions allowed to revert."""
     return bids.reverting_hashes(_opened(spark, base_dir))
 
 
 def approx_bid_quantiles(spark, base_dir):
+    """Per provider: log count and sketch-based p50, p90 and p99 of bid value."""
     return bids.approx_bid_quantiles(_opened(spark, base_dir))
 
 
 def distinct_bidders_daily(spark, base_dir):
+    """Exact daily distinct bidders, providers, commitments and bids."""
     return bidders.distinct_bidders_daily(_opened(spark, base_dir))
 
 
 def approx_distinct_bidders_daily(spark, base_dir):
+    """Daily distinct bidders estimated with a HyperLogLog++ sketch."""
     return bidders.approx_distinct_bidders_daily(_opened(spark, base_dir))
 
 
@@ -271,30 +298,36 @@ def incremental_event_read(spark, base_dir, cursor: int = 0, table: str = OPENED
 # --- stage and provider reports ------------------------------------------------------------
 
 def provider_reliability(spark, base_dir):
+    """Per provider: committed, opened, processed, slashed, on time, and slash rate."""
     t = _tables(spark, base_dir, [*schemas.STAGE_TABLES, "l1_chain_txs"])
     return providers.provider_reliability(t[UNOPENED], t[OPENED], t[PROCESSED], t["l1_chain_txs"])
 
 
 def stage_latency(spark, base_dir):
+    """Per provider: exact p50 and p90 of unopened-to-opened and opened-to-processed delays."""
     t = _tables(spark, base_dir, schemas.STAGE_TABLES)
     return providers.stage_latency(t[UNOPENED], t[OPENED], t[PROCESSED])
 
 
 def orphan_stages(spark, base_dir):
+    """Commitments present in some stage and missing from another."""
     t = _tables(spark, base_dir, schemas.STAGE_TABLES)
     return quality.orphan_stages(t[UNOPENED], t[OPENED], t[PROCESSED])
 
 
 def provider_winner_share(spark, base_dir):
+    """Per winner: announced L1 blocks won and share of all announced blocks."""
     return providers.provider_winner_share(_tables(spark, base_dir, ["newl1block"])["newl1block"])
 
 
 def winner_commitments(spark, base_dir):
+    """Per announced L1 block: winner, commitments targeting it, and those by the winner."""
     t = _tables(spark, base_dir, ["newl1block", OPENED])
     return providers.winner_commitments(t["newl1block"], t[OPENED])
 
 
 def slash_by_inclusion(spark, base_dir):
+    """Slash rate of processed commitments by when their transaction landed on L1."""
     t = _tables(spark, base_dir, [OPENED, PROCESSED, "l1_chain_txs"])
     return providers.slash_by_inclusion(t[OPENED], t[PROCESSED], t["l1_chain_txs"])
 
@@ -302,6 +335,7 @@ def slash_by_inclusion(spark, base_dir):
 # --- L1 reports -----------------------------------------------------------------------------
 
 def graffiti_decode(spark, base_dir):
+    """Each distinct builder graffiti value decoded to text."""
     return l1.graffiti_decode(_tables(spark, base_dir, ["l1_chain_txs"])["l1_chain_txs"])
 
 
@@ -311,38 +345,46 @@ def _chain_and_opened(spark, base_dir):
 
 
 def builder_share(spark, base_dir):
+    """Per builder graffiti: L1 blocks, transactions and preconfirmed transactions."""
     return l1.builder_share(*_chain_and_opened(spark, base_dir))
 
 
 def block_preconf_density(spark, base_dir):
+    """Per L1 block holding preconfirmed transactions: counts, providers and gas."""
     return l1.block_preconf_density(*_chain_and_opened(spark, base_dir))
 
 
 def preconf_fee_premium(spark, base_dir):
+    """Daily mean priority fee of preconfirmed versus other L1 transactions."""
     return l1.preconf_fee_premium(*_chain_and_opened(spark, base_dir))
 
 
 def missed_inclusions(spark, base_dir):
+    """Opened logs whose transaction never appears on L1, with the slash outcome."""
     t = _tables(spark, base_dir, [OPENED, PROCESSED, "l1_chain_txs"])
     return l1.missed_inclusions(t[OPENED], t[PROCESSED], t["l1_chain_txs"])
 
 
 def txn_hash_match(spark, base_dir):
+    """Per stored transaction hash text: which hash forms find an L1 transaction."""
     chain_txs, opened = _chain_and_opened(spark, base_dir)
     return l1.txn_hash_match(opened, chain_txs)
 
 
 def l1_block_consistency(spark, base_dir):
+    """L1 blocks whose rows disagree on block-level fields across the two L1 tables."""
     t = _tables(spark, base_dir, ["l1_chain_txs", "l1_transactions"])
     return l1.l1_block_consistency(t["l1_chain_txs"], t["l1_transactions"])
 
 
 def l1_lookup(spark, base_dir):
+    """L1 source rows of the hashes the opened commitments want."""
     chain_txs, opened = _chain_and_opened(spark, base_dir)
     return backfill.l1_lookup(chain_txs, backfill.wanted_hashes(opened))
 
 
 def pending_commitments(spark, base_dir):
+    """Opened rows whose target block lies above the stored L1 cursor."""
     t = _tables(spark, base_dir, [OPENED, "l1_transactions"])
     return backfill.pending_commitments(t[OPENED], t["l1_transactions"])
 
@@ -350,23 +392,28 @@ def pending_commitments(spark, base_dir):
 # --- landing quality and chain -----------------------------------------------------------------
 
 def duplicate_landings(spark, base_dir):
+    """Event logs landed more than once, with copy counts and first and last landing."""
     return quality.duplicate_landings(_events(spark, base_dir))
 
 
 def late_landings(spark, base_dir):
+    """Event logs that first landed after a log of a later block had landed."""
     return quality.late_landings(_events(spark, base_dir))
 
 
 def ingest_lag_quantiles(spark, base_dir):
+    """Per event type and UTC day: logs, sketch-based p50 and p99 landing lag, exact max."""
     return quality.ingest_lag_quantiles(_events(spark, base_dir))
 
 
 def enrich_events(spark, base_dir):
+    """Each event log with the commit-chain transaction and block fields that emitted it."""
     t = _tables(spark, base_dir, [*schemas.EVENT_TABLES, "chain_transactions"])
     return chain.enrich_events({k: t[k] for k in schemas.EVENT_TABLES}, t["chain_transactions"])
 
 
 def provider_chain_costs(spark, base_dir):
+    """Per sender and UTC day on the commit chain: transactions, gas and exact fees."""
     return chain.provider_chain_costs(_tables(spark, base_dir, ["chain_transactions"])["chain_transactions"])
 
 
@@ -388,25 +435,30 @@ def dedupe_events(spark, base_dir, table: str = OPENED):
 # --- catalog ---------------------------------------------------------------------------------------
 
 def table_inventory(spark, base_dir):
+    """Every stored table with its row count and sizes in MiB, from Parquet footers."""
     session.configure(spark)
     frames = {n: store.read_table(spark, base_dir, n, declared=False) for n in schemas.STORED_TABLES}
     return inventory.table_inventory(frames)
 
 
 def column_inventory(spark, base_dir, names=None):
+    """Columns of the stored tables in order with types and non-null counts."""
     session.configure(spark)
     return inventory.column_inventory(spark, base_dir, names or schemas.STORED_TABLES)
 
 
 def resume_cursor(spark, base_dir):
+    """Each stored table's next block to fetch."""
     session.configure(spark)
     return inventory.resume_cursors(spark, base_dir, [*schemas.EVENT_TABLES, "l1_transactions"])
 
 
 def commitment_lifecycle(spark, base_dir):
+    """Per commitment: first time of each stage, provider, target and actual L1 block, slash outcome."""
     t = _tables(spark, base_dir, [*schemas.STAGE_TABLES, "l1_chain_txs"])
     return providers.commitment_lifecycle(t[UNOPENED], t[OPENED], t[PROCESSED], t["l1_chain_txs"])
 
 
 def builder_inclusion_timeliness(spark, base_dir):
+    """Per builder graffiti: opened logs included on time, late or early."""
     return l1.builder_inclusion_timeliness(*_chain_and_opened(spark, base_dir))
