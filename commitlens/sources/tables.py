@@ -102,3 +102,11 @@ def held(df: DataFrame):
         yield kept
     finally:
         kept.unpersist()
+
+
+def read_landed(spark: SparkSession, landing_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """A landing folder of one event type read as a batch, Parquet or JSON lines, declared schema."""
+    reader = spark.read.schema(schemas.TABLE_SCHEMAS[name]).format(fmt)
+    if fmt == "json":
+        reader = reader.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+    return reader.load(f"{landing_dir.rstrip('/')}/{name}")

@@ -18,8 +18,11 @@ from commitlens.streaming import landing
 
 def start_event_ingest(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
                        trigger: str | None = landing.DEFAULT_TRIGGER, names=None,
-                       max_files: int | None = None) -> list[StreamingQuery]:
-    """Start one ingest query per event type; returns the running queries."""
+                       max_files: int | None = None, fmt: str = "parquet") -> list[StreamingQuery]:
+    """Start one ingest query per event type; returns the running queries.
+
+    ``fmt`` is the format of the landed files, Parquet or JSON lines.
+    """
     queries = []
     for name in names or schemas.EVENT_TABLES:
 
@@ -27,7 +30,7 @@ def start_event_ingest(spark: SparkSession, landing_dir: str, store_dir: str, ch
             landing.append_new_logs(spark, batch, name, store_dir)
 
         query = (
-            landing.read_landing_stream(spark, landing_dir, name, max_files)
+            landing.read_landing_stream(spark, landing_dir, name, max_files, fmt)
             .writeStream.queryName(f"ingest_{name}")
             .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{name}")
             .foreachBatch(write_batch)

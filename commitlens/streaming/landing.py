@@ -19,12 +19,24 @@ def landing_path(landing_dir: str, name: str) -> str:
     return f"{landing_dir.rstrip('/')}/{name}"
 
 
-def read_landing_stream(spark: SparkSession, landing_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream of one table's landed Parquet files, with the declared schema."""
-    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
+LANDING_FORMATS = ("parquet", "json")
+
+
+def read_landing_stream(spark: SparkSession, landing_dir: str, name: str, max_files: int | None = None,
+                        fmt: str = "parquet") -> DataFrame:
+    """Stream of one table's landed files (Parquet, or JSON lines), with the declared schema.
+
+    JSON landings carry wei amounts and times as text or numbers; the declared
+    schema reads them, and :func:`append_new_logs` conforms every batch.
+    """
+    if fmt not in LANDING_FORMATS:
+        raise ValueError(f"landing format must be one of {LANDING_FORMATS}")
+    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name]).format(fmt)
+    if fmt == "json":
+        reader = reader.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(landing_path(landing_dir, name))
+    return reader.load(landing_path(landing_dir, name))
 
 
 def trigger_kwargs(trigger: str | None) -> dict:

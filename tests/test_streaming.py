@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 
 from commitlens.operators import rollup
@@ -120,3 +121,19 @@ def test_rollup_fold_survives_replays(spark, tmp_path):
         view_stream.view_batch(spark, tagged, store_dir, l1_df, keep_rollup=True, batch_id=0)
         assert [tuple(r) for r in view_stream.read_rollup(spark, store_dir).collect()] == expected
         assert store.read_table(spark, store_dir, "commitments_view", declared=False).count() == 3
+
+
+def test_ingest_stream_reads_json_landings(spark, tmp_path):
+    landing_dir, store_dir, ckpt = str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "ckpt")
+    rows = [b.processed(1, block=5), b.processed(2, block=6), b.processed(2, block=6)]
+    df = b.frame(spark, "commitmentprocessed", rows)
+    df.withColumn("landed_at", F.date_format("landed_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")).write.json(
+        f"{landing_dir}/commitmentprocessed"
+    )
+    drain(ingest_stream.start_event_ingest(spark, landing_dir, store_dir, ckpt, trigger=None,
+                                           names=["commitmentprocessed"], fmt="json"))
+    stored = store.read_table(spark, store_dir, "commitmentprocessed")
+    assert stored.count() == 2
+    assert rows_of(stored, ["landed_at"])[0][0] == b.T0.replace(tzinfo=None)
+    batch = store.read_landed(spark, landing_dir, "commitmentprocessed", fmt="json")
+    assert batch.count() == 3 and batch.schema["landed_at"].dataType.simpleString() == "timestamp"
