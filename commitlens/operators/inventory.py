@@ -66,11 +66,87 @@ def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def footer_non_null(df: DataFrame) -> dict[str, int] | None:
+    """Non-null count of every column of ``df`` from Parquet footer statistics.
+
+    One footer per file, read on executors; per column, rows minus nulls over
+    all row groups. None when ``df`` is not read from files or some column
+    chunk lacks a null count, so that the caller scans instead.
+    """
+
+    def chunk_counts(batches):
+        # Defined here so that it is shipped by value: executors need only pyarrow.
+        import pyarrow.parquet as pq
+        from pyarrow import fs as pafs
+
+        for batch in batches:
+            names, counts, complete = [], [], []
+            for path in batch["file_path"]:
+                filesystem, inner = pafs.FileSystem.from_uri(path)
+                with filesystem.open_input_file(inner) as handle:
+                    meta = pq.ParquetFile(handle).metadata
+                for i in range(meta.num_columns):
+                    total, ok = 0, True
+                    for g in range(meta.num_row_groups):
+                        group = meta.row_group(g)
+                        stats = group.column(i).statistics
+                        if group.num_rows == 0:
+                            continue
+                        if stats is None or not stats.has_null_count:
+                            ok = False
+                            break
+                        total += group.num_rows - stats.null_count
+                    names.append(meta.schema.column(i).path)
+                    counts.append(total)
+                    complete.append(ok)
+            yield pd.DataFrame({"column_name": names, "non_null": pd.Series(counts, dtype="int64"), "ok": complete})
+
+    paths = df.inputFiles()
+    if not paths:
+        return None
+    spark = df.sparkSession
+    files = spark.createDataFrame([(p,) for p in paths], "file_path string")
+    rows = (
+        files.mapInPandas(chunk_counts, "column_name string, non_null long, ok boolean")
+        .groupBy("column_name")
+        .agg(F.sum("non_null").alias("n"), F.min(F.col("ok").cast("int")).alias("ok"), F.count(F.lit(1)).alias("files"))
+        .collect()
+    )
+    found = {r["column_name"]: r for r in rows}
+    wanted = [f.name for f in df.schema.fields if not isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType))]
+    if len(wanted) != len(df.columns):
+        return None
+    for c in wanted:
+        r = found.get(c)
+        if r is None or not r["ok"] or r["files"] != len(paths):
+            return None
+    return {c: int(found[c]["n"]) for c in wanted}
+
+
+PROFILE_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("ordinal", T.IntegerType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("data_type", T.StringType()),
+        T.StructField("non_null_count", T.LongType()),
+    ]
+)
+
+
 def column_profile(name: str, df: DataFrame) -> DataFrame:
-    """Columns of one table in stored order with type and non-null count (one scan)."""
+    """Columns of one table in stored order with type and non-null count.
+
+    Counts come from Parquet footers when every column chunk has them, else
+    from one aggregate scan of the table.
+    """
     fields = df.schema.fields
-    counts = df.agg(*[F.count(F.col(f.name)).alias(f"n{i}") for i, f in enumerate(fields)])
-    rows = F.array(
+    counts = footer_non_null(df)
+    if counts is not None:
+        rows = [(name, i + 1, f.name, f.dataType.simpleString(), counts[f.name]) for i, f in enumerate(fields)]
+        return df.sparkSession.createDataFrame(rows, PROFILE_SCHEMA)
+    scanned = df.agg(*[F.count(F.col(f.name)).alias(f"n{i}") for i, f in enumerate(fields)])
+    profile = F.array(
         *[
             F.struct(
                 F.lit(i + 1).alias("ordinal"),
@@ -81,7 +157,7 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
             for i, f in enumerate(fields)
         ]
     )
-    return counts.select(F.explode(rows).alias("_c")).select(F.lit(name).alias("table_name"), "_c.*")
+    return scanned.select(F.explode(profile).alias("_c")).select(F.lit(name).alias("table_name"), "_c.*")
 
 
 def column_inventory(spark: SparkSession, base_dir: str, names) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from commitlens import schemas
 from commitlens.functions import timecols
+from commitlens.operators import inventory
 from commitlens.sources import logs
 from commitlens.sources import tables as store
 
@@ -82,8 +83,8 @@ def hex_check(tables: dict[str, DataFrame], quarantine_path: str) -> DataFrame:
     """Quarantine malformed hex values and count them, evaluating each pattern once.
 
     The offending rows are written first; bad counts per column are then read
-    from that (small) quarantine table, so the full tables are scanned again
-    only for their non-null counts, without pattern matching.
+    from that (small) quarantine table, and non-null counts come from Parquet
+    footers (or, without statistics, one scan with no pattern matching).
     """
     write_hex_offenders(tables, quarantine_path)
     spark = next(iter(tables.values())).sparkSession
@@ -98,6 +99,10 @@ def hex_check(tables: dict[str, DataFrame], quarantine_path: str) -> DataFrame:
         cols = hex_columns(df)
         if not cols:
             continue
+        counts = inventory.footer_non_null(df)
+        if counts is not None:
+            parts.append(spark.createDataFrame([(name, c, counts[c]) for c in cols], "table_name string, column_name string, checked long"))
+            continue
         wide = df.agg(*[F.count(c).alias(f"c{i}") for i, c in enumerate(cols)])
         stacked = wide.select(
             F.explode(
