@@ -1,0 +1,34 @@
+"""Incremental refresh of a stored view, and reports over the stored table."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from commitlens import schemas
+from commitlens.operators import listing, refresh
+from commitlens.plans import view
+from commitlens.sources import tables as store
+from tests import builders as b
+
+
+def test_refresh_adds_late_commitments_once(spark, tmp_path):
+    store_dir = str(tmp_path)
+    later = b.T0 + dt.timedelta(hours=5)
+    parts = [b.full_commitment(i) for i in range(4)]
+    u, o, p, l1 = [sum((x[k] for x in parts), []) for k in range(4)]
+    # commitment 3 is processed only after the first build; commitment 2 gains a second processed log
+    p = [r if r["commitmentIndex"] != b.ci(3) else dict(r, landed_at=later) for r in p]
+    p.append(dict(b.processed(2, log_index=7), landed_at=later))
+    full = b.tables(spark, u, o, p, l1)
+    early = {k: (df.where(F.col("landed_at") < F.lit(later)) if k in schemas.STAGE_TABLES else df) for k, df in full.items()}
+    refresh.build_view_table(spark, early, store_dir)
+    assert store.read_table(spark, store_dir, refresh.VIEW_TABLE, declared=False).count() == 3
+    assert refresh.refresh_view_table(spark, full, store_dir).rows_added == 2
+    assert refresh.refresh_view_table(spark, full, store_dir).rows_added == 0
+    stored = store.read_table(spark, store_dir, refresh.VIEW_TABLE, declared=False).select(*schemas.VIEW_COLUMNS)
+    expected = view.view_from_tables(full)
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+    page = listing.commitments_page(stored, page=1, limit=10).collect()
+    assert len(page) == 5 and all(r["total"] == 5 for r in page)
