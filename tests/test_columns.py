@@ -9,6 +9,8 @@ from decimal import Decimal
 import pytest
 
 from commitlens.functions import decay, hexcodec, timecols
+from commitlens.operators import bids
+from tests import builders as b
 
 
 def one(spark, df_sql_row, expr):
@@ -108,3 +110,27 @@ def test_hash_forms(spark):
         hexcodec.always_prefixed("h").alias("a"), hexcodec.with_prefix("h").alias("w"), hexcodec.lookup_form("h").alias("l")
     ).collect()
     assert [tuple(r) for r in rows] == [("0xABcd", "0xABcd", "0xabcd"), ("0x0xAB", "0xAB", "0xab")]
+
+
+def python_pieces(text):
+    if text is None:
+        return []
+    return [p.strip().lower() for p in text.split(",") if p.strip()]
+
+
+def test_reverting_split_matches_python(spark):
+    rng = random.Random(11)
+    # made-up revert lists with odd spacing, case and empty pieces
+    def piece():
+        return rng.choice(["", " ", "\t", "  "]) + "".join(rng.choice("0123456789abcdefABCDEF") for _ in range(8)) + rng.choice(["", " ", "\n"])
+
+    texts = [None, "", ",", " , ,"] + [",".join(piece() if rng.random() > 0.2 else "" for _ in range(rng.randrange(1, 7))) for _ in range(60)]
+    rows = [b.opened(i, reverting=t) for i, t in enumerate(texts)]
+    df = b.frame(spark, "openedcommitmentstored", rows)
+    got = {}
+    for r in bids.reverting_hashes(df).collect():
+        got.setdefault(r["transaction_hash"], []).append((r["position"], r["reverting_hash"]))
+    for row, text in zip(rows, texts):
+        want = python_pieces(text)
+        have = [h for _, h in sorted(got.get(row["transaction_hash"], []))]
+        assert have == want, text
