@@ -6,11 +6,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC so that day boundaries are UTC days, and
-# adaptive execution so that shuffle sizes and skewed joins are re-planned at
-# run time from real statistics.
+# Settings the jobs rely on: adaptive execution, so that shuffle sizes and
+# skewed joins are re-planned at run time from real statistics. The session
+# time zone is left alone: day boundaries are computed from epoch values and
+# are UTC days whatever the session's zone.
 SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -61,3 +61,14 @@ def test_prefiltered_lookups_equal_filtering_the_view(spark, sf001):
     )
     total = jobs.commitments_total(spark, sf001, hash=some["bidHash"]).first()["total"]
     assert total == full.where(F.col("bidHash") == some["bidHash"]).count()
+
+
+def test_reports_do_not_depend_on_the_session_zone(spark, sf001):
+    names = ["daily_rollup", "provider_daily_stats", "ingest_lag_quantiles", "preconf_fee_premium"]
+    before = {n: sorted(str(tuple(r)) for r in getattr(jobs, n)(spark, sf001).collect()) for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+    try:
+        after = {n: sorted(str(tuple(r)) for r in getattr(jobs, n)(spark, sf001).collect()) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
