@@ -49,7 +49,7 @@ def backfill_batch(spark: SparkSession, batch: DataFrame, store_dir: str, work_d
 
 def start_l1_backfill(spark: SparkSession, landing_dir: str, store_dir: str, work_dir: str,
                       checkpoint_dir: str, trigger: str | None = landing.DEFAULT_TRIGGER,
-                      max_files: int | None = None) -> StreamingQuery:
+                      max_files: int | None = landing.MAX_FILES_PER_BATCH) -> StreamingQuery:
     """Start the backfill query over the opened and L1 landing folders."""
     opened = landing.read_landing_stream(spark, landing_dir, OPENED, max_files).select("txnHash")
     indexed = landing.read_landing_stream(spark, landing_dir, SOURCE, max_files)

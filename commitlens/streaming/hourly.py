@@ -37,7 +37,7 @@ def hourly_commitments(opened: DataFrame) -> DataFrame:
 
 def start_hourly_commitments(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
                              trigger: str | None = landing.DEFAULT_TRIGGER,
-                             max_files: int | None = None) -> StreamingQuery:
+                             max_files: int | None = landing.MAX_FILES_PER_BATCH) -> StreamingQuery:
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     stream = landing.read_landing_stream(spark, landing_dir, OPENED, max_files)

@@ -18,7 +18,7 @@ from commitlens.streaming import landing
 
 def start_event_ingest(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
                        trigger: str | None = landing.DEFAULT_TRIGGER, names=None,
-                       max_files: int | None = None, fmt: str = "parquet") -> list[StreamingQuery]:
+                       max_files: int | None = landing.MAX_FILES_PER_BATCH, fmt: str = "parquet") -> list[StreamingQuery]:
     """Start one ingest query per event type; returns the running queries.
 
     ``fmt`` is the format of the landed files, Parquet or JSON lines.

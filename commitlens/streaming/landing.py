@@ -13,6 +13,9 @@ from commitlens.sources import logs
 from commitlens.sources import tables as store
 
 DEFAULT_TRIGGER = "30 seconds"
+# Landed files taken per micro-batch, so that a backlog after a stop is worked
+# off in bounded batches instead of one batch holding all of it.
+MAX_FILES_PER_BATCH = 1000
 
 
 def landing_path(landing_dir: str, name: str) -> str:

@@ -101,7 +101,7 @@ def view_batch(spark: SparkSession, batch: DataFrame, store_dir: str, l1_transac
 
 def start_view_maintenance(spark: SparkSession, landing_dir: str, store_dir: str, l1_transactions: DataFrame,
                            checkpoint_dir: str, trigger: str | None = landing.DEFAULT_TRIGGER,
-                           keep_rollup: bool = False, max_files: int | None = None) -> StreamingQuery:
+                           keep_rollup: bool = False, max_files: int | None = landing.MAX_FILES_PER_BATCH) -> StreamingQuery:
     """Start the query maintaining the stored view (and the daily rollup when asked)."""
     streams = {name: landing.read_landing_stream(spark, landing_dir, name, max_files) for name in schemas.STAGE_TABLES}
     both = landing.union_tagged(streams)
