@@ -66,12 +66,13 @@ def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def footer_non_null(df: DataFrame) -> dict[str, int] | None:
-    """Non-null count of every column of ``df`` from Parquet footer statistics.
+def footer_non_null_counts(tables: dict[str, DataFrame]) -> dict[str, dict[str, int] | None]:
+    """Non-null count of every column of each table from Parquet footer statistics.
 
-    One footer per file, read on executors; per column, rows minus nulls over
-    all row groups. None when ``df`` is not read from files or some column
-    chunk lacks a null count, so that the caller scans instead.
+    One job reads one footer per file of all the tables, on executors; per
+    column, rows minus nulls over all row groups. A table gets None when it is
+    not read from files or some column chunk lacks a null count, so that the
+    caller scans it instead.
     """
 
     def chunk_counts(batches):
@@ -80,8 +81,8 @@ def footer_non_null(df: DataFrame) -> dict[str, int] | None:
         from pyarrow import fs as pafs
 
         for batch in batches:
-            names, counts, complete = [], [], []
-            for path in batch["file_path"]:
+            tables_, names, counts, complete = [], [], [], []
+            for table, path in zip(batch["table_name"], batch["file_path"]):
                 filesystem, inner = pafs.FileSystem.from_uri(path)
                 with filesystem.open_input_file(inner) as handle:
                     meta = pq.ParquetFile(handle).metadata
@@ -96,31 +97,40 @@ def footer_non_null(df: DataFrame) -> dict[str, int] | None:
                             ok = False
                             break
                         total += group.num_rows - stats.null_count
+                    tables_.append(table)
                     names.append(meta.schema.column(i).path)
                     counts.append(total)
                     complete.append(ok)
-            yield pd.DataFrame({"column_name": names, "non_null": pd.Series(counts, dtype="int64"), "ok": complete})
+            yield pd.DataFrame(
+                {"table_name": tables_, "column_name": names, "non_null": pd.Series(counts, dtype="int64"), "ok": complete}
+            )
 
-    paths = df.inputFiles()
-    if not paths:
-        return None
-    spark = df.sparkSession
-    files = spark.createDataFrame([(p,) for p in paths], "file_path string")
+    out: dict[str, dict[str, int] | None] = {name: None for name in tables}
+    paths = {name: df.inputFiles() for name, df in tables.items()}
+    listing = [(name, p) for name, ps in paths.items() for p in ps]
+    if not listing:
+        return out
+    spark = next(iter(tables.values())).sparkSession
+    files = spark.createDataFrame(listing, "table_name string, file_path string")
     rows = (
-        files.mapInPandas(chunk_counts, "column_name string, non_null long, ok boolean")
-        .groupBy("column_name")
+        files.mapInPandas(chunk_counts, "table_name string, column_name string, non_null long, ok boolean")
+        .groupBy("table_name", "column_name")
         .agg(F.sum("non_null").alias("n"), F.min(F.col("ok").cast("int")).alias("ok"), F.count(F.lit(1)).alias("files"))
         .collect()
     )
-    found = {r["column_name"]: r for r in rows}
-    wanted = [f.name for f in df.schema.fields if not isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType))]
-    if len(wanted) != len(df.columns):
-        return None
-    for c in wanted:
-        r = found.get(c)
-        if r is None or not r["ok"] or r["files"] != len(paths):
-            return None
-    return {c: int(found[c]["n"]) for c in wanted}
+    found = {(r["table_name"], r["column_name"]): r for r in rows}
+    for name, df in tables.items():
+        if not paths[name] or any(isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)) for f in df.schema.fields):
+            continue
+        rs = [found.get((name, c)) for c in df.columns]
+        if all(r is not None and r["ok"] and r["files"] == len(paths[name]) for r in rs):
+            out[name] = {c: int(r["n"]) for c, r in zip(df.columns, rs)}
+    return out
+
+
+def footer_non_null(df: DataFrame) -> dict[str, int] | None:
+    """Non-null counts of one table's columns from footers, or None (see :func:`footer_non_null_counts`)."""
+    return footer_non_null_counts({"table": df})["table"]
 
 
 PROFILE_SCHEMA = T.StructType(
@@ -134,14 +144,13 @@ PROFILE_SCHEMA = T.StructType(
 )
 
 
-def column_profile(name: str, df: DataFrame) -> DataFrame:
+def column_profile(name: str, df: DataFrame, counts: dict[str, int] | None = None) -> DataFrame:
     """Columns of one table in stored order with type and non-null count.
 
-    Counts come from Parquet footers when every column chunk has them, else
-    from one aggregate scan of the table.
+    ``counts`` are non-null counts already read from Parquet footers; without
+    them the table is profiled with one aggregate scan.
     """
     fields = df.schema.fields
-    counts = footer_non_null(df)
     if counts is not None:
         rows = [(name, i + 1, f.name, f.dataType.simpleString(), counts[f.name]) for i, f in enumerate(fields)]
         return df.sparkSession.createDataFrame(rows, PROFILE_SCHEMA)
@@ -163,7 +172,8 @@ def column_profile(name: str, df: DataFrame) -> DataFrame:
 def column_inventory(spark: SparkSession, base_dir: str, names) -> DataFrame:
     """Columns of the named stored tables; an unknown table raises TableNotFound."""
     frames = {name: store.read_table(spark, base_dir, name, declared=False) for name in names}
-    return store.union_all([column_profile(name, df) for name, df in frames.items()])
+    counts = footer_non_null_counts(frames)
+    return store.union_all([column_profile(name, df, counts[name]) for name, df in frames.items()])
 
 
 def cursor_of(df: DataFrame, column: str = "block_number") -> DataFrame:

@@ -94,12 +94,13 @@ def hex_check(tables: dict[str, DataFrame], quarantine_path: str) -> DataFrame:
         .groupBy("table_name", "column_name")
         .agg(F.count(F.lit(1)).alias("bad_count"))
     )
+    footer_counts = inventory.footer_non_null_counts({n: df for n, df in tables.items() if hex_columns(df)})
     parts = []
     for name, df in tables.items():
         cols = hex_columns(df)
         if not cols:
             continue
-        counts = inventory.footer_non_null(df)
+        counts = footer_counts[name]
         if counts is not None:
             parts.append(spark.createDataFrame([(name, c, counts[c]) for c in cols], "table_name string, column_name string, checked long"))
             continue
