@@ -25,6 +25,9 @@ UNDETERMINED = "und"
 
 #: Longer words are scored in parts of this many bytes.
 PART_BYTES = 24
+
+#: Parts whose segmentations are held in memory together.
+PARTS_AT_ONCE = 20_000
 _FLOOR = 1e-9
 
 
@@ -120,10 +123,14 @@ def fit(labelled: DataFrame, vocabulary: str | None = None, per_language: int =
             parts += (own := _parts(word))
             of_word += [i] * len(own)
     vocab = byte_bpe.vocabulary(definition.value)
-    cut, counts = Segmentations(vocab, parts), n[np.array(of_word, dtype=np.int64)]
+    del words, coded
+    counts = n[np.array(of_word, dtype=np.int64)]
     p = np.full((len(vocab.pieces), len(languages)), 1 / len(vocab.pieces))
     for _ in range(ROUNDS):
-        uses = cut.expected(p, counts) + 0.01
+        uses = np.full_like(p, 0.01)
+        for at in range(0, len(parts), PARTS_AT_ONCE):
+            here = slice(at, at + PARTS_AT_ONCE)
+            uses += Segmentations(vocab, parts[here]).expected(p, counts[here])
         p = np.maximum(uses / uses.sum(axis=0), _FLOOR)
     return Model(languages, definition.value, p)
 
