@@ -25,10 +25,10 @@ from pyspark.sql import SparkSession
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Distinct words remembered by one worker before it starts over; only speed depends on it.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 #: Bytes of text handled at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 #: Words up to this many bytes merge together in arrays, longer ones one by one through a queue.
 SHORT_WORD = 200
