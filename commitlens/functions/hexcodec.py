@@ -35,7 +35,7 @@ def graffiti(c) -> Column:
     becomes the Latin-1 character of the same code. Runs as JVM expressions.
     """
     c = _col(c)
-    digits = F.substring(c, 3, 1 << 30)
+    digits = F.substr(c, F.lit(3))
     raw = F.unhex(digits)
     text = F.coalesce(F.try_validate_utf8(raw.cast("string")), F.decode(raw, "ISO-8859-1"))
     return F.when(digits.rlike("^([0-9a-fA-F]{2})*$"), text)

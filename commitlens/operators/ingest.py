@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,37 +11,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from commitlens import schemas
+from commitlens.functions.convert import convert
 from commitlens.operators import inventory
 from commitlens.plans import view
 from commitlens.sources import logs
 from commitlens.sources import tables as store
 
+LOG = logging.getLogger(__name__)
+
 
 class UnknownColumns(ValueError):
     """A batch carries columns its table does not declare."""
 
 
-def _convert(column: str, source: T.DataType, target: T.DataType):
-    """Cast one column; a value that does not convert exactly raises at run time."""
-    c = F.col(column)
-    if source == target:
-        return c
-    if isinstance(target, T.StringType) and isinstance(source, (T.StructType, T.MapType, T.ArrayType)):
-        return F.to_json(c)
-    if isinstance(source, T.StringType) and isinstance(target, T.DecimalType) and target.scale == 0:
-        ok = c.isNull() | c.rlike(r"^[+-]?[0-9]+$")
-        failure = F.raise_error(F.concat(F.lit(f"column {column}: not a whole number: "), c))
-        return F.when(ok, c.cast(target)).otherwise(failure.cast(target))
-    return c.cast(target)
-
-
 def conform(batch: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast a landed batch to the declared ``schema``.
 
     Unknown columns raise :class:`UnknownColumns` before anything runs; a
     missing nullable column becomes null, a missing required one raises. A
     nested value declared as text is stored as its JSON.
-    Casts run in ANSI mode, so an unconvertible value fails the whole batch,
+    An unconvertible value fails the whole batch, whatever the session's ANSI setting,
     and whole-number text becomes an exact decimal with no rounding.
     """
     declared = {f.name: f for f in schema.fields}
@@ -51,7 +41,7 @@ def conform(batch: DataFrame, schema: T.StructType) -> DataFrame:
     out = []
     for field in schema.fields:
         if field.name in present:
-            out.append(_convert(field.name, present[field.name], field.dataType).alias(field.name))
+            out.append(convert(field.name, present[field.name], field.dataType).alias(field.name))
         elif field.nullable:
             out.append(F.lit(None).cast(field.dataType).alias(field.name))
         else:
@@ -62,9 +52,9 @@ def conform(batch: DataFrame, schema: T.StructType) -> DataFrame:
 @dataclasses.dataclass
 class IngestStatus:
     event_type: str
-    cursor: int
+    cursor: int | None
     rows_appended: int
-    stored_rows: int
+    stored_rows: int | None
     error: str | None = None
 
 
@@ -104,13 +94,22 @@ def ingest_type(spark: SparkSession, name: str, landing: DataFrame, store_dir: s
 
 
 def _ingest_one(spark: SparkSession, name: str, batch: DataFrame, store_dir: str) -> IngestStatus:
-    cursor = stored_cursor(spark, store_dir, name)
+    cursor = None
     try:
+        cursor = stored_cursor(spark, store_dir, name)
         return ingest_type(spark, name, batch, store_dir, cursor)
     except Exception as exc:
+        LOG.exception("ingest of %s failed; its table is left as it was", name)
+        return IngestStatus(name, cursor, 0, _rows_if_readable(spark, store_dir, name), f"{type(exc).__name__}: {exc}")
+
+
+def _rows_if_readable(spark: SparkSession, store_dir: str, name: str) -> int | None:
+    try:
         stored = store.read_if_exists(spark, store_dir, name)
-        count = 0 if stored is None else stored.count()
-        return IngestStatus(name, cursor, 0, count, error=f"{type(exc).__name__}: {exc}")
+        return 0 if stored is None else stored.count()
+    except Exception:
+        LOG.exception("the stored table %s cannot be read", name)
+        return None
 
 
 def event_ingest(spark: SparkSession, landing: dict[str, DataFrame], store_dir: str) -> list[IngestStatus]:

@@ -43,11 +43,11 @@ def contract_violations(view: DataFrame) -> DataFrame:
 
 # --- hex formats -------------------------------------------------------------
 
-HASH_FORM = r"^0x[0-9a-f]{64}$"
-ADDRESS_FORM = r"^0x[0-9a-f]{40}$"
-SIGNATURE_FORM = r"^0x[0-9a-f]{130}$"
-BARE_HASH_FORM = r"^[0-9a-f]{64}$"
-EXTRA_DATA_FORM = r"^0x([0-9a-fA-F]{2}){0,32}$"
+HASH_FORM = r"^0x[0-9a-f]{64}\z"
+ADDRESS_FORM = r"^0x[0-9a-f]{40}\z"
+SIGNATURE_FORM = r"^0x[0-9a-f]{130}\z"
+BARE_HASH_FORM = r"^[0-9a-f]{64}\z"
+EXTRA_DATA_FORM = r"^0x([0-9a-fA-F]{2}){0,32}\z"
 
 # The expected form of every hex column.
 HEX_FORMS = {

@@ -46,6 +46,14 @@ def build_view_table(spark: SparkSession, tables: dict[str, DataFrame], store_di
     return RefreshResult(store.read_table(spark, store_dir, VIEW_TABLE).count(), high)
 
 
+def _newly_backfilled(spark: SparkSession, tables: dict[str, DataFrame], store_dir: str) -> DataFrame:
+    """Commitments whose L1 transaction is stored but which the view lacks: the backfill runs after they open."""
+    opened = tables["openedcommitmentstored"].select("commitmentIndex", F.concat(F.lit("0x"), "txnHash").alias("hash"))
+    shown = store.read_table(spark, store_dir, VIEW_TABLE).select("commitmentIndex")
+    included = opened.join(tables["l1_transactions"].select("hash"), "hash", "left_semi")
+    return included.select("commitmentIndex").join(shown, "commitmentIndex", "left_anti")
+
+
 def refresh_view_table(spark: SparkSession, tables: dict[str, DataFrame], store_dir: str) -> RefreshResult:
     """Bring the stored view up to date with the stage tables; returns rows added."""
     state = store.read_if_exists(spark, store_dir, STATE_TABLE, declared=False)
@@ -55,11 +63,12 @@ def refresh_view_table(spark: SparkSession, tables: dict[str, DataFrame], store_
     if since is None:
         return build_view_table(spark, tables, store_dir)
     high = _high_water(tables)
-    if high is None or high <= since:
+    if high is None:
         return RefreshResult(0, since)
     touched = store.union_all(
-        tables[n].where(F.col("landed_at") > F.lit(since)).select("commitmentIndex") for n in schemas.STAGE_TABLES
-    ).distinct()
+        tables[n].where(F.col("landed_at") >= F.lit(since)).select("commitmentIndex") for n in schemas.STAGE_TABLES
+    )
+    touched = touched.unionByName(_newly_backfilled(spark, tables, store_dir)).distinct()
     n = merge_touched(spark, tables, store_dir, touched)
     _write_state(spark, store_dir, high)
     return RefreshResult(n, high)

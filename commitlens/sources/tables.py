@@ -14,8 +14,10 @@ from pyspark import StorageLevel
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from commitlens import schemas
+from commitlens.functions.convert import convert
 
 
 class TableNotFound(LookupError):
@@ -104,9 +106,18 @@ def held(df: DataFrame):
         kept.unpersist()
 
 
+def landed_schema(name: str, fmt: str) -> T.StructType:
+    """Schema to read landed files with. JSON values are read as text, so that
+    one that does not convert is refused when the batch is conformed, not
+    turned into null while it is read."""
+    declared = schemas.TABLE_SCHEMAS[name]
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in declared]) if fmt == "json" else declared
+
+
 def read_landed(spark: SparkSession, landing_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """A landing folder of one event type read as a batch, Parquet or JSON lines, declared schema."""
-    reader = spark.read.schema(schemas.TABLE_SCHEMAS[name]).format(fmt)
-    if fmt == "json":
-        reader = reader.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
-    return reader.load(f"{landing_dir.rstrip('/')}/{name}")
+    """A landing folder of one event type read as a batch, Parquet or JSON lines, with the declared types."""
+    reader = spark.read.schema(landed_schema(name, fmt)).format(fmt)
+    rows = reader.load(f"{landing_dir.rstrip('/')}/{name}")
+    if fmt != "json":
+        return rows
+    return rows.select(*[convert(f.name, T.StringType(), f.dataType).alias(f.name) for f in schemas.TABLE_SCHEMAS[name]])

@@ -27,16 +27,15 @@ LANDING_FORMATS = ("parquet", "json")
 
 def read_landing_stream(spark: SparkSession, landing_dir: str, name: str, max_files: int | None = None,
                         fmt: str = "parquet") -> DataFrame:
-    """Stream of one table's landed files (Parquet, or JSON lines), with the declared schema.
+    """Stream of one table's landed files (Parquet, or JSON lines).
 
-    JSON landings carry wei amounts and times as text or numbers; the declared
-    schema reads them, and :func:`append_new_logs` conforms every batch.
+    Parquet is read with the declared schema. JSON landings carry wei amounts and
+    times as text or numbers; all are read as text, and :func:`append_new_logs`
+    conforms every batch, refusing values that do not convert.
     """
     if fmt not in LANDING_FORMATS:
         raise ValueError(f"landing format must be one of {LANDING_FORMATS}")
-    reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name]).format(fmt)
-    if fmt == "json":
-        reader = reader.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+    reader = spark.readStream.schema(store.landed_schema(name, fmt)).format(fmt)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(landing_path(landing_dir, name))

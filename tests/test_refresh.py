@@ -32,3 +32,19 @@ def test_refresh_adds_late_commitments_once(spark, tmp_path):
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
     page = listing.commitments_page(stored, page=1, limit=10).collect()
     assert len(page) == 5 and all(r["total"] == 5 for r in page)
+
+
+def test_refresh_adds_commitments_whose_l1_row_or_tied_log_came_later(spark, tmp_path):
+    store_dir = str(tmp_path)
+    parts = [b.full_commitment(i) for i in range(4)]
+    u, o, p, l1 = [sum((x[k] for x in parts), []) for k in range(4)]
+    full = b.tables(spark, u, o, p, l1)
+    # commitment 0 lacks its L1 row at first; commitment 1 its processed log, which lands at the same instant as others
+    early = dict(full)
+    early["l1_transactions"] = b.tables(spark, u, o, p, l1[1:])["l1_transactions"]
+    early["commitmentprocessed"] = full["commitmentprocessed"].where(F.col("commitmentIndex") != b.ci(1))
+    refresh.build_view_table(spark, early, store_dir)
+    assert refresh.refresh_view_table(spark, full, store_dir).rows_added == 2
+    assert refresh.refresh_view_table(spark, full, store_dir).rows_added == 0
+    stored = store.read_table(spark, store_dir, refresh.VIEW_TABLE, declared=False).select(*schemas.VIEW_COLUMNS)
+    assert stored.exceptAll(view.view_from_tables(full)).count() == 0

@@ -137,3 +137,20 @@ def test_ingest_stream_reads_json_landings(spark, tmp_path):
     assert rows_of(stored, ["landed_at"])[0][0] == b.T0.replace(tzinfo=None)
     batch = store.read_landed(spark, landing_dir, "commitmentprocessed", fmt="json")
     assert batch.count() == 3 and batch.schema["landed_at"].dataType.simpleString() == "timestamp"
+
+
+def test_json_text_numbers_are_stored_exactly_and_bad_ones_refused(spark, tmp_path):
+    landing_dir, store_dir = str(tmp_path / "landing"), str(tmp_path / "store")
+    df = b.frame(spark, "commitmentprocessed", [b.processed(1, block=5), b.processed(2, block=6)])
+    text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    text.write.json(f"{landing_dir}/commitmentprocessed")
+    for i in range(2):  # the second start replays the same files
+        drain(ingest_stream.start_event_ingest(spark, landing_dir, store_dir, str(tmp_path / f"ckpt{i}"), trigger=None,
+                                               names=["commitmentprocessed"], fmt="json"))
+        stored = store.read_table(spark, store_dir, "commitmentprocessed")
+        assert sorted(r.block_number for r in stored.collect()) == [5, 6]
+    # a value corrupted on purpose must not become null
+    text.limit(1).withColumn("block_number", F.lit("six")).write.json(f"{tmp_path}/bad/commitmentprocessed")
+    bad = store.read_landed(spark, f"{tmp_path}/bad", "commitmentprocessed", fmt="json")
+    with pytest.raises(Exception, match="block_number"):
+        bad.collect()
