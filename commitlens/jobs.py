@@ -173,6 +173,27 @@ def daily_rollup_recent(spark: SparkSession, base_dir: str, days: int = 7,
     return rollup.daily_rollup(view.view_from_tables(tables), days=days, as_of=as_of)
 
 
+def daily_rollup_combined(spark: SparkSession, base_dir: str, bidders_list=None, providers_list=None,
+                          days: int = 7, as_of: dt.datetime | None = None) -> DataFrame:
+    """Daily rollup of the rows that pass a bidder, a provider and a trailing-days filter together.
+
+    By default the two busiest bidders, the two busiest providers and the days before the view's latest
+    date. An empty list, or 0 days, means no such filter. All three reach the stage scans.
+    """
+    if None in (bidders_list, providers_list, as_of):
+        whole = _view(spark, base_dir)
+        bidders_list = _busiest(whole, "bidder", 2) if bidders_list is None else bidders_list
+        providers_list = _busiest(whole, "committer", 2) if providers_list is None else providers_list
+        if as_of is None:
+            latest = whole.agg(F.max(F.unix_micros("date")).alias("m")).first()["m"] or 0
+            as_of = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest)
+    wanted, providers = rollup.as_list(bidders_list), rollup.as_list(providers_list)
+    tables = _tables(spark, base_dir, [*schemas.STAGE_TABLES, "l1_transactions"])
+    tables[OPENED] = rollup.recent_opened(rollup.filter_members(tables[OPENED], "bidder", wanted), days, as_of)
+    tables[UNOPENED] = rollup.filter_members(tables[UNOPENED], "committer", providers)
+    return rollup.daily_rollup(view.view_from_tables(tables), wanted, providers, days, as_of)
+
+
 # --- reports on the view --------------------------------------------------------------
 
 def bidder_daily_stats(spark, base_dir):
