@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from commitlens import schemas, session
 from commitlens.functions import hexcodec
-from commitlens.operators import backfill, bidders, bids, chain, ingest, inventory, l1, listing, providers, quality, rollup
+from commitlens.operators import backfill, bidders, bids, chain, ingest, inventory, l1, listing, providers, quality, rollup, trends
 from commitlens.plans import view
 from commitlens.sources import tables as store
 
@@ -43,14 +43,16 @@ def _view(spark: SparkSession, base_dir: str, normalize_hash: bool = False, wher
 
 
 def _listing_view(spark, base_dir, hash=None, block_number_l1=None) -> DataFrame:
-    """The view narrowed at the scans for the listing filters (applied again by the listing)."""
+    """The view narrowed to rows that can pass the listing filters (applied again by the listing)."""
     tables = _tables(spark, base_dir, [*schemas.STAGE_TABLES, "l1_transactions"])
+    opened, stored = tables[OPENED], tables["l1_transactions"]
     if hash:
-        tables[OPENED] = tables[OPENED].where(F.col("bidHash") == F.lit(hash))
+        opened = opened.where(F.col("bidHash") == F.lit(hash))
     if block_number_l1 is not None:
-        # a hash's view row uses its stored copy with the highest block, so only
-        # L1 rows at or above the wanted block can decide the answer
-        tables["l1_transactions"] = tables["l1_transactions"].where(F.col("block_number") >= F.lit(int(block_number_l1)))
+        in_block = stored.where(F.col("block_number") == F.lit(int(block_number_l1))).select("hash")
+        opened = opened.join(in_block, hexcodec.always_prefixed(opened["txnHash"]) == in_block["hash"], "left_semi")
+    if hash or block_number_l1 is not None:
+        tables = view.narrow_to_opened(tables, opened)
     return view.view_from_tables(tables)
 
 
@@ -92,7 +94,7 @@ def by_bid_hash(spark: SparkSession, base_dir: str, h: str | None = None) -> Dat
 
 
 def by_l1_block(spark: SparkSession, base_dir: str, n: int | None = None) -> DataFrame:
-    """View rows whose transaction landed in L1 block ``n``; the bound reaches the L1 scan."""
+    """View rows whose transaction landed in L1 block ``n``; the block reaches the L1 scan."""
     return listing.by_l1_block(_listing_view(spark, base_dir, block_number_l1=n), n)
 
 
@@ -114,8 +116,10 @@ def by_txn_hash(spark: SparkSession, base_dir: str, h: str | None = None) -> Dat
         return normalized.limit(0)
     wanted = h.strip().lower()
     wanted = wanted if wanted.startswith("0x") else "0x" + wanted
-    narrowed = _view(spark, base_dir, normalize_hash=True, where={OPENED: hexcodec.lookup_form("txnHash") == F.lit(wanted)})
-    return listing.by_txn_hash(narrowed, h)
+    tables = _tables(spark, base_dir, [*schemas.STAGE_TABLES, "l1_transactions"])
+    opened = tables[OPENED].where(hexcodec.lookup_form("txnHash") == F.lit(wanted))
+    narrowed = view.narrow_to_opened(tables, opened, normalize_hash=True)
+    return listing.by_txn_hash(view.view_from_tables(narrowed, normalize_hash=True), h)
 
 
 def table_preview(spark: SparkSession, base_dir: str, table: str = OPENED) -> DataFrame:
@@ -165,9 +169,7 @@ def daily_rollup_recent(spark: SparkSession, base_dir: str, days: int = 7,
     """Daily rollup over ``days`` days before ``as_of``; by default the latest opened log."""
     tables = _tables(spark, base_dir, [*schemas.STAGE_TABLES, "l1_transactions"])
     if as_of is None:
-        latest, complete = inventory.footer_max(tables[OPENED], "timestamp")
-        if not complete:
-            latest = tables[OPENED].agg(F.max("timestamp").alias("t")).first()["t"]
+        latest = tables[OPENED].agg(F.max("timestamp").alias("t")).first()["t"]
         as_of = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(milliseconds=latest or 0)
     tables[OPENED] = rollup.recent_opened(tables[OPENED], days, as_of)
     return rollup.daily_rollup(view.view_from_tables(tables), days=days, as_of=as_of)
@@ -483,3 +485,28 @@ def commitment_lifecycle(spark, base_dir):
 def builder_inclusion_timeliness(spark, base_dir):
     """Per builder graffiti: opened logs included on time, late or early."""
     return l1.builder_inclusion_timeliness(*_chain_and_opened(spark, base_dir))
+
+
+# --- changes over time ------------------------------------------------------------------------------
+
+def late_stage_arrivals(spark, base_dir):
+    """Commitments whose stages landed out of order, with the lag in seconds."""
+    t = _tables(spark, base_dir, schemas.STAGE_TABLES)
+    return trends.late_stage_arrivals(t[UNOPENED], t[OPENED], t[PROCESSED])
+
+
+def provider_weekly_slash_trend(spark, base_dir):
+    """Per provider and ISO week: slash rate and its change from the week before."""
+    t = _tables(spark, base_dir, schemas.STAGE_TABLES)
+    return trends.provider_weekly_slash_trend(t[UNOPENED], t[OPENED], t[PROCESSED])
+
+
+def rollup_restatements(spark, base_dir):
+    """How each rollup day's figures grew as late logs landed."""
+    tables = _tables(spark, base_dir, [*schemas.STAGE_TABLES, "l1_transactions"])
+    return trends.rollup_restatements(view.view_from_tables(tables, with_known_at=True))
+
+
+def bidder_clusters(spark, base_dir):
+    """Each bidder's group of bidders that want the same transactions, directly or through others."""
+    return bidders.bidder_clusters(_opened(spark, base_dir))

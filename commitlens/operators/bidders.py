@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from commitlens.functions import timecols
+from commitlens.functions import hexcodec, timecols
+from commitlens.operators import graph
 
 
 def _sum0(c: str):
@@ -85,3 +86,21 @@ def approx_distinct_bidders_daily(opened: DataFrame, rsd: float = 0.005) -> Data
     return opened.groupBy(timecols.day_of_millis("timestamp").alias("day")).agg(
         F.approx_count_distinct("bidder", rsd).alias("bidders_estimate")
     )
+
+
+def bidder_clusters(opened: DataFrame) -> DataFrame:
+    """Each bidder with the group of bidders that it shares transactions with, directly or through others.
+
+    ``cluster`` is the smallest address of the group. Every bidder of a
+    transaction is linked to its smallest one, not to all others, so a
+    transaction wanted by many bidders brings as many links as bidders.
+    """
+    txn = hexcodec.with_prefix(F.lower("txnHash"))
+    bids = opened.select("bidder", txn.alias("txn")).distinct()
+    wanted = bids.where(F.col("txn") != "0x")
+    least = wanted.groupBy("txn").agg(F.min("bidder").alias("b"))
+    linked = graph.components(wanted.join(least, "txn").select(F.col("bidder").alias("a"), "b"))
+    grouped = opened.select("bidder").distinct().join(linked.withColumnRenamed("node", "bidder"), "bidder", "left")
+    clusters = grouped.select("bidder", F.coalesce("component", "bidder").alias("cluster"))
+    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clusters.join(sizes, "cluster").select("bidder", "cluster", "cluster_size")

@@ -82,22 +82,27 @@ def stored_cursor(spark: SparkSession, store_dir: str, name: str) -> int:
     return 0 if stored is None else inventory.next_block(stored)
 
 
-def ingest_type(spark: SparkSession, name: str, landing: DataFrame, store_dir: str, cursor: int) -> IngestStatus:
-    """One ingest pass for one event type: read from the cursor, conform, append once."""
+def ingest_type(spark: SparkSession, name: str, landing: DataFrame, store_dir: str, cursor: int,
+                schema: T.StructType | None = None) -> IngestStatus:
+    """One ingest pass for one event type: read from the cursor, conform, append once.
+
+    ``schema`` declares a type that the library does not know.
+    """
     new_logs = logs.first_landings(landing.where(F.col("block_number") >= F.lit(cursor)))
     # The rows depend only on the landing data and the cursor value, so a lost
     # cached block recomputes to the same rows even after the append started.
-    with store.held(conform(new_logs, schemas.EVENT_SCHEMAS[name])) as rows:
+    with store.held(conform(new_logs, schema or schemas.EVENT_SCHEMAS[name])) as rows:
         appended = append_if_any(rows, store.table_path(store_dir, name))
     after = store.read_if_exists(spark, store_dir, name)
     return IngestStatus(name, cursor, appended, 0 if after is None else after.count())
 
 
-def _ingest_one(spark: SparkSession, name: str, batch: DataFrame, store_dir: str) -> IngestStatus:
+def _ingest_one(spark: SparkSession, name: str, batch: DataFrame, store_dir: str,
+                schema: T.StructType | None) -> IngestStatus:
     cursor = None
     try:
         cursor = stored_cursor(spark, store_dir, name)
-        return ingest_type(spark, name, batch, store_dir, cursor)
+        return ingest_type(spark, name, batch, store_dir, cursor, schema)
     except Exception as exc:
         LOG.exception("ingest of %s failed; its table is left as it was", name)
         return IngestStatus(name, cursor, 0, _rows_if_readable(spark, store_dir, name), f"{type(exc).__name__}: {exc}")
@@ -112,14 +117,18 @@ def _rows_if_readable(spark: SparkSession, store_dir: str, name: str) -> int | N
         return None
 
 
-def event_ingest(spark: SparkSession, landing: dict[str, DataFrame], store_dir: str) -> list[IngestStatus]:
+def event_ingest(spark: SparkSession, landing: dict[str, DataFrame], store_dir: str,
+                 declared: dict[str, T.StructType] | None = None) -> list[IngestStatus]:
     """One pass over every event type; a failing type is reported and the others go on.
 
+    ``declared`` maps further event types to their columns; each has at least
+    the columns common to all event tables.
+
     The types write separate tables, so their jobs are submitted concurrently
     and share the cluster instead of running one after another.
     """
     with ThreadPoolExecutor(max_workers=max(1, len(landing))) as pool:
-        futures = [pool.submit(_ingest_one, spark, name, batch, store_dir) for name, batch in landing.items()]
+        futures = [pool.submit(_ingest_one, spark, name, batch, store_dir, (declared or {}).get(name)) for name, batch in landing.items()]
         return [f.result() for f in futures]
 
 

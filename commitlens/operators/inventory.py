@@ -5,15 +5,12 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from commitlens.sources import tables as store
 
 MIB = 1_048_576
 
 
-
-
 def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
     """Each stored table with its row count and uncompressed and compressed MiB.
 
@@ -66,104 +63,23 @@ def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def footer_non_null_counts(tables: dict[str, DataFrame]) -> dict[str, dict[str, int] | None]:
-    """Non-null count of every column of each table from Parquet footer statistics.
-
-    One job reads one footer per file of all the tables, on executors; per
-    column, rows minus nulls over all row groups. A table gets None when it is
-    not read from files or some column chunk lacks a null count, so that the
-    caller scans it instead.
-    """
-
-    def chunk_counts(batches):
-        # Defined here so that it is shipped by value: executors need only pyarrow.
-        import pyarrow.parquet as pq
-        from pyarrow import fs as pafs
-
-        for batch in batches:
-            tables_, names, counts, complete = [], [], [], []
-            for table, path in zip(batch["table_name"], batch["file_path"]):
-                filesystem, inner = pafs.FileSystem.from_uri(path)
-                with filesystem.open_input_file(inner) as handle:
-                    meta = pq.ParquetFile(handle).metadata
-                for i in range(meta.num_columns):
-                    total, ok = 0, True
-                    for g in range(meta.num_row_groups):
-                        group = meta.row_group(g)
-                        stats = group.column(i).statistics
-                        if group.num_rows == 0:
-                            continue
-                        if stats is None or not stats.has_null_count:
-                            ok = False
-                            break
-                        total += group.num_rows - stats.null_count
-                    tables_.append(table)
-                    names.append(meta.schema.column(i).path)
-                    counts.append(total)
-                    complete.append(ok)
-            yield pd.DataFrame(
-                {"table_name": tables_, "column_name": names, "non_null": pd.Series(counts, dtype="int64"), "ok": complete}
-            )
-
-    out: dict[str, dict[str, int] | None] = {name: None for name in tables}
-    paths = {name: df.inputFiles() for name, df in tables.items()}
-    listing = [(name, p) for name, ps in paths.items() for p in ps]
-    if not listing:
-        return out
-    spark = next(iter(tables.values())).sparkSession
-    files = spark.createDataFrame(listing, "table_name string, file_path string")
-    rows = (
-        files.mapInPandas(chunk_counts, "table_name string, column_name string, non_null long, ok boolean")
-        .groupBy("table_name", "column_name")
-        .agg(F.sum("non_null").alias("n"), F.min(F.col("ok").cast("int")).alias("ok"), F.count(F.lit(1)).alias("files"))
-        .collect()
-    )
-    found = {(r["table_name"], r["column_name"]): r for r in rows}
-    for name, df in tables.items():
-        if not paths[name] or any(isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)) for f in df.schema.fields):
-            continue
-        rs = [found.get((name, c)) for c in df.columns]
-        if all(r is not None and r["ok"] and r["files"] == len(paths[name]) for r in rs):
-            out[name] = {c: int(r["n"]) for c, r in zip(df.columns, rs)}
-    return out
-
-
-def footer_non_null(df: DataFrame) -> dict[str, int] | None:
-    """Non-null counts of one table's columns from footers, or None (see :func:`footer_non_null_counts`)."""
-    return footer_non_null_counts({"table": df})["table"]
+def column_profile(name: str, df: DataFrame) -> DataFrame:
+    """Columns of one table in stored order with type and non-null count, from one aggregate scan."""
+    return non_null_counts(name, df, df.columns).select("table_name", "ordinal", "column_name", "data_type", "non_null_count")
 
 
-PROFILE_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("ordinal", T.IntegerType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("data_type", T.StringType()),
-        T.StructField("non_null_count", T.LongType()),
-    ]
-)
-
-
-def column_profile(name: str, df: DataFrame, counts: dict[str, int] | None = None) -> DataFrame:
-    """Columns of one table in stored order with type and non-null count.
-
-    ``counts`` are non-null counts already read from Parquet footers; without
-    them the table is profiled with one aggregate scan.
-    """
-    fields = df.schema.fields
-    if counts is not None:
-        rows = [(name, i + 1, f.name, f.dataType.simpleString(), counts[f.name]) for i, f in enumerate(fields)]
-        return df.sparkSession.createDataFrame(rows, PROFILE_SCHEMA)
-    scanned = df.agg(*[F.count(F.col(f.name)).alias(f"n{i}") for i, f in enumerate(fields)])
+def non_null_counts(name: str, df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per column of ``columns``: its ordinal in the list, type and non-null values."""
+    scanned = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(columns)])
     profile = F.array(
         *[
             F.struct(
                 F.lit(i + 1).alias("ordinal"),
-                F.lit(f.name).alias("column_name"),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.lit(c).alias("column_name"),
+                F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
                 F.col(f"n{i}").alias("non_null_count"),
             )
-            for i, f in enumerate(fields)
+            for i, c in enumerate(columns)
         ]
     )
     return scanned.select(F.explode(profile).alias("_c")).select(F.lit(name).alias("table_name"), "_c.*")
@@ -172,80 +88,22 @@ def column_profile(name: str, df: DataFrame, counts: dict[str, int] | None = Non
 def column_inventory(spark: SparkSession, base_dir: str, names) -> DataFrame:
     """Columns of the named stored tables; an unknown table raises TableNotFound."""
     frames = {name: store.read_table(spark, base_dir, name, declared=False) for name in names}
-    counts = footer_non_null_counts(frames)
-    return store.union_all([column_profile(name, df, counts[name]) for name, df in frames.items()])
+    return store.union_all([column_profile(name, df) for name, df in frames.items()])
 
 
 def cursor_of(df: DataFrame, column: str = "block_number") -> DataFrame:
-    """One row: the next block to fetch, max + 1, or 0 for an empty table (by a column scan)."""
+    """One row: the next block to fetch, max + 1, or 0 for an empty table. Only that column is read."""
     return df.agg(F.coalesce(F.max(column) + 1, F.lit(0)).cast("long").alias("cursor"))
 
 
-def footer_max(df: DataFrame, column: str):
-    """The largest value of an integer ``column`` from Parquet footer statistics.
-
-    Reads one footer per file, on executors. Returns ``(value, complete)``:
-    ``complete`` is False when some row group holding rows has no statistics
-    for the column, or when ``df`` is not read from files, in which case the
-    value cannot be trusted.
-    """
-
-    def file_max(batches):
-        # Defined here so that it is shipped by value: executors need only pyarrow.
-        import pyarrow.parquet as pq
-        from pyarrow import fs as pafs
-
-        for batch in batches:
-            values, complete = [], []
-            for path in batch["file_path"]:
-                filesystem, inner = pafs.FileSystem.from_uri(path)
-                with filesystem.open_input_file(inner) as handle:
-                    meta = pq.ParquetFile(handle).metadata
-                names = [meta.schema.column(i).name for i in range(meta.num_columns)]
-                best, ok = None, column in names
-                if ok:
-                    index = names.index(column)
-                    for g in range(meta.num_row_groups):
-                        group = meta.row_group(g)
-                        if group.num_rows == 0:
-                            continue
-                        stats = group.column(index).statistics
-                        if stats is None or not stats.has_min_max:
-                            ok = False
-                            break
-                        best = stats.max if best is None else max(best, stats.max)
-                values.append(best)
-                complete.append(ok)
-            yield pd.DataFrame({"m": pd.Series(values, dtype="Int64"), "ok": complete})
-
-    spark = df.sparkSession
-    paths = df.inputFiles()
-    if not paths:
-        return None, False
-    files = spark.createDataFrame([(p,) for p in paths], "file_path string")
-    row = files.mapInPandas(file_max, "m long, ok boolean").agg(
-        F.max("m").alias("m"), F.coalesce(F.min(F.col("ok").cast("int")), F.lit(1)).alias("ok")
-    ).first()
-    return row["m"], bool(row["ok"])
-
-
 def next_block(df: DataFrame, column: str = "block_number") -> int:
-    """max + 1 of ``column``, or 0 for an empty table: from footers when they allow, else a scan."""
-    value, complete = footer_max(df, column)
-    if complete:
-        return 0 if value is None else int(value) + 1
+    """max + 1 of ``column``, or 0 for an empty table."""
     return cursor_of(df, column).first()["cursor"]
 
 
 def resume_cursors(spark: SparkSession, base_dir: str, names) -> DataFrame:
-    """Each table's resume cursor; a missing table gives 0, any other error raises.
-
-    Cursors come from Parquet footer statistics, one footer per file, and
-    fall back to a column scan for a table whose footers lack them.
-    """
-    rows = []
-    for name in names:
-        df = store.read_if_exists(spark, base_dir, name)
-        rows.append((name, 0 if df is None else next_block(df)))
-    schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("cursor", T.LongType())])
-    return spark.createDataFrame(rows, schema)
+    """Each table's resume cursor, one row per name; a missing table gives 0, any other error raises."""
+    found = {name: store.read_if_exists(spark, base_dir, name) for name in names}
+    missing = spark.createDataFrame([(0,)], "cursor long")
+    parts = [(missing if df is None else cursor_of(df)).select(F.lit(name).alias("table_name"), "cursor") for name, df in found.items()]
+    return store.union_all(parts)

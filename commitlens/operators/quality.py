@@ -83,8 +83,8 @@ def hex_check(tables: dict[str, DataFrame], quarantine_path: str) -> DataFrame:
     """Quarantine malformed hex values and count them, evaluating each pattern once.
 
     The offending rows are written first; bad counts per column are then read
-    from that (small) quarantine table, and non-null counts come from Parquet
-    footers (or, without statistics, one scan with no pattern matching).
+    from that (small) quarantine table, and non-null counts from one scan per
+    table with no pattern matching.
     """
     write_hex_offenders(tables, quarantine_path)
     spark = next(iter(tables.values())).sparkSession
@@ -94,24 +94,8 @@ def hex_check(tables: dict[str, DataFrame], quarantine_path: str) -> DataFrame:
         .groupBy("table_name", "column_name")
         .agg(F.count(F.lit(1)).alias("bad_count"))
     )
-    footer_counts = inventory.footer_non_null_counts({n: df for n, df in tables.items() if hex_columns(df)})
-    parts = []
-    for name, df in tables.items():
-        cols = hex_columns(df)
-        if not cols:
-            continue
-        counts = footer_counts[name]
-        if counts is not None:
-            parts.append(spark.createDataFrame([(name, c, counts[c]) for c in cols], "table_name string, column_name string, checked long"))
-            continue
-        wide = df.agg(*[F.count(c).alias(f"c{i}") for i, c in enumerate(cols)])
-        stacked = wide.select(
-            F.explode(
-                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("checked")) for i, c in enumerate(cols)])
-            ).alias("_r")
-        )
-        parts.append(stacked.select(F.lit(name).alias("table_name"), "_r.*"))
-    checked = store.union_all(parts)
+    parts = [inventory.non_null_counts(name, df, cols) for name, df in tables.items() if (cols := hex_columns(df))]
+    checked = store.union_all(parts).withColumnRenamed("non_null_count", "checked")
     return checked.join(bad, ["table_name", "column_name"], "left").select(
         "table_name", "column_name", "checked", F.coalesce("bad_count", F.lit(0)).cast("long").alias("bad_count")
     )

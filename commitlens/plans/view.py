@@ -83,11 +83,18 @@ def compact_l1(l1: DataFrame) -> DataFrame:
 
 
 def stage_join(unopened: DataFrame, opened: DataFrame, processed: DataFrame) -> DataFrame:
-    """Unopened, opened and processed logs joined on commitmentIndex, each log once."""
+    """Unopened, opened and processed logs joined on commitmentIndex, each log once.
+
+    The logs' first landings are kept as ``_landed_u``, ``_landed_o`` and ``_landed_p``.
+    """
     key = "commitmentIndex"
-    u = logs.distinct_logs(unopened, UNOPENED_COLUMNS).drop(*logs.LOG_KEY)
-    o = logs.distinct_logs(opened, OPENED_COLUMNS).drop(*logs.LOG_KEY)
-    p = logs.distinct_logs(processed, PROCESSED_COLUMNS).drop(*logs.LOG_KEY)
+
+    def stage(events: DataFrame, columns: list[str], landed: str) -> DataFrame:
+        return logs.earliest_copies(events, columns).drop(*logs.LOG_KEY).withColumnRenamed("landed_at", landed)
+
+    u = stage(unopened, UNOPENED_COLUMNS, "_landed_u")
+    o = stage(opened, OPENED_COLUMNS, "_landed_o")
+    p = stage(processed, PROCESSED_COLUMNS, "_landed_p")
     return u.join(o, key).join(p, key)
 
 
@@ -97,12 +104,14 @@ def commitments_view(
     processed: DataFrame,
     l1_transactions: DataFrame,
     normalize_hash: bool = False,
+    with_known_at: bool = False,
 ) -> DataFrame:
     """The 37-column commitments view.
 
     ``txnHash`` is ``0x`` plus the stored value, so an already-prefixed hash
     becomes ``0x0x...`` and finds no L1 row. With ``normalize_hash`` the prefix
     is added only when missing, so such rows join too. Case is kept either way.
+    ``with_known_at`` adds the instant at which the last of a row's three logs first landed.
     """
     stages = stage_join(unopened, opened, processed)
     form = hexcodec.with_prefix if normalize_hash else hexcodec.always_prefixed
@@ -118,14 +127,32 @@ def commitments_view(
             "builder_graffiti": hexcodec.graffiti("extra_data_l1"),
         }
     )
-    return derived.select(*schemas.VIEW_COLUMNS)
+    known_at = [F.greatest("_landed_u", "_landed_o", "_landed_p").alias("known_at")] if with_known_at else []
+    return derived.select(*schemas.VIEW_COLUMNS, *known_at)
+
+
+def narrow_to_opened(tables: dict[str, DataFrame], opened: DataFrame, normalize_hash: bool = False) -> dict[str, DataFrame]:
+    """The tables cut down to rows that can meet the given opened logs.
+
+    Semi-joins run before any de-duplication, so a lookup moves only its own
+    commitments' rows through the view.
+    """
+    form = hexcodec.with_prefix if normalize_hash else hexcodec.always_prefixed
+    keys, hashes = opened.select("commitmentIndex"), opened.select(form("txnHash").alias("hash"))
+    return {
+        "unopenedcommitmentstored": tables["unopenedcommitmentstored"].join(keys, "commitmentIndex", "left_semi"),
+        "openedcommitmentstored": opened,
+        "commitmentprocessed": tables["commitmentprocessed"].join(keys, "commitmentIndex", "left_semi"),
+        "l1_transactions": tables["l1_transactions"].join(hashes, "hash", "left_semi"),
+    }
 
 
-def view_from_tables(tables: dict[str, DataFrame], normalize_hash: bool = False) -> DataFrame:
+def view_from_tables(tables: dict[str, DataFrame], normalize_hash: bool = False, with_known_at: bool = False) -> DataFrame:
     return commitments_view(
         tables["unopenedcommitmentstored"],
         tables["openedcommitmentstored"],
         tables["commitmentprocessed"],
         tables["l1_transactions"],
         normalize_hash=normalize_hash,
+        with_known_at=with_known_at,
     )

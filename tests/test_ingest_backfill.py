@@ -144,11 +144,3 @@ def test_hex_check_counts_match_single_pass_counts(spark, sf001, tmp_path):
     assert sorted(tuple(r) for r in quarantined.collect()) == sorted(tuple(r) for r in direct.collect())
     offenders = spark.read.parquet(str(tmp_path / "q.parquet"))
     assert offenders.count() > 0 and set(offenders.columns) == {"table_name", "failing_columns", "row_json"}
-
-
-def test_footer_cursor_equals_scan(spark, sf001):
-    for name in [*schemas.EVENT_TABLES, "l1_transactions"]:
-        df = store.read_table(spark, sf001, name)
-        value, complete = inventory.footer_max(df, "block_number")
-        assert complete
-        assert value + 1 == inventory.cursor_of(df).first()["cursor"]

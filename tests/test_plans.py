@@ -28,7 +28,16 @@ def test_lookup_filters_reach_the_scans(spark, sf001):
     text = plan_text(jobs.by_bid_hash(spark, sf001, "0xabc"))
     assert "EqualTo(bidHash,0xabc)" in text
     text = plan_text(jobs.by_l1_block(spark, sf001, 123))
-    assert "GreaterThanOrEqual(block_number,123)" in text
+    assert "EqualTo(block_number,123)" in text
+
+
+def test_lookups_are_narrowed_before_copies_are_dropped(spark, sf001):
+    """Every other stage table and the L1 table meet the wanted logs in a semi-join below their aggregate."""
+    for df in [jobs.by_bid_hash(spark, sf001, "0xabc"), jobs.by_l1_block(spark, sf001, 123), jobs.by_txn_hash(spark, sf001, "0xabc")]:
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("LeftSemi") >= 3
+        for line, after in zip(plan.splitlines(), plan.splitlines()[1:]):
+            assert not ("LeftSemi" in line and "Aggregate" in after)
 
 
 def test_projection_is_pruned(spark, sf001):
