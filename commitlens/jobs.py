@@ -9,6 +9,7 @@ small aggregate (the busiest bidders, the latest log time).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from commitlens.operators import backfill, bidders, bids, chain, ingest, invento
 from commitlens.plans import view
 from commitlens.sources import tables as store
 
+LOG = logging.getLogger(__name__)
+
 OPENED = "openedcommitmentstored"
 PROCESSED = "commitmentprocessed"
 UNOPENED = "unopenedcommitmentstored"
@@ -255,10 +258,14 @@ def decay_loss(spark, base_dir):
 
 def contract_violations(spark, base_dir):
     """Split the view into a valid and a quarantine table in a new run folder under
-    the shared folder; returns the quarantined rows with their violations."""
+    the shared folder, with the number of rows of both in a summary table beside
+    them; returns the quarantined rows with their violations."""
     out = session.new_run_dir(spark, "contract_violations")
     quarantine = f"{out}/commitments_quarantine.parquet"
-    quality.split_by_contract(_view(spark, base_dir), f"{out}/commitments_valid.parquet", quarantine)
+    valid, rejected = quality.split_by_contract(_view(spark, base_dir), f"{out}/commitments_valid.parquet", quarantine)
+    LOG.info("%d rows keep the contract, %d break it; tables in %s", valid, rejected, out)
+    summary = spark.createDataFrame([(valid, rejected)], "valid_rows long, rejected_rows long")
+    summary.write.parquet(f"{out}/summary.parquet")
     return spark.read.parquet(quarantine).select("commitmentIndex", "bidHash", "violations")
 
 
