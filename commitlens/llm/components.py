@@ -59,15 +59,16 @@ def link_copies(members: DataFrame, found: DataFrame) -> DataFrame:
     """Carry links between distinct rows over to their copies.
 
     `members` has `id`, its representative `first` (null for rows that link with nothing) and `copies`, the
-    rows that `first` stands for. Returns `id`, `n_links` and `component_id`.
+    rows that `first` stands for. Returns its other columns with `id`, `n_links` and `component_id`.
     """
     links = found.groupBy("id").agg(F.sum("links").alias("links")).withColumnRenamed("id", "first")
     edges = found.select(F.col("id").alias("a"), F.col("root").alias("b"))
     groups = graph.components(edges).withColumnRenamed("node", "first")
+    others = [c for c in members.columns if c not in ("first", "copies")]
     return (
         members.join(links.join(groups, "first", "left"), "first", "left")
         .select(
-            "id",
+            *others,
             (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
             F.coalesce("component", "first", "id").alias("component_id"),
         )

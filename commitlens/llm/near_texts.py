@@ -41,6 +41,10 @@ def longest_extension(n: int) -> int:
     return 1 + n // 20
 
 
+def _digest(shingles: bytes) -> bytes:
+    return hashlib.blake2b(shingles, digest_size=16).digest()
+
+
 def shingled(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Per document its set's size and digest, and the leading shingles that its prefix may need."""
 
@@ -51,7 +55,7 @@ def shingled(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 counted = [int(np.searchsorted(s, _CUT)) for s in sets]
                 needed = [min(len(s), max(c, prefix_size(len(s), percent) + longest_extension(len(s)))) for s, c in zip(sets, counted)]
                 lists = pa.array([s[:k].view(np.int64) for s, k in zip(sets, needed)], pa.list_(pa.int64()))
-                digests = pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets])
+                digests = pa.array([_digest(s.tobytes()) for s in sets], pa.binary())
                 columns = [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), digests, pa.array(counted, pa.int64()), lists]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n", "digest", "counted", "leading"])
 
@@ -59,18 +63,18 @@ def shingled(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def _prefixes(distinct: DataFrame, percent: int) -> DataFrame:
-    """Per document that may have a partner: `id`, `level` (the `l` of its prefix), `prefix`, `first_prefix`, `block`.
+    """Per document that may have a partner: `id`, `digest`, `level` (the `l` of its prefix), `prefix`, `first_prefix`, `block`.
 
     Shingles that only one document has come first in the order, so only shared ones need to be gathered.
     """
     below_cut = F.col("shingle").between(0, int(_CUT) - 1) if int(_CUT) < 1 << 63 else F.lit(True)
-    rows = distinct.select("id", F.explode("leading").alias("shingle"))
+    rows = distinct.select("row", F.explode("leading").alias("shingle"))
     uses = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
     shared = rows.withColumn("uses", uses).where("uses > 1")
     late = ~below_cut
     key = F.struct(late.alias("late"), F.when(late, 0).otherwise(F.col("uses")).alias("rank"), "shingle", "uses")
-    gathered = shared.groupBy("id").agg(F.sort_array(F.collect_list(key)).alias("shared"))
-    known = distinct.select("id", "n", "counted", "copies").join(gathered, "id")
+    gathered = shared.groupBy("row").agg(F.sort_array(F.collect_list(key)).alias("shared"))
+    known = distinct.select("row", "id", "digest", "n", "counted", "copies").join(gathered, "row")
     alone = F.col("counted") - F.size(F.filter("shared", lambda s: ~s["late"]))
     shortest = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     sized = known.withColumn("room", (shortest - alone).cast("int")).where("room > 0")
@@ -84,6 +88,7 @@ def _prefixes(distinct: DataFrame, percent: int) -> DataFrame:
     part = F.pmod(F.xxhash64("id"), F.ceil(home["uses"] / components.BLOCK_ROWS))
     return levelled.select(
         "id",
+        "digest",
         "n",
         "copies",
         "level",
@@ -133,39 +138,42 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     Two documents link when their shingle sets' Jaccard similarity is at least `percent` / 100. A text of
     fewer than four words is one shingle; a null text, or one without words, has none and links with
-    nothing. `component_id` is the smallest `doc_id` reachable by links. Other columns are not read.
+    nothing, nor does a row without `doc_id`. `component_id` is the smallest `doc_id` reachable by links. Every
+    row has its own result; rows that share a `doc_id` but not a text are in one group. Other columns are not read.
     """
     spark = docs.sparkSession
     path = session.new_run_dir(spark, "near_texts")
-    shingled(docs, percent).write.parquet(f"{path}/sets")
+    shingled(docs, percent).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
-    distinct = sets.where("n > 0").groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
-    leading = sets.join(distinct.select(F.col("first").alias("id"), "copies"), "id")
+    usable = sets.where("n > 0 and id is not null")
+    distinct = usable.groupBy("digest").agg(F.min(F.struct("id", "row")).alias("least"), F.count(F.lit(1)).alias("copies"))
+    distinct = distinct.select("digest", "copies", F.col("least.id").alias("first"), F.col("least.row").alias("row"))
+    leading = sets.join(distinct.select("row", "copies"), "row")
     _prefixes(leading, percent).write.parquet(f"{path}/prefixes")
     prefixes = spark.read.parquet(f"{path}/prefixes")
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_bpe.slices(batch):
-                binary = pa.array([s.tobytes() for s in shingle_sets(part["text"])], pa.binary())
-                yield pa.RecordBatch.from_arrays([part["doc_id"], binary], ["id", "shingles"])
+                binary = [s.tobytes() for s in shingle_sets(part["text"])]
+                columns = [part["doc_id"], pa.array(map(_digest, binary), pa.binary()), pa.array(binary, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "shingles"])
 
     wanted = docs.select("doc_id", "text").join(prefixes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    wanted.mapInArrow(whole_sets, "id long, shingles binary").write.parquet(f"{path}/whole")
-    members = prefixes.drop("first_prefix").join(spark.read.parquet(f"{path}/whole"), "id")
+    wanted.mapInArrow(whole_sets, "id long, digest binary, shingles binary").write.parquet(f"{path}/whole")
+    whole = spark.read.parquet(f"{path}/whole").dropDuplicates(["id", "digest"])
+    members = prefixes.drop("first_prefix").join(whole, ["id", "digest"])
     meets = prefixes.select("block", F.explode("first_prefix").alias("shingle")).distinct()
     left, right = (meets.withColumnRenamed("block", side) for side in ("left", "right"))
     pairs = left.join(right, "shingle").where("left <= right").select("left", "right").distinct()
     found = components.compare_blocks(members, pairs, lambda a, b: similar(a, b, percent))
     found.write.parquet(f"{path}/links")
 
-    copies = sets.select("id", "n", "digest").join(distinct, "digest", "left")
-    linked = components.link_copies(copies.select("id", "first", "copies"), spark.read.parquet(f"{path}/links"))
-    return (
-        copies.select("id", F.col("n").alias("n_shingles"))
-        .join(linked, "id")
-        .select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
-    )
+    groups = distinct.select("digest", "first", "copies").withColumn("usable", F.lit(True))
+    rows = sets.select("id", "n", "digest", F.expr("n > 0 and id is not null").alias("usable"))
+    members = rows.join(groups, ["digest", "usable"], "left").select("id", "first", "copies", F.col("n").alias("n_shingles"))
+    linked = components.link_copies(members, spark.read.parquet(f"{path}/links"))
+    return linked.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -134,14 +134,14 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """`vec_id`, `n_links`, `component_id` and `kept` of every row of `vectors` (`vec_id`, `embedding`, `label`).
 
     Two vectors link when their labels are equal, their sizes too, and their cosine in double precision is at
-    least `cosine`. Null labels, null, empty and zero vectors, and those with a null or non-finite part link
+    least `cosine`. Rows without `vec_id` or label, null, empty and zero vectors, and those with a null or non-finite part link
     with nothing. `component_id` is the smallest `vec_id` reachable; `kept` marks it. Equal vectors are compared once.
     """
     spark = vectors.sparkSession
     path = session.new_run_dir(spark, "near_vectors")
     rows = vectors.select(F.col("vec_id").alias("id"), "label", F.col("embedding").cast("array<float>").alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
+    usable = F.col("id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     rows = rows.withColumn("usable", F.coalesce(usable, F.lit(False)))
     key = ["label", "embedding"]
     distinct = rows.where("usable").groupBy(*key).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))

@@ -68,3 +68,14 @@ def test_vectors(spark):
     assert len(pairs) > 20
     for i, _, _ in rows:
         assert (found[i].n_links, found[i].component_id) == (sum(i in p for p in pairs), root[i])
+
+
+def test_repeated_rows_and_missing_ids(spark):
+    text = "one two three four five six"
+    rows = [(1, text), (1, text), (2, text), (1, "seven eight nine ten eleven"), (3, "seven eight nine ten eleven"), (None, text), (4, None)]
+    found = near_texts.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (1, 1), (1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+    vectors = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0), (None, [1.0, 0.0], 0), (5, [1.0, 0.0], None)]
+    found = near_vectors.near_duplicates(spark.createDataFrame(vectors, "vec_id long, embedding array<float>, label int")).collect()
+    assert sorted((r.vec_id or 0, r.component_id or 0) for r in found) == [(0, 0), (1, 1), (1, 1), (2, 1), (5, 5)]
