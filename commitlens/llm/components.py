@@ -30,6 +30,8 @@ def compare_blocks(
         left = rows[rows.block == rows.left.iloc[0]].reset_index(drop=True)
         same = rows.left.iloc[0] == rows.right.iloc[0]
         right = left if same else rows[rows.block == rows.right.iloc[0]].reset_index(drop=True)
+        if left.empty or right.empty:
+            return pd.DataFrame({"id": [], "links": [], "root": []}, dtype="int64")
         found = compare(left, right)
         if same:
             np.fill_diagonal(found, False)

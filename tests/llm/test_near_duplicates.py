@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
-from commitlens.llm import near_texts, near_vectors
+from commitlens.llm import components, near_texts, near_vectors
 
 
 def _groups(ids, linked):
@@ -49,7 +50,10 @@ def test_texts(spark):
     assert near_texts.near_duplicates(docs.limit(0)).collect() == []
 
 
-def test_vectors(spark):
+@pytest.mark.parametrize("rows_at_once", [512, 16])
+def test_vectors(spark, monkeypatch, rows_at_once):
+    monkeypatch.setattr(near_vectors, "LIST_ROWS", rows_at_once)
+    monkeypatch.setattr(components, "BLOCK_ROWS", rows_at_once)
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(6, 12))
     vectors = [(centres[i % 6] + rng.normal(size=12) * 0.25).astype(np.float32).tolist() for i in range(150)]
@@ -79,3 +83,18 @@ def test_repeated_rows_and_missing_ids(spark):
     vectors = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0), (None, [1.0, 0.0], 0), (5, [1.0, 0.0], None)]
     found = near_vectors.near_duplicates(spark.createDataFrame(vectors, "vec_id long, embedding array<float>, label int")).collect()
     assert sorted((r.vec_id or 0, r.component_id or 0) for r in found) == [(0, 0), (1, 1), (1, 1), (2, 1), (5, 5)]
+
+
+def test_most_pairs_at_the_threshold_are_found_across_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "LIST_ROWS", 20)
+    rng = np.random.default_rng(11)
+    one, step = rng.normal(size=(2, 1000, 32))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    step -= (step * one).sum(axis=1, keepdims=True) * one
+    step /= np.linalg.norm(step, axis=1, keepdims=True)
+    other = 0.935 * one + np.sqrt(1 - 0.935**2) * step
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.concatenate([one, other]))]
+    found = near_vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    linked = found.where("n_links = 1 and component_id = vec_id % 1000").count()
+    assert linked >= 0.98 * len(rows)
+    assert found.where("n_links > 1").count() == 0
