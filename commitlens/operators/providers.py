@@ -118,18 +118,14 @@ def provider_reliability(unopened: DataFrame, opened: DataFrame, processed: Data
     return stats.withColumn("slash_rate", F.try_divide(F.col("slashed"), F.col("processed")).cast("double"))
 
 
-def _percentile_disc(q: float, column: str):
-    return F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY {column})").cast("long")
-
-
 def stage_latency(unopened: DataFrame, opened: DataFrame, processed: DataFrame) -> DataFrame:
     """Per provider, exact p50 and p90 of unopened-to-opened and opened-to-processed delays.
 
     A commitment's provider is that of its earliest unopened log (ties: the
     smallest address). Percentiles are discrete: the smallest value with at
-    least a fraction q of values at or below it. The exact percentile keeps a
-    value-to-count map per provider, bounded by the number of distinct
-    millisecond delays rather than by the number of commitments.
+    least a fraction q of values at or below it. Delays are counted first; ranks
+    are summed up over whole seconds and then inside each second, so no task
+    holds all delays of a provider.
     """
     first_unopened = unopened.groupBy("commitmentIndex").agg(
         F.min(F.struct("timestamp", "committer")).alias("_u")
@@ -139,17 +135,35 @@ def stage_latency(unopened: DataFrame, opened: DataFrame, processed: DataFrame)
     times = first_unopened.join(first_opened, "commitmentIndex", "left").join(
         first_processed, "commitmentIndex", "left"
     )
-    delays = times.select(
-        "committer",
-        (F.col("t_o") - F.col("t_u")).alias("open_delay"),
-        (F.col("t_p") - F.col("t_o")).alias("process_delay"),
-    )
-    return delays.groupBy("committer").agg(
-        F.count("open_delay").alias("opened_commitments"),
-        _percentile_disc(0.5, "open_delay").alias("open_p50_ms"),
-        _percentile_disc(0.9, "open_delay").alias("open_p90_ms"),
-        _percentile_disc(0.5, "process_delay").alias("process_p50_ms"),
-        _percentile_disc(0.9, "process_delay").alias("process_p90_ms"),
+    stages = F.array(
+        F.struct(F.lit("open").alias("stage"), (F.col("t_o") - F.col("t_u")).alias("delay")),
+        F.struct(F.lit("process").alias("stage"), (F.col("t_p") - F.col("t_o")).alias("delay")),
+    )
+    counts = times.select("committer", F.inline(stages)).groupBy("committer", "stage", "delay").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("second", F.floor(F.col("delay") / 1000))
+
+    in_stage = Window.partitionBy("committer", "stage")
+    earlier = in_stage.orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = counts.where("delay is not null").groupBy("committer", "stage", "second").agg(F.sum("n").alias("in_second"))
+    seconds = seconds.select(
+        "committer", "stage", "second",
+        F.coalesce(F.sum("in_second").over(earlier), F.lit(0)).alias("before"),
+        F.sum("in_second").over(in_stage).alias("total"),
+    )
+    inside = Window.partitionBy("committer", "stage", "second").orderBy("delay")
+    ranked = counts.withColumn("rank", F.sum("n").over(inside)).join(seconds, ["committer", "stage", "second"], "left")
+
+    def percentile(stage: str, percent: int):
+        reached = (F.col("before") + F.col("rank")) * 100 >= F.col("total") * percent
+        return F.min(F.when((F.col("stage") == stage) & reached, F.col("delay")))
+
+    opened_delays = F.when((F.col("stage") == "open") & F.col("delay").isNotNull(), F.col("n")).otherwise(0)
+    return ranked.groupBy("committer").agg(
+        F.sum(opened_delays).alias("opened_commitments"),
+        percentile("open", 50).alias("open_p50_ms"),
+        percentile("open", 90).alias("open_p90_ms"),
+        percentile("process", 50).alias("process_p50_ms"),
+        percentile("process", 90).alias("process_p90_ms"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from commitlens.operators import listing, quality, rollup
 from commitlens.plans import view
@@ -76,6 +77,15 @@ def test_pages_partition_the_view(spark):
     assert sorted(seen) == sorted(set(seen)) and len(seen) == 5
 
 
+def test_pages_across_blocks_put_rows_without_a_block_first(spark):
+    v = five_rows_one_block(spark)
+    number = F.substring("commitmentIndex", -1, 1).cast("long")
+    v = v.withColumn("inc_block_number", F.when(number < 3, F.lit(None)).otherwise(number))
+    pages = [listing.commitments_page(v, page=p, limit=2).collect() for p in (1, 2, 3, 4)]
+    assert [[r["inc_block_number"] for r in rows] for rows in pages] == [[None, None], [None, 4], [3], []]
+    assert [r["position"] for rows in pages for r in rows] == [1, 2, 3, 4, 5]
+
+
 @pytest.mark.parametrize("page, limit", [(0, 10), (1, 0), (1, 101)])
 def test_page_bounds(spark, page, limit):
     v = five_rows_one_block(spark)
