@@ -1,4 +1,4 @@
-"""Near-duplicate documents: an exact Jaccard join of word 4-gram sets with adaptive prefixes.
+"""Near-duplicate documents: an exact Jaccard join of word n-gram sets with adaptive prefixes.
 
 Shingles are put in one order for all documents, rare ones first. Two sets that are similar enough share at
 least `l` shingles among the first `n - ceil(t * n) + l` of each, for every `l`. Documents whose prefix would meet
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from commitlens import session
 from commitlens.llm import byte_bpe, components
-from commitlens.llm.shingles import shingle_sets
+from commitlens.llm.shingles import SHINGLE_WORDS, shingle_sets
 
 #: Two documents link when 100 * shared shingles >= PERCENT * all their shingles.
 PERCENT = 85
@@ -45,13 +45,13 @@ def _digest(shingles: bytes) -> bytes:
     return hashlib.blake2b(shingles, digest_size=16).digest()
 
 
-def shingled(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def shingled(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Per document its set's size and digest, and the leading shingles that its prefix may need."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_bpe.slices(batch):
-                sets = shingle_sets(part["text"])
+                sets = shingle_sets(part["text"], shingle_words)
                 counted = [int(np.searchsorted(s, _CUT)) for s in sets]
                 needed = [min(len(s), max(c, prefix_size(len(s), percent) + longest_extension(len(s)))) for s, c in zip(sets, counted)]
                 lists = pa.array([s[:k].view(np.int64) for s, k in zip(sets, needed)], pa.list_(pa.int64()))
@@ -133,17 +133,17 @@ def similar(left: pd.DataFrame, right: pd.DataFrame, percent: int = PERCENT) ->
     return verified & candidate
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` and `n_links` of every row of `docs` (`doc_id`, `text`).
 
-    Two documents link when their shingle sets' Jaccard similarity is at least `percent` / 100. A text of
-    fewer than four words is one shingle; a null text, or one without words, has none and links with
+    A shingle is a run of `shingle_words` words. Two documents link when their shingle sets' Jaccard similarity
+    is at least `percent` / 100. A text of fewer words than a shingle is one shingle; a null text, or one without words, has none and links with
     nothing, nor does a row without `doc_id`. `component_id` is the smallest `doc_id` reachable by links. Every
     row has its own result; rows that share a `doc_id` but not a text are in one group. Other columns are not read.
     """
     spark = docs.sparkSession
     path = session.new_run_dir(spark, "near_texts")
-    shingled(docs, percent).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/sets")
+    shingled(docs, percent, shingle_words).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/sets")
     sets = spark.read.parquet(f"{path}/sets")
     usable = sets.where("n > 0 and id is not null")
     distinct = usable.groupBy("digest").agg(F.min(F.struct("id", "row")).alias("least"), F.count(F.lit(1)).alias("copies"))
@@ -155,7 +155,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in byte_bpe.slices(batch):
-                binary = [s.tobytes() for s in shingle_sets(part["text"])]
+                binary = [s.tobytes() for s in shingle_sets(part["text"], shingle_words)]
                 columns = [part["doc_id"], pa.array(map(_digest, binary), pa.binary()), pa.array(binary, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "shingles"])
 

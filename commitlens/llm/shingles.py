@@ -1,4 +1,4 @@
-"""Sets of word 4-grams as sorted 64-bit hashes, computed for a whole batch of texts at once.
+"""Sets of word n-grams as sorted 64-bit hashes, computed for a whole batch of texts at once.
 
 Words are runs of anything but space and the control characters tab to carriage return; A-Z counts
 as a-z. Hashes are polynomial sums modulo 2**64 with a final mix, so they depend on the words alone
@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+#: Words of a shingle unless the caller names another number.
 SHINGLE_WORDS = 4
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -51,12 +52,12 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(data))[starts])
 
 
-def shingle_set(text: bytes) -> np.ndarray:
-    """Sorted distinct shingle hashes of one text; fewer than four words make one shingle, none make none."""
+def shingle_set(text: bytes, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
+    """Sorted distinct shingle hashes of one text; fewer than `shingle_words` words make one shingle, none make none."""
     _, words = word_hashes(np.frombuffer(text, dtype=np.uint8))
     if not len(words):
         return words
-    size = min(SHINGLE_WORDS, len(words))
+    size = min(shingle_words, len(words))
     count = len(words) - size + 1
     total = np.full(count, size, dtype=np.uint64)
     for i in range(size):
@@ -64,6 +65,6 @@ def shingle_set(text: bytes) -> np.ndarray:
     return np.unique(mix(total))
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+def shingle_sets(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """The shingle set of every text; a null text has an empty one."""
-    return [shingle_set(t or b"") for t in texts.cast(pa.binary()).to_pylist()]
+    return [shingle_set(t or b"", shingle_words) for t in texts.cast(pa.binary()).to_pylist()]

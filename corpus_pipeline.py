@@ -15,6 +15,10 @@ from commitlens.llm import language_id, mixing, near_texts, quality, token_codec
 #: Documents whose best language is less probable than this are rejected.
 LEAST_LANGUAGE_SCORE = 0.5
 
+#: Documents are near duplicates when they share this percentage of their runs of so many words.
+NEAR_PERCENT = 80
+NEAR_WORDS = 5
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents without letters and those whose language is in doubt."""
@@ -32,7 +36,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    groups = near_texts.near_duplicates(docs)
+    groups = near_texts.near_duplicates(docs, NEAR_PERCENT, NEAR_WORDS)
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
