@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from commitlens.llm import byte_bpe
 
 
-def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """`doc_id` and `ids`, the token ids of the whole text; a null text has none.
 
     Rows are kept as they come. `vocabulary` is the path of a byte-level BPE definition, by default
-    the one in `TOKENIZER_DIR`. Special strings inside a text become their own ids.
+    the one in `TOKENIZER_DIR`. Special strings inside a text become their own ids. The columns named in
+    `keep` follow unchanged.
     """
     definition = byte_bpe.definition(docs.sparkSession, vocabulary)
 
@@ -28,9 +30,11 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
                 ids, sizes = encoder.encode(part["text"])
                 offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
                 lists = pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], lists], ["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], lists, *[part[c] for c in keep]], ["doc_id", "ids", *keep])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", *keep)
+    ids_field = StructField("ids", ArrayType(IntegerType()))
+    return rows.mapInArrow(run, StructType([rows.schema["doc_id"], ids_field, *[rows.schema[c] for c in keep]]))
 
 
 def decode_ids(pieces: np.ndarray, ids: np.ndarray) -> str:

@@ -46,8 +46,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of every document, in the mixed order."""
-    return token_codec.encode(docs)
+    """`doc_id`, `ids` and `position` of every document; sorted by `position`, they are in the mixed order.
+
+    Files are read in any order, so the place that a row has in the stored table `docs` goes with it: the number
+    of its part, of the part's file and of its row there.
+    """
+    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("int")
+    place = F.struct(
+        number(r"^part-(\d+)").alias("part"),
+        F.coalesce(number(r"-c(\d+)"), F.lit(0)).alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+    )
+    return token_codec.encode(docs.withColumn("position", place), keep=["position"])
 
 
 STAGES = [
