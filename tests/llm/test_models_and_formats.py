@@ -55,6 +55,28 @@ def test_fingerprints_follow_the_text(spark):
     assert prints[4].anchors == [] and len(prints[5].anchors) == 1
 
 
+def test_likeness_follows_passages_and_their_order(spark):
+    words = lambda name, n: [f"{name}{i}" for i in range(n)]
+    a, passage = words("a", 3000), words("p", 60)
+    line = "the same line again and again".split()
+    lines = [w for i in range(50) for w in [*line, *words(f"l{i}x", 6)]]
+    pairs = {
+        "equal": (a, a, 1.0, 1.0),
+        "inserted": (a, a[:1000] + ["new"] + a[1000:2000] + passage + a[2000:], 0.95, 0.999),
+        "moved": (a, a[2000:] + a[1000:2000] + a[:1000], 0.15, 0.25),
+        "passage": (a + passage, passage + words("b", 3000), 0.003, 0.02),
+        "repeated": (lines, passage + lines, 0.8, 0.95),
+        "unlike": (a, words("b", 3000), 0.0, 0.0),
+        "short": (["a", "word", "or", "two"], ["a", "word", "or", "three"], 0.3, 0.95),
+        "empty": ([], [], 1.0, 1.0),
+    }
+    rows = spark.createDataFrame([(k, " ".join(x), " ".join(y)) for k, (x, y, _, _) in pairs.items()], "name string, x string, y string")
+    found = rows.select("*", fingerprints.anchors(F.col("x")).alias("of_x"), fingerprints.anchors(F.col("y")).alias("of_y"))
+    likeness = found.select("name", fingerprints.likeness(F.col("x"), F.col("of_x"), F.col("y"), F.col("of_y")).alias("likeness"))
+    for name, value in likeness.collect():
+        assert pairs[name][2] <= value <= pairs[name][3], (name, value)
+
+
 def test_chats_come_back_from_their_trees(spark):
     # conversations made up for the test; some texts spell out the template's control strings
     first = ("user", "hello")
