@@ -39,7 +39,7 @@ DISCOUNTED = 5
 ADDED = 0.1
 
 #: Bytes of text in a pack, and tokens that a part holds on average.
-PACK_BYTES = 16 << 20
+PACK_BYTES = 8 << 20
 PART_TOKENS = 4_000_000
 
 #: Packs that one task holds, about.
@@ -217,33 +217,38 @@ def _dealt(packed: DataFrame, ranks: DataFrame, parts: int, frequent: int) -> Da
 class Part:
     """All pairs of one part: distinct ones in order with their training counts, and who uses which."""
 
-    number: int
-    packs: list[int]
     first: np.ndarray
     second: np.ndarray
     count: np.ndarray
-    uses: list[tuple[np.ndarray, np.ndarray]]  # per pack, for each token its pair and its text
+    rows: list[dict]
+    number: np.ndarray  # for each pair of each row, its place among the distinct ones
+
+    def uses(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Pack by pack, for each token its pair and its text; only one pack is spread out at a time."""
+        at = 0
+        for row in self.rows:
+            times = _spread(row["times"])
+            yield row["pack"], np.repeat(self.number[at : at + len(times)], times), _spread(row["docs"]) >> 1
+            at += len(times)
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Part]:
     """Parts from rows of which those of one part stand together."""
 
     def whole(rows: list[dict]) -> Part:
-        pairs = [(np.cumsum(_spread(r["first"])), _spread(r["second"])) for r in rows]
-        times, docs = [_spread(r["times"]) for r in rows], [_spread(r["docs"]) for r in rows]
-        first, second = (np.concatenate([p[i] for p in pairs]) for i in (0, 1))
+        first = np.concatenate([np.cumsum(_spread(r["first"])) for r in rows])
+        second = np.concatenate([_spread(r["second"]) for r in rows])
         order = np.lexsort((second, first))
         new = np.append(True, (np.diff(first[order]) != 0) | (np.diff(second[order]) != 0))
-        number = np.empty(len(order), dtype=np.int64)
+        number = np.empty(len(order), dtype=np.int32)
         number[order] = np.cumsum(new) - 1
-        learnt = np.concatenate([np.add.reduceat(d & 1, np.cumsum(t) - t) for t, d in zip(times, docs)])
-        count = np.bincount(number, learnt).astype(np.int64)
-        uses, at = [], 0
-        for t, d in zip(times, docs):
-            uses.append((np.repeat(number[at : at + len(t)], t), d >> 1))
-            at += len(t)
+        learnt = []
+        for row in rows:
+            times = _spread(row["times"])
+            learnt.append(np.add.reduceat(_spread(row["docs"]) & 1, np.cumsum(times) - times))
+        count = np.bincount(number, np.concatenate(learnt)).astype(np.int64)
         kept = order[new]
-        return Part(rows[0]["part"], [r["pack"] for r in rows], first[kept], second[kept], count, uses)
+        return Part(first[kept], second[kept], count, rows, number)
 
     rows: list[dict] = []
     for batch in batches:
@@ -326,7 +331,7 @@ def score_texts(docs: DataFrame, learn: Column, part_tokens: int = PART_TOKENS,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
             score, place = pair_scores(part, words, kept, spread), words.place(part.second)
-            for pack, (pair, doc) in zip(part.packs, part.uses):
+            for pack, pair, doc in part.uses():
                 n = np.bincount(doc)
                 at = np.flatnonzero(n)
                 known, plain, full = (np.bincount(doc, x[pair])[at] for x in (words.count[place] > 0, base[place], score))

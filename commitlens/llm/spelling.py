@@ -39,7 +39,7 @@ BUCKET_CHARS = 32_768
 BLOCK_WORDS = 512
 
 #: Distinct words counted by one task before they are handed on.
-COUNTED_WORDS = 200_000
+COUNTED_WORDS = 100_000
 
 
 def count_words(docs: DataFrame, least_chars: int = 7, least_count: int = 2) -> DataFrame:
