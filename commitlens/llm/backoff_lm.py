@@ -18,6 +18,7 @@ The texts never meet a whole model in one place:
 from __future__ import annotations
 
 import dataclasses
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,11 +40,11 @@ DISCOUNTED = 5
 ADDED = 0.1
 
 #: Bytes of text in a pack, and tokens that a part holds on average.
-PACK_BYTES = 8 << 20
+PACK_BYTES = 12 << 20
 PART_TOKENS = 4_000_000
 
-#: Packs that one task holds, about.
-TASK_PACKS = 4
+#: Bits of a word's rank when it travels with the word's place in its pack.
+RANK_BITS = 40
 
 
 def discounts(with_count: np.ndarray, most: int = DISCOUNTED) -> np.ndarray:
@@ -94,7 +95,11 @@ _PACKS = pa.schema(
 def _pack(parts: list[pa.RecordBatch], found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     learn = np.concatenate([p["learn"].to_numpy(zero_copy_only=False) for p in parts]).astype(bool)
     sizes = np.concatenate([s for _, s in found])
-    words, number = np.unique(np.concatenate([t for t, _ in found]), return_inverse=True)
+    words, number, often = np.unique(np.concatenate([t for t, _ in found]), return_inverse=True, return_counts=True)
+    order = np.argsort(-often, kind="stable")  # small numbers for frequent words take less room
+    words, place = words[order], np.empty(len(words), dtype=np.int64)
+    place[order] = np.arange(len(words))
+    number = place[number]
     counts = np.bincount(number[np.repeat(learn, sizes)], minlength=len(words))
     row = {"doc_ids": [i for p in parts for i in p["doc_id"].to_pylist()], "learn": learn, "sizes": _squeezed(sizes),
            "tokens": _squeezed(number), "words": words.view(np.int64), "counts": counts, "n_tokens": len(number)}
@@ -182,17 +187,16 @@ def _dealt(packed: DataFrame, ranks: DataFrame, parts: int, frequent: int) -> Da
 
     A text is given as twice its place in the pack, plus one if the model learns from it.
     """
-    tasks = -(-packed.count() // TASK_PACKS) or 1
     listed = packed.select("pack", F.posexplode("words").alias("at", "word")).join(ranks, "word")
-    found = listed.repartition(tasks, "pack").groupBy("pack").agg(F.collect_list(F.struct("at", "rank")).alias("ranks"))
-    coded = packed.select("pack", "learn", "sizes", "tokens").repartition(tasks, "pack")
+    coded = F.shiftleft(F.col("at").cast("long"), RANK_BITS) + F.col("rank")
+    found = listed.groupBy("pack").agg(F.collect_list(coded).alias("ranks"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(len(batch)):
-                known = batch["ranks"][k].values
+                known = batch["ranks"][k].values.to_numpy()
                 rank = np.empty(len(known), dtype=np.int64)
-                rank[known.field("at").to_numpy()] = known.field("rank").to_numpy()
+                rank[known >> RANK_BITS] = known & ((1 << RANK_BITS) - 1)
                 second, sizes = rank[_spread(batch["tokens"][k].as_py())], _spread(batch["sizes"][k].as_py())
                 first = np.roll(second, 1)
                 first[np.cumsum(sizes) - sizes] = -1
@@ -210,7 +214,7 @@ def _dealt(packed: DataFrame, ranks: DataFrame, parts: int, frequent: int) -> Da
                     columns = [pa.array([part[start]], pa.int32()), batch["pack"].slice(k, 1), *[pa.array([_squeezed(x)], pa.binary()) for x in data]]
                     yield pa.RecordBatch.from_arrays(columns, ["part", "pack", "first", "second", "times", "docs"])
 
-    return coded.join(found, "pack").mapInArrow(run, _PAIRS)
+    return packed.select("pack", "learn", "sizes", "tokens").join(found, "pack").mapInArrow(run, _PAIRS)
 
 
 @dataclasses.dataclass
@@ -308,6 +312,12 @@ def pair_scores(part: Part, words: Words, kept: np.ndarray, spread: dict[int, tu
         return np.log10(np.where(part.count > 0, seen, backoff[context] * words.chance[words.place(part.second)]))
 
 
+def _drop_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete shuffle files of finished steps, which it does when its driver collects garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def score_texts(docs: DataFrame, learn: Column, part_tokens: int = PART_TOKENS, pack_bytes: int = PACK_BYTES) -> DataFrame:
     """`doc_id`, `learnt`, `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score` of every row of `docs`.
 
@@ -321,10 +331,12 @@ def score_texts(docs: DataFrame, learn: Column, part_tokens: int = PART_TOKENS,
     packs(rows, pack_bytes).withColumn("pack", F.monotonically_increasing_id()).write.parquet(f"{path}/packs")
     packed = spark.read.parquet(f"{path}/packs")
     ranks, words = _ranked(packed, path)
+    _drop_shuffles(spark)
     parts = max(1, -(-(packed.agg(F.sum("n_tokens")).first()[0] or 0) // part_tokens))
     # Words this frequent are dealt by pairs; so are beginnings of texts, whose rank is -1.
     frequent = int((np.diff(np.append(words.first, words.known))[: len(words.count)] * (words.count > part_tokens // 8)).sum())
     stored = _dealt(packed, ranks, parts, frequent).repartition(parts, "part").sortWithinPartitions("part").checkpoint()
+    _drop_shuffles(spark)
     kept, spread = _statistics(stored, words, frequent)
     base = np.log10((words.count + ADDED) / (words.total + ADDED * (words.known + 1)))
 
