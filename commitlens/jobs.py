@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from commitlens import schemas, session
 from commitlens.functions import hexcodec
-from commitlens.operators import backfill, bidders, bids, chain, ingest, inventory, l1, listing, providers, quality, rollup, trends
+from commitlens.operators import backfill, bidders, bids, chain, ingest, inventory, l1, listing, providers, quality, rollup, trends, upkeep
 from commitlens.plans import view
 from commitlens.sources import tables as store
+from commitlens.sources import versions
 
 LOG = logging.getLogger(__name__)
 
@@ -85,6 +86,14 @@ def commitments_page(spark: SparkSession, base_dir: str, page: int = 1, limit: i
     return listing.commitments_page(_listing_view(spark, base_dir, hash, block_number_l1), page, limit, hash, block_number_l1)
 
 
+def page_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per target block its commitments and the rows before it in the listing, from an index stored with the view."""
+    tables = _tables(spark, base_dir, [*schemas.STAGE_TABLES, "l1_transactions"])
+    stored = versions.VersionedStore(spark, session.new_run_dir(spark, "page_index"))
+    upkeep.sync(stored, {name: tables[name] for name in schemas.STAGE_TABLES}, tables["l1_transactions"])
+    return listing.page_index(stored)
+
+
 def commitments_total(spark: SparkSession, base_dir: str, hash: str | None = None,
                       block_number_l1: int | None = None) -> DataFrame:
     """The number of view rows passing the listing filters."""

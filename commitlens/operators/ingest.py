@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import dataclasses
 import logging
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,6 @@ from pyspark.sql import types as T
 from commitlens import schemas
 from commitlens.functions.convert import convert
 from commitlens.operators import inventory
-from commitlens.plans import view
 from commitlens.sources import logs
 from commitlens.sources import tables as store
 
@@ -153,65 +151,3 @@ def dedupe_events(spark: SparkSession, events: dict[str, DataFrame], out_dir: st
 
     with ThreadPoolExecutor(max_workers=max(1, len(events))) as pool:
         return dict(pool.map(lambda item: write(*item), events.items()))
-
-
-def replace_table(df: DataFrame, path: str) -> None:
-    """Put ``df``, which may be read from the table at ``path``, in that table's place.
-
-    The new table is written whole beside the old one, then both are renamed, so
-    a failure while writing leaves the old table as it was and no reader sees a
-    mix. The old table stays beside the new one as ``<path>.previous-<id>``;
-    remove it when no job reads it any more. If a run stops between the two
-    renames, both tables are complete under their temporary names.
-    """
-    run = uuid.uuid4().hex
-    new, old = f"{path}.next-{run}", f"{path}.previous-{run}"
-    df.write.parquet(new)
-    context = df.sparkSession.sparkContext
-    to_path = context._jvm.org.apache.hadoop.fs.Path
-    files = to_path(path).getFileSystem(context._jsc.hadoopConfiguration())
-
-    def rename(source: str, target: str) -> None:
-        if not files.rename(to_path(source), to_path(target)):
-            raise OSError(f"cannot rename {source} to {target}")
-
-    rename(path, old)
-    try:
-        rename(new, path)
-    except Exception:
-        rename(old, path)
-        raise
-
-
-#: Stored bytes that one file of a compacted table takes, about.
-COMPACTED_FILE_BYTES = 256 << 20
-
-
-def compact_event_files(spark: SparkSession, store_dir: str, names=None) -> DataFrame:
-    """Rewrite each stored event table into few files, keeping every row; a table that has few is left alone.
-
-    Returns ``table_name``, ``row_count`` and the number of files holding rows
-    before and after. Rows are put in block order, so that later reads of a
-    block range skip row groups by their statistics.
-    """
-
-    def files_of(name: str) -> int:
-        return store.read_table(spark, store_dir, name, declared=False).select(F.input_file_name()).distinct().count()
-
-    out = []
-    for name in names or schemas.EVENT_TABLES:
-        path = store.table_path(store_dir, name)
-        stored = store.read_table(spark, store_dir, name, declared=False)
-        size = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0] or 0
-        wanted, before = max(1, -(-size // COMPACTED_FILE_BYTES)), files_of(name)
-        if before > wanted:
-            replace_table(stored.repartitionByRange(wanted, "block_number").sortWithinPartitions("block_number"), path)
-        out.append((name, store.read_table(spark, store_dir, name).count(), before, files_of(name)))
-    return spark.createDataFrame(out, "table_name string, row_count long, files_before long, files_after long")
-
-
-def compact_l1_transactions(spark: SparkSession, store_dir: str, table: str = "l1_transactions") -> DataFrame:
-    """Rewrite the stored L1 table with one row per hash; a rerun changes nothing."""
-    path = store.table_path(store_dir, table)
-    replace_table(view.compact_l1(store.read_table(spark, store_dir, table)), path)
-    return store.read_table(spark, store_dir, table)

@@ -45,3 +45,18 @@ def distinct_logs(events: DataFrame, columns) -> DataFrame:
     """Each log once, projected to ``columns`` plus the log key, from its earliest copy."""
     wanted = [c for c in dict.fromkeys(columns) if c not in LOG_KEY and c != "landed_at"]
     return _earliest(events, wanted).select(*LOG_KEY, *wanted)
+
+
+def not_stored(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The logs of `rows` that `stored` lacks.
+
+    Copies of a log share its block, so only stored rows within the block range of `rows` are read: Parquet statistics
+    skip the others.
+    """
+    if stored is None:
+        return rows
+    low, high = rows.agg(F.min("block_number"), F.max("block_number")).first()
+    if low is None:
+        return rows
+    known = stored.where(F.col("block_number").between(low, high)).select(*LOG_KEY, "block_number")
+    return rows.join(known, [*LOG_KEY, "block_number"], "left_anti")

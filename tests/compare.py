@@ -18,6 +18,7 @@ TABLES = [
     "newl1block",
     "l1_chain_txs",
     "l1_transactions",
+    "l1_landings",
     "chain_transactions",
 ]
 

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 
-from commitlens.operators import rollup
+from commitlens.operators import rollup, upkeep
 from commitlens.plans import view
-from commitlens.sources import logs
+from commitlens.sources import logs, versions
 from commitlens.sources import tables as store
-from commitlens.streaming import backfill_stream, hourly, ingest_stream, landing, view_stream
+from commitlens.streaming import backfill_stream, hourly, ingest_stream, landing, report_stream
 from tests import builders as b
 
 
@@ -55,26 +55,25 @@ def test_view_maintenance_matches_batch(spark, tmp_path):
     landing_dir, store_dir, ckpt = str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "ckpt")
     parts = [b.full_commitment(i, start=0, end=1000, dispatch=100 * i) for i in range(4)]
     u, o, p, l1 = [sum((x[k] for x in parts), []) for k in range(4)]
-    l1_df = b.frame(spark, "l1_transactions", l1)
     # processed logs land before their opened logs; one commitment completes only in the last range
     ranges = [
         {"commitmentprocessed": p[:2], "unopenedcommitmentstored": u[:3]},
         {"openedcommitmentstored": o[:3], "commitmentprocessed": p[2:]},
         {"unopenedcommitmentstored": u[3:] + u[:1], "openedcommitmentstored": o[3:]},
     ]
-    for chunk in ranges:
+    l1_table = str(tmp_path / "l1_transactions.parquet")
+    for number, chunk in enumerate(ranges):
         for name in ["unopenedcommitmentstored", "openedcommitmentstored", "commitmentprocessed"]:
             land(spark, landing_dir, name, chunk.get(name, []))
-        drain(view_stream.start_view_maintenance(spark, landing_dir, store_dir, l1_df, ckpt, trigger=None, keep_rollup=True))
+        # L1 rows are added to their table while the stream goes on, some after the logs that want them
+        b.frame(spark, "l1_transactions", l1[number : number + 1 if number < 2 else None]).write.mode("append").parquet(l1_table)
+        drain(report_stream.start_report_upkeep(spark, landing_dir, store_dir, ckpt, l1_table, trigger=None))
     expected = view.view_from_tables(b.tables(spark, u, o, p, l1))
-    got = store.read_table(spark, store_dir, "commitments_view", declared=False)
+    reports = versions.VersionedStore(spark, store_dir)
+    got = upkeep.current_view(reports)
     assert rows_of(got, ["commitmentIndex", "decay_multiplier"]) == rows_of(expected, ["commitmentIndex", "decay_multiplier"])
     assert got.count() == 4
-    want = [tuple(r) for r in rollup.daily_rollup(expected).collect()]
-    got_rollup = [tuple(r) for r in view_stream.read_rollup(spark, store_dir).collect()]
-    assert len(got_rollup) == len(want)
-    for g, w in zip(got_rollup, want):
-        # float sums may differ in the last digit with the summation order
+    for g, w in zip(upkeep.current_rollup(reports).collect(), rollup.daily_rollup(expected).collect(), strict=True):
         assert g[0] == w[0] and g[1:] == pytest.approx(w[1:], rel=1e-12)
 
 
@@ -103,26 +102,6 @@ def test_hourly_counts_with_copies_and_late_logs(spark, tmp_path):
     assert sorted(got.values()) == [(1, 1.0), (2, 2.0)]
 
 
-def test_rollup_fold_survives_replays(spark, tmp_path):
-    store_dir = str(tmp_path)
-    parts = [b.full_commitment(i) for i in range(3)]
-    u, o, p, l1 = [sum((x[k] for x in parts), []) for k in range(4)]
-    l1_df = b.frame(spark, "l1_transactions", l1)
-    tagged = landing.union_tagged({
-        "unopenedcommitmentstored": b.frame(spark, "unopenedcommitmentstored", u),
-        "openedcommitmentstored": b.frame(spark, "openedcommitmentstored", o),
-        "commitmentprocessed": b.frame(spark, "commitmentprocessed", p),
-    })
-    expected = [tuple(r) for r in rollup.daily_rollup(view.view_from_tables(b.tables(spark, u, o, p, l1))).collect()]
-    # a first attempt that stops after folding the rollup, before appending the view rows
-    recomputed = view.view_from_tables(b.tables(spark, u, o, p, l1))
-    view_stream.add_to_rollup(spark, store_dir, recomputed, version=0)
-    for _ in range(2):
-        view_stream.view_batch(spark, tagged, store_dir, l1_df, keep_rollup=True, batch_id=0)
-        assert [tuple(r) for r in view_stream.read_rollup(spark, store_dir).collect()] == expected
-        assert store.read_table(spark, store_dir, "commitments_view", declared=False).count() == 3
-
-
 def test_ingest_stream_reads_json_landings(spark, tmp_path):
     landing_dir, store_dir, ckpt = str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "ckpt")
     rows = [b.processed(1, block=5), b.processed(2, block=6), b.processed(2, block=6)]
