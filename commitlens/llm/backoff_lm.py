@@ -87,7 +87,7 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 _PACKS = pa.schema(
-    [("doc_ids", pa.list_(pa.int64())), ("learn", pa.list_(pa.bool_())), ("sizes", pa.binary()), ("tokens", pa.binary()),
+    [("doc_ids", pa.list_(pa.int64())), ("learn", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int64())), ("sizes", pa.binary()), ("tokens", pa.binary()),
      ("words", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())), ("n_tokens", pa.int64())]
 )
 
@@ -101,7 +101,7 @@ def _pack(parts: list[pa.RecordBatch], found: list[tuple[np.ndarray, np.ndarray]
     place[order] = np.arange(len(words))
     number = place[number]
     counts = np.bincount(number[np.repeat(learn, sizes)], minlength=len(words))
-    row = {"doc_ids": [i for p in parts for i in p["doc_id"].to_pylist()], "learn": learn, "sizes": _squeezed(sizes),
+    row = {"doc_ids": [i for p in parts for i in p["doc_id"].to_pylist()], "learn": learn, "lengths": sizes, "sizes": _squeezed(sizes),
            "tokens": _squeezed(number), "words": words.view(np.int64), "counts": counts, "n_tokens": len(number)}
     return pa.RecordBatch.from_pylist([row], _PACKS)
 
@@ -122,7 +122,7 @@ def packs(docs: DataFrame, pack_bytes: int = PACK_BYTES) -> DataFrame:
         if parts:
             yield _pack(parts, found)
 
-    return docs.mapInArrow(run, "doc_ids array<long>, learn array<boolean>, sizes binary, tokens binary, words array<long>, counts array<long>, n_tokens long")
+    return docs.mapInArrow(run, "doc_ids array<long>, learn array<boolean>, lengths array<long>, sizes binary, tokens binary, words array<long>, counts array<long>, n_tokens long")
 
 
 @dataclasses.dataclass
@@ -149,6 +149,10 @@ class Words:
         self.unseen = 1 - mass / whole
         self.chance[self.count == 0] = self.unseen
 
+    def base(self) -> np.ndarray:
+        """log10 of the plain probability of words with each count."""
+        return np.log10((self.count + ADDED) / (self.total + ADDED * (self.known + 1)))
+
     def place(self, rank: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.first, rank, side="right") - 1
 
@@ -175,21 +179,27 @@ def _ranked(packed: DataFrame, path: str) -> tuple[DataFrame, Words]:
     return words.select("word", "rank"), Words(first, count, int((count * size).sum()), known)
 
 
-_PAIRS = "part int, pack long, first binary, second binary, times binary, docs binary"
+_PAIRS = "part int, pack long, first binary, second binary, times binary, docs binary, known binary, base array<double>"
 
 
 def _spread_hash(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     return mix(first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.asarray(second).astype(np.uint64))
 
 
-def _dealt(packed: DataFrame, ranks: DataFrame, parts: int, frequent: int) -> DataFrame:
+def _pack_ranks(packed: DataFrame, ranks: DataFrame) -> DataFrame:
+    """`pack` and `ranks`, the rank of each of its words behind the word's place."""
+    listed = packed.select("pack", F.posexplode("words").alias("at", "word")).join(ranks, "word")
+    coded = F.shiftleft(F.col("at").cast("long"), RANK_BITS) + F.col("rank")
+    return listed.groupBy("pack").agg(F.collect_list(coded).alias("ranks"))
+
+
+def _dealt(packed: DataFrame, ranks: DataFrame, words: Words, parts: int, frequent: int) -> DataFrame:
     """The pairs of every pack by part: distinct pairs in order, how often each occurs, and in which texts.
 
-    A text is given as twice its place in the pack, plus one if the model learns from it.
+    A text is given as twice its place in the pack, plus one if the model learns from it. One row of each pack also has the
+    figures of its texts that need no pairs: their known tokens and plain scores.
     """
-    listed = packed.select("pack", F.posexplode("words").alias("at", "word")).join(ranks, "word")
-    coded = F.shiftleft(F.col("at").cast("long"), RANK_BITS) + F.col("rank")
-    found = listed.groupBy("pack").agg(F.collect_list(coded).alias("ranks"))
+    base = words.base()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,8 +208,10 @@ def _dealt(packed: DataFrame, ranks: DataFrame, parts: int, frequent: int) -> Da
                 rank = np.empty(len(known), dtype=np.int64)
                 rank[known >> RANK_BITS] = known & ((1 << RANK_BITS) - 1)
                 second, sizes = rank[_spread(batch["tokens"][k].as_py())], _spread(batch["sizes"][k].as_py())
+                place, starts = words.place(second), np.cumsum(sizes) - sizes
+                plain = [_squeezed(np.add.reduceat((words.count[place] > 0).astype(np.int64), starts)), np.add.reduceat(base[place], starts)]
                 first = np.roll(second, 1)
-                first[np.cumsum(sizes) - sizes] = -1
+                first[starts] = -1
                 learn = np.array(batch["learn"][k].as_py(), dtype=np.int64)
                 doc = np.repeat(2 * np.arange(len(sizes)) + learn, sizes)
                 part = (_spread_hash(first + 1, np.where(first < frequent, second + 1, 0)) % np.uint64(parts)).astype(np.int32)
@@ -211,10 +223,12 @@ def _dealt(packed: DataFrame, ranks: DataFrame, parts: int, frequent: int) -> Da
                 for start, end in zip(borders, [*borders[1:], len(part)]):
                     at = start + np.flatnonzero(new[start:end])
                     data = [np.diff(first[at], prepend=0), second[at], np.diff(at, append=end), doc[start:end]]
-                    columns = [pa.array([part[start]], pa.int32()), batch["pack"].slice(k, 1), *[pa.array([_squeezed(x)], pa.binary()) for x in data]]
-                    yield pa.RecordBatch.from_arrays(columns, ["part", "pack", "first", "second", "times", "docs"])
+                    columns = [pa.array([part[start]], pa.int32()), batch["pack"].slice(k, 1), *[pa.array([_squeezed(x)], pa.binary()) for x in data],
+                               pa.array([plain[0]], pa.binary()), pa.array([plain[1]], pa.list_(pa.float64()))]
+                    yield pa.RecordBatch.from_arrays(columns, ["part", "pack", "first", "second", "times", "docs", "known", "base"])
+                    plain = [None, None]
 
-    return packed.select("pack", "learn", "sizes", "tokens").join(found, "pack").mapInArrow(run, _PAIRS)
+    return packed.select("pack", "learn", "sizes", "tokens").join(ranks, "pack").mapInArrow(run, _PAIRS)
 
 
 @dataclasses.dataclass
@@ -227,12 +241,12 @@ class Part:
     rows: list[dict]
     number: np.ndarray  # for each pair of each row, its place among the distinct ones
 
-    def uses(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Pack by pack, for each token its pair and its text; only one pack is spread out at a time."""
+    def uses(self) -> Iterator[tuple[dict, np.ndarray, np.ndarray]]:
+        """Row by row, for each token its pair and its text; only one pack is spread out at a time."""
         at = 0
         for row in self.rows:
             times = _spread(row["times"])
-            yield row["pack"], np.repeat(self.number[at : at + len(times)], times), _spread(row["docs"]) >> 1
+            yield row, np.repeat(self.number[at : at + len(times)], times), _spread(row["docs"]) >> 1
             at += len(times)
 
 
@@ -335,26 +349,35 @@ def score_texts(docs: DataFrame, learn: Column, part_tokens: int = PART_TOKENS,
     parts = max(1, -(-(packed.agg(F.sum("n_tokens")).first()[0] or 0) // part_tokens))
     # Words this frequent are dealt by pairs; so are beginnings of texts, whose rank is -1.
     frequent = int((np.diff(np.append(words.first, words.known))[: len(words.count)] * (words.count > part_tokens // 8)).sum())
-    stored = _dealt(packed, ranks, parts, frequent).repartition(parts, "part").sortWithinPartitions("part").checkpoint()
+    _pack_ranks(packed, ranks).write.parquet(f"{path}/ranks")
+    _drop_shuffles(spark)
+    dealt = _dealt(packed, spark.read.parquet(f"{path}/ranks"), words, parts, frequent)
+    stored = dealt.repartition(parts, "part").sortWithinPartitions("part").checkpoint()
     _drop_shuffles(spark)
-    kept, spread = _statistics(stored, words, frequent)
-    base = np.log10((words.count + ADDED) / (words.total + ADDED * (words.known + 1)))
+    kept, spread = _statistics(stored.drop("known", "base"), words, frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
-            score, place = pair_scores(part, words, kept, spread), words.place(part.second)
-            for pack, pair, doc in part.uses():
-                n = np.bincount(doc)
-                at = np.flatnonzero(n)
-                known, plain, full = (np.bincount(doc, x[pair])[at] for x in (words.count[place] > 0, base[place], score))
-                columns = [np.full(len(at), pack), at, n[at], known.astype(np.int64), plain, full]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pack", "at", "n_tokens", "n_known", "base_score", "score"])
-
-    found = stored.mapInArrow(run, "pack long, at long, n_tokens long, n_known long, base_score double, score double")
-    sums = found.groupBy("pack", "at").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
-    texts = packed.select("pack", F.posexplode(F.arrays_zip("doc_ids", "learn")).alias("at", "doc"))
+            score = pair_scores(part, words, kept, spread)
+            for row, pair, doc in part.uses():
+                columns = [pa.array([row["pack"]], pa.int64()), pa.array([np.bincount(doc, score[pair])], pa.list_(pa.float64())),
+                           pa.array([row["known"]], pa.binary()), pa.array([row["base"]], pa.list_(pa.float64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["pack", "score", "known", "base"])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        found = rows.to_pylist()
+        known, base = next((_spread(r["known"]), r["base"]) for r in found if r["base"] is not None)
+        score = np.zeros(len(known))
+        for row in found:
+            score[: len(row["score"])] += row["score"]
+        columns = [pa.array(np.full(len(known), found[0]["pack"])), pa.array(np.arange(len(known))), pa.array(known), pa.array(base, pa.float64()), pa.array(score)]
+        return pa.table(columns, ["pack", "at", "n_known", "base_score", "score"])
+
+    found = stored.mapInArrow(run, "pack long, score array<double>, known binary, base array<double>")
+    sums = found.groupBy("pack").applyInArrow(add_up, "pack long, at long, n_known long, base_score double, score double")
+    texts = packed.select("pack", F.posexplode(F.arrays_zip("doc_ids", "learn", "lengths")).alias("at", "doc"))
     return texts.join(sums, ["pack", "at"]).select(
-        F.col("doc.doc_ids").alias("doc_id"), F.col("doc.learn").alias("learnt"), "n_tokens", "n_known",
+        F.col("doc.doc_ids").alias("doc_id"), F.col("doc.learn").alias("learnt"), F.col("doc.lengths").alias("n_tokens"), "n_known",
         F.lit(words.total).cast("long").alias("train_tokens"), "base_score", "score",
     )
 
