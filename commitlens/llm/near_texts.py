@@ -5,12 +5,17 @@ least `l` shingles among the first `n - ceil(t * n) + l` of each, for every `l`.
 many others get a longer prefix and a higher `l`, so a pair must share more shingles before it is verified;
 for a pair the smaller `l` counts. Documents that share no prefix shingle with another one drop out early,
 without their text being moved. The rest are compared block by block, and copies only once.
+
+Where many documents share a prefix shingle, they first meet a few of their number, the pivots. That links nearly all of
+a large group of near copies, and documents known to be in one group need not meet again: only the others are compared
+with everything. So the work grows with a group's size, not with its square, and no link between groups is missed.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,6 +26,7 @@ from pyspark.sql import functions as F
 from commitlens import session
 from commitlens.llm import byte_bpe, components
 from commitlens.llm.shingles import SHINGLE_WORDS, shingle_sets
+from commitlens.operators import graph
 
 #: Two documents link when 100 * shared shingles >= PERCENT * all their shingles.
 PERCENT = 85
@@ -28,6 +34,9 @@ PERCENT = 85
 #: Shingles with hashes below this share of all come first in the order; only these are counted.
 COUNTED_SHARE = 0.3
 
+#: Documents of a large block group that all others of it meet first, about.
+PIVOTS = 32
+
 _CUT = np.uint64(int(COUNTED_SHARE * 2**64))
 _COLUMNS = 4096
 
@@ -85,7 +94,8 @@ def _prefixes(distinct: DataFrame, percent: int) -> DataFrame:
     most = F.array_max(F.transform("first_prefix", lambda s: s["uses"]))
     levelled = levelled.withColumn("most", most)
     home = F.filter("first_prefix", lambda s: s["uses"] * 2 >= F.col("most"))[0]
-    part = F.pmod(F.xxhash64("id"), F.ceil(home["uses"] / components.BLOCK_ROWS))
+    parts = F.ceil(home["uses"] / components.BLOCK_ROWS)
+    part = F.pmod(F.xxhash64("id"), parts)
     return levelled.select(
         "id",
         "digest",
@@ -95,9 +105,31 @@ def _prefixes(distinct: DataFrame, percent: int) -> DataFrame:
         F.transform("first_prefix", lambda s: s["shingle"]).alias("first_prefix"),
         F.transform(F.slice("shared", 1, F.col("room") + F.col("level") - 1), lambda s: s["shingle"]).alias("prefix"),
         F.concat_ws(".", home["shingle"], part).alias("block"),
+        F.when(parts > 1, home["shingle"]).alias("crowd"),
+        F.when(parts > 1, F.pmod(F.xxhash64("id", F.lit(1)), home["uses"]) < PIVOTS).alias("pivot"),
     )
 
 
+def _by_known_groups(prefixes: DataFrame, known: DataFrame) -> DataFrame:
+    """`prefixes` with crowds dealt to blocks anew, after their documents met the pivots.
+
+    Members of a group (`node`, `component`) that fills a block get blocks of their own, which carry the group's name; the
+    rest of a crowd shares blocks.
+    """
+    crowded = prefixes.where("crowd is not null").join(known.withColumnRenamed("node", "id"), "id", "left")
+    sizes = crowded.groupBy("crowd", "component").count()
+    group = F.when(F.col("count") >= components.BLOCK_ROWS, F.col("component"))
+    sizes = sizes.select("crowd", "component", group.alias("group"), "count")
+    totals = sizes.groupBy(F.col("crowd").alias("of"), F.col("group").alias("as")).agg(F.sum("count").alias("total"))
+    dealt = sizes.join(totals, (F.col("crowd") == F.col("of")) & F.col("group").eqNullSafe(F.col("as")))
+    dealt = dealt.select("of", F.col("component").alias("within"), "group", "total")
+    placed = crowded.join(dealt, (F.col("crowd") == F.col("of")) & F.col("component").eqNullSafe(F.col("within")))
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.col("total") / components.BLOCK_ROWS))
+    block = F.concat_ws(".", F.lit("crowd"), "crowd", F.coalesce(F.col("group").cast("string"), F.lit("rest")), part)
+    others = prefixes.where("crowd is null").withColumn("group", F.lit(None).cast("long"))
+    return others.unionByName(placed.withColumn("block", block).select(*prefixes.columns, "group"))
+
+
 def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many values each set on the left shares with each on the right."""
     out = np.zeros((len(left), len(right)), dtype=np.float32)
@@ -133,13 +165,15 @@ def similar(left: pd.DataFrame, right: pd.DataFrame, percent: int = PERCENT) ->
     return verified & candidate
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """`doc_id`, `n_shingles`, `component_id` and `n_links` of every row of `docs` (`doc_id`, `text`).
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int = SHINGLE_WORDS, count_links: bool = False) -> DataFrame:
+    """`doc_id`, `n_shingles` and `component_id` of every row of `docs` (`doc_id`, `text`).
 
     A shingle is a run of `shingle_words` words. Two documents link when their shingle sets' Jaccard similarity
     is at least `percent` / 100. A text of fewer words than a shingle is one shingle; a null text, or one without words, has none and links with
     nothing, nor does a row without `doc_id`. `component_id` is the smallest `doc_id` reachable by links. Every
     row has its own result; rows that share a `doc_id` but not a text are in one group. Other columns are not read.
+    With `count_links` there is also `n_links`, the documents that each one links with; every pair has to be compared for
+    that, so the work grows with the square of a group's size.
     """
     spark = docs.sparkSession
     path = session.new_run_dir(spark, "near_texts")
@@ -162,18 +196,33 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int
     wanted = docs.select("doc_id", "text").join(prefixes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     wanted.mapInArrow(whole_sets, "id long, digest binary, shingles binary").write.parquet(f"{path}/whole")
     whole = spark.read.parquet(f"{path}/whole").dropDuplicates(["id", "digest"])
+    compare = lambda a, b: similar(a, b, percent)
+    links = []
+    if not count_links:
+        crowded = prefixes.where("crowd is not null").drop("first_prefix").join(whole, ["id", "digest"])
+        pivots = F.concat_ws(".", F.lit("pivots"), "crowd")
+        met = crowded.withColumn("block", F.explode(F.when(F.col("pivot"), F.array("block", pivots)).otherwise(F.array("block"))))
+        pairs = prefixes.where("crowd is not null").select(F.col("block").alias("left"), pivots.alias("right")).distinct()
+        components.compare_blocks(met, pairs, compare).write.parquet(f"{path}/pivot_links")
+        links.append(spark.read.parquet(f"{path}/pivot_links"))
+        known = graph.components(links[0].select(F.col("id").alias("a"), F.col("root").alias("b")))
+        _by_known_groups(prefixes, known).write.parquet(f"{path}/dealt")
+        prefixes = spark.read.parquet(f"{path}/dealt")
+    else:
+        prefixes = prefixes.withColumn("group", F.lit(None).cast("long"))
     members = prefixes.drop("first_prefix").join(whole, ["id", "digest"])
-    meets = prefixes.select("block", F.explode("first_prefix").alias("shingle")).distinct()
-    left, right = (meets.withColumnRenamed("block", side) for side in ("left", "right"))
-    pairs = left.join(right, "shingle").where("left <= right").select("left", "right").distinct()
-    found = components.compare_blocks(members, pairs, lambda a, b: similar(a, b, percent))
-    found.write.parquet(f"{path}/links")
+    meets = prefixes.select("block", "group", F.explode("first_prefix").alias("shingle")).distinct()
+    left, right = (meets.select(F.col("block").alias(side), F.col("group").alias(f"{side}_group"), "shingle") for side in ("left", "right"))
+    known_already = F.coalesce(F.col("left_group") == F.col("right_group"), F.lit(False))
+    pairs = left.join(right, "shingle").where((F.col("left") <= F.col("right")) & ~known_already).select("left", "right").distinct()
+    components.compare_blocks(members, pairs, compare).write.parquet(f"{path}/links")
+    links.append(spark.read.parquet(f"{path}/links"))
 
     groups = distinct.select("digest", "first", "copies").withColumn("usable", F.lit(True))
     rows = sets.select("id", "n", "digest", F.expr("n > 0 and id is not null").alias("usable"))
     members = rows.join(groups, ["digest", "usable"], "left").select("id", "first", "copies", F.col("n").alias("n_shingles"))
-    linked = components.link_copies(members, spark.read.parquet(f"{path}/links"))
-    return linked.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links")
+    linked = components.link_copies(members, reduce(DataFrame.unionByName, links))
+    return linked.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", *["n_links"][:count_links])
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def _shingles(text):
     return {tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set()
 
 
-def test_texts(spark):
+def test_texts(spark, monkeypatch):
     rng = random.Random(3)
     word = lambda: rng.choice("abcdefgh") + rng.choice("xyz") + str(rng.randint(0, 40))
     passage = [word() for _ in range(30)]
@@ -42,14 +42,37 @@ def test_texts(spark):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
     ]
     root = _groups(range(len(sets)), pairs)
-    found = {r.doc_id: r for r in near_texts.near_duplicates(docs).collect()}
+    found = {r.doc_id: r for r in near_texts.near_duplicates(docs, count_links=True).collect()}
     assert len(pairs) > 20
     for i, own in enumerate(sets):
         links = sum(i in p for p in pairs)
         assert (found[i].n_shingles, found[i].component_id, found[i].n_links) == (len(own), root[i], links)
+    monkeypatch.setattr(components, "BLOCK_ROWS", 4)  # so that pivots come first in nearly every group
+    assert {r.doc_id: r.component_id for r in near_texts.near_duplicates(docs).collect()} == root
     assert near_texts.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_work_grows_with_a_group_of_near_copies(spark, monkeypatch):
+    """Twice as many near copies of one made-up text bring about twice as many rows to be compared."""
+    monkeypatch.setattr(components, "BLOCK_ROWS", 32)
+    compared, compare = [], components.compare_blocks
+
+    def counting(members, pairs, similar):
+        sides = pairs.selectExpr("explode(array_distinct(array(left, right))) as block")
+        compared[-1] += sides.join(members, "block").count()
+        return compare(members, pairs, similar)
+
+    monkeypatch.setattr(components, "compare_blocks", counting)
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    for n in (400, 800):
+        texts = [" ".join(w if rng.random() > 0.003 else f"x{rng.random()}" for w in base) for _ in range(n)]
+        compared.append(0)
+        groups = near_texts.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        assert groups.where("component_id = 0").count() > 0.9 * n
+    assert compared[1] < 3 * compared[0]
+
+
 @pytest.mark.parametrize("rows_at_once", [512, 16])
 def test_vectors(spark, monkeypatch, rows_at_once):
     monkeypatch.setattr(near_vectors, "LIST_ROWS", rows_at_once)
