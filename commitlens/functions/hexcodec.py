@@ -23,7 +23,7 @@ def with_prefix(c) -> Column:
 
 def lookup_form(c) -> Column:
     """Lower-cased value with ``0x`` added when missing: how L1 hashes are stored."""
-    return F.lower(with_prefix(c))
+    return with_prefix(F.lower(_col(c)))
 
 
 def graffiti(c) -> Column:

@@ -16,10 +16,29 @@ from pyspark.sql import functions as F
 
 from commitlens import schemas, session
 from commitlens.functions import hexcodec
-from commitlens.operators import backfill, bidders, bids, chain, ingest, inventory, l1, listing, providers, quality, rollup, trends, upkeep
+from commitlens.operators import (
+    announcements,
+    backfill,
+    bidders,
+    bids,
+    by_commitment,
+    chain,
+    hash_search,
+    ingest,
+    inventory,
+    l1,
+    listing,
+    providers,
+    quality,
+    reorgs,
+    rollup,
+    summaries,
+    trends,
+    upkeep,
+)
 from commitlens.plans import view
+from commitlens.sources import logs, versions
 from commitlens.sources import tables as store
-from commitlens.sources import versions
 
 LOG = logging.getLogger(__name__)
 
@@ -68,6 +87,42 @@ def _events(spark, base_dir) -> dict[str, DataFrame]:
     return _tables(spark, base_dir, schemas.EVENT_TABLES)
 
 
+# --- stored indexes and summaries ---------------------------------------------------
+
+def announcement_at_opening(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per opened commitment the L1 block announcement in force at that moment, and its winner."""
+    tables = _tables(spark, base_dir, [OPENED, "newl1block"])
+    return announcements.announcement_at_opening(tables[OPENED], tables["newl1block"])
+
+
+def reorged_commitments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Commitments whose transaction was in a discarded L1 block, and whether that decided if it was on time."""
+    tables = _tables(spark, base_dir, [OPENED, PROCESSED, "l1_landings"])
+    return reorgs.reorged_commitments(tables[OPENED], tables[PROCESSED], tables["l1_landings"])
+
+
+def hash_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every hash of the stored tables occurs, from an index written to a new folder."""
+    stored = versions.VersionedStore(spark, session.new_run_dir(spark, "hash_index"))
+    names = [*schemas.EVENT_TABLES, "l1_transactions", "chain_transactions"]
+    hash_search.add_rows(stored, _tables(spark, base_dir, names))
+    return hash_search.read_index(stored)
+
+
+def rolling_bid_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active bidders and typical bids over trailing days, from daily summaries written to a new folder."""
+    stored = versions.VersionedStore(spark, session.new_run_dir(spark, "bid_summaries"))
+    summaries.add_logs(stored, logs.distinct_logs(_opened(spark, base_dir), ["timestamp", "bidder", "bid"]))
+    return summaries.rolling(stored)
+
+
+def commitment_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stages' logs per commitment, from stage tables written by commitment to a new folder."""
+    path = session.new_run_dir(spark, "commitment_store")
+    by_commitment.add_logs(spark, path, _tables(spark, base_dir, schemas.STAGE_TABLES))
+    return by_commitment.stored_commitments(spark, path)
+
+
 # --- the view and its lookups -----------------------------------------------------
 
 def commitments_view(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -82,14 +82,17 @@ def compact_l1(l1: DataFrame) -> DataFrame:
     )
 
 
-def stage_join(unopened: DataFrame, opened: DataFrame, processed: DataFrame) -> DataFrame:
+def stage_join(unopened: DataFrame, opened: DataFrame, processed: DataFrame, one_row_per_log: bool = False) -> DataFrame:
     """Unopened, opened and processed logs joined on commitmentIndex, each log once.
 
+    With ``one_row_per_log`` the tables hold no copies, and their rows need not be brought together by log first.
     The logs' first landings are kept as ``_landed_u``, ``_landed_o`` and ``_landed_p``.
     """
     key = "commitmentIndex"
 
     def stage(events: DataFrame, columns: list[str], landed: str) -> DataFrame:
+        if one_row_per_log:
+            return events.select(*columns, F.col("landed_at").alias(landed))
         return logs.earliest_copies(events, columns).drop(*logs.LOG_KEY).withColumnRenamed("landed_at", landed)
 
     u = stage(unopened, UNOPENED_COLUMNS, "_landed_u")
@@ -105,15 +108,17 @@ def commitments_view(
     l1_transactions: DataFrame,
     normalize_hash: bool = False,
     with_known_at: bool = False,
+    one_row_per_log: bool = False,
 ) -> DataFrame:
     """The 37-column commitments view.
 
     ``txnHash`` is ``0x`` plus the stored value, so an already-prefixed hash
     becomes ``0x0x...`` and finds no L1 row. With ``normalize_hash`` the prefix
     is added only when missing, so such rows join too. Case is kept either way.
+    ``one_row_per_log`` says that the stage tables hold no copies of a log.
     ``with_known_at`` adds the instant at which the last of a row's three logs first landed.
     """
-    stages = stage_join(unopened, opened, processed)
+    stages = stage_join(unopened, opened, processed, one_row_per_log)
     form = hexcodec.with_prefix if normalize_hash else hexcodec.always_prefixed
     stages = stages.withColumn("txnHash", form("txnHash"))
     l1 = compact_l1(l1_transactions).select(

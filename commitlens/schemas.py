@@ -86,6 +86,11 @@ L1_TRANSACTION = T.StructType(
     ]
 )
 
+# L1 transactions as they land: a row with ``removed`` withdraws every copy of its hash in its block.
+L1_LANDING = T.StructType(
+    [*L1_TRANSACTION, T.StructField("removed", T.BooleanType()), T.StructField("landed_at", T.TimestampType())]
+)
+
 CHAIN_TRANSACTION = T.StructType(
     [
         T.StructField("hash", _S, False),
@@ -116,6 +121,7 @@ TABLE_SCHEMAS = {
 EVENT_TABLES = list(EVENT_SCHEMAS)
 STAGE_TABLES = ["unopenedcommitmentstored", "openedcommitmentstored", "commitmentprocessed"]
 STORED_TABLES = list(TABLE_SCHEMAS)
+TABLE_SCHEMAS["l1_landings"] = L1_LANDING
 
 # L1 block-level fields: equal for every transaction of one block.
 L1_BLOCK_FIELDS = [

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from commitlens import schemas
@@ -19,9 +18,7 @@ from commitlens.operators import upkeep
 from commitlens.sources.versions import VersionedStore
 from commitlens.streaming import landing
 
-#: L1 transactions as they land: `removed` withdraws every copy of a hash in that block.
 L1_LANDINGS = "l1_landings"
-LANDING_SCHEMA = T.StructType([*schemas.L1_TRANSACTION, T.StructField("removed", T.BooleanType()), T.StructField("landed_at", T.TimestampType())])
 
 
 def store_batch(store: VersionedStore, batch: dict[str, DataFrame], once: tuple[str, int], l1_table: str | None = None) -> upkeep.Step | None:
@@ -51,14 +48,10 @@ def start_report_upkeep(spark: SparkSession, landing_dir: str, store_dir: str, c
 
     L1 transactions come from `l1_table`, or else from the landing folder `l1_landings`, where they may be withdrawn.
     """
-    streams = {name: landing.read_landing_stream(spark, landing_dir, name, max_files) for name in schemas.STAGE_TABLES}
-    schema = {name: schemas.TABLE_SCHEMAS[name] for name in streams}
-    if l1_table is None:
-        reader = spark.readStream.schema(LANDING_SCHEMA)
-        reader = reader.option("maxFilesPerTrigger", max_files) if max_files else reader
-        streams[L1_LANDINGS], schema[L1_LANDINGS] = reader.parquet(landing.landing_path(landing_dir, L1_LANDINGS)), LANDING_SCHEMA
+    names = [*schemas.STAGE_TABLES, *([] if l1_table else [L1_LANDINGS])]
+    streams = {name: landing.read_landing_stream(spark, landing_dir, name, max_files) for name in names}
     # Tables share column names but not always types, so each row travels as a struct of its own table.
-    packed = {name: rows.select(F.struct(*schema[name].fieldNames()).alias(name)) for name, rows in streams.items()}
+    packed = {name: rows.select(F.struct(*schemas.TABLE_SCHEMAS[name].fieldNames()).alias(name)) for name, rows in streams.items()}
     writer = f"reports from {checkpoint_dir}"
 
     def write_batch(batch: DataFrame, number: int) -> None:

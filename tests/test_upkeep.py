@@ -102,7 +102,7 @@ def test_withdrawn_and_moved_transactions_leave_the_reports(spark):
     steps = [landed([l1[2]], True) + landed(l1[:2], False), landed(l1[2:], False), landed([l1[0], l1[1]], True) + landed([moved], False)]
     store = new_store(spark)
     for number, rows in enumerate(steps):
-        batch = {report_stream.L1_LANDINGS: spark.createDataFrame(rows, report_stream.LANDING_SCHEMA), **(frames if number == 0 else {})}
+        batch = {report_stream.L1_LANDINGS: spark.createDataFrame(rows, schemas.L1_LANDING), **(frames if number == 0 else {})}
         for _ in range(2):  # a replay
             report_stream.store_batch(store, batch, ("test", number))
     assert store.latest().number == 3
