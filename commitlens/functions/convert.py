@@ -19,5 +19,7 @@ def convert(column: str, source: T.DataType, target: T.DataType):
     else:
         whole = F.lit(True)
     value = F.when(whole, c.try_cast(target))
+    if isinstance(source, T.NumericType) and isinstance(target, T.NumericType):
+        value = F.when(value.cast(source) == c, value)  # a fraction or a digit would be lost
     failure = F.raise_error(F.concat(F.lit(f"column {column}: not a {target.simpleString()}: "), c.cast("string")))
     return F.when(c.isNull() | value.isNotNull(), value).otherwise(failure.cast(target))

@@ -1,8 +1,18 @@
-"""The command-line runner lists every job and runs one by name."""
+"""The command-line runners, and conversions at the edge of the library."""
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from commitlens import __main__ as cli
+from commitlens import schemas, service
+from commitlens.functions import convert, hexcodec
+from commitlens.operators import upkeep
+from commitlens.plans import view
+from commitlens.sources import versions
+from tests import builders as b
 
 
 def test_job_names_cover_the_jobs():
@@ -15,3 +25,44 @@ def test_runs_a_job_and_writes_parquet(spark, sf0001, tmp_path):
     out = str(tmp_path / "winners.parquet")
     assert cli.main(["provider_winner_share", sf0001, "--output", out, "--show", "0"]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_service_commands_resume(spark, tmp_path):
+    """Landed JSON and Parquet files through the whole service, then each step alone; an undeclared column fails its type."""
+    rows = [sum(x, []) for x in zip(*(b.full_commitment(i) for i in range(3)))]
+    names = [*schemas.STAGE_TABLES, "l1_transactions"]
+    landing, l1 = str(tmp_path / "landing"), str(tmp_path / "l1.parquet")
+    for name, part in zip(names, rows):
+        frame = b.frame(spark, name, part)
+        frame.write.parquet(l1 if name == "l1_transactions" else f"{landing}/{name}")
+        if name != "l1_transactions":
+            text = frame.withColumn("landed_at", F.date_format("landed_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
+            text.write.json(f"{tmp_path}/json/{name}")
+    expected = view.view_from_tables(dict(zip(names, (b.frame(spark, n, r) for n, r in zip(names, rows)))))
+    for fmt, folder in (("parquet", landing), ("json", f"{tmp_path}/json")):
+        command = ["sync", folder, f"{tmp_path}/{fmt}-reports", "--l1", l1, "--format", fmt, "--passes", "2", "--every", "0"]
+        assert service.main(command) == 0
+        reports = versions.VersionedStore(spark, f"{tmp_path}/{fmt}-reports")
+        assert reports.latest().number == 1 and upkeep.current_view(reports).exceptAll(expected).count() == 0
+        assert upkeep.current_view(reports).count() == 3
+    for _ in range(2):
+        assert service.main(["ingest", landing, f"{tmp_path}/tables"]) == 0
+        assert service.main(["backfill", f"{tmp_path}/tables", "--l1", l1]) == 0
+    assert spark.read.parquet(f"{tmp_path}/tables/l1_transactions.parquet").count() == 3
+    spark.range(1).write.mode("append").parquet(f"{landing}/commitmentprocessed")
+    assert service.main(["ingest", landing, f"{tmp_path}/tables"]) == 1
+
+
+@pytest.mark.parametrize("value, source, target", [("1.7", "double", "bigint"), ("1.5", "decimal(3,1)", "decimal(38,0)"), ("9007199254740993", "bigint", "double"), ("1.7", "string", "int")])
+def test_values_that_would_change_are_refused(spark, value, source, target):
+    kind = lambda name: T.StructType.fromDDL(f"x {name}")["x"].dataType
+    rows = spark.range(1).select(F.lit(value).cast(source).alias("x"))
+    with pytest.raises(Exception, match="column x: not a"):
+        rows.select(convert.convert("x", kind(source), kind(target))).collect()
+    whole = spark.range(1).select(F.lit("2").cast(source).alias("x")).select(convert.convert("x", kind(source), kind(target)))
+    assert whole.first()[0] == 2
+
+
+def test_hashes_are_looked_up_in_lower_case_with_one_prefix(spark):
+    rows = spark.createDataFrame([("0XAB",), ("AB",), ("0xab",)], "h string")
+    assert {r[0] for r in rows.select(hexcodec.lookup_form("h")).collect()} == {"0xab"}
