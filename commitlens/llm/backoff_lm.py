@@ -327,7 +327,11 @@ def pair_scores(part: Part, words: Words, kept: np.ndarray, spread: dict[int, tu
 
 
 def _drop_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete shuffle files of finished steps, which it does when its driver collects garbage."""
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so when its driver collects garbage, but holds on to the last query until another one has run.
+    """
+    spark.range(1).repartition(1).count()
     gc.collect()
     spark.sparkContext._jvm.System.gc()
 
