@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
@@ -26,12 +28,43 @@ def test_texts_without_letters_are_undetermined(spark, sf001):
     assert [r.lang_pred == "und" for r in sorted(language_id.identify(rows, model).collect())] == [True, True, True, False]
 
 
-def test_every_prefix_of_a_mix_is_within_one_block():
-    parts = {"a": 7, "b": 2, "c": 1, "d": 1}
-    seen = Counter()
-    for slot, source in enumerate(mixing.one_cycle(parts), 1):
-        seen[source] += 1
-        assert all(abs(seen[s] - slot * p / 11) < 1 for s, p in parts.items())
+def _in_order(rows):
+    """The source of every slot of a schedule."""
+    found = {}
+    for r in rows:
+        for i in range(r["until"] - r["first"]):
+            found[r["start"] + i // r["share"] * r["cycle"] + r["slots"][i % r["share"]]] = r["source"]
+    return [found[slot] for slot in range(len(found))]
+
+
+def _furthest_from_ideal(blocks, parts, order):
+    """The most blocks that any source is ever away from a mix in which all advance at once by their parts."""
+    ends = sorted({Fraction(n, parts[s]) for s, n in blocks.items()})
+    slots = [sum(min(parts[s] * v, n) for s, n in blocks.items()) for v in ends]
+    done, furthest, k = Counter(), 0, 0
+    for slot, source in enumerate(order, 1):
+        done[source] += 1
+        k += slots[k] < slot
+        before, start = (ends[k - 1], slots[k - 1]) if k else (0, 0)
+        turn = before + (slot - start) * (ends[k] - before) / (slots[k] - start)
+        furthest = max(furthest, *(abs(done[s] - min(parts[s] * turn, n)) for s, n in blocks.items()))
+    return furthest
+
+
+def test_sources_stay_within_one_block_of_their_share_when_others_run_out():
+    draw = random.Random(6)
+    for _ in range(40):
+        blocks = {f"s{i}": draw.choice([1, 3, 12, 60, 500]) + draw.randrange(5) for i in range(draw.choice([1, 2, 5, 9]))}
+        parts = {s: draw.choice([1, 1, 2, 3, 7]) for s in blocks}
+        order = _in_order(mixing.schedule(blocks, parts))
+        assert Counter(order) == blocks and _furthest_from_ideal(blocks, parts, order) < 1
+
+
+def test_thousands_of_sources_and_very_many_documents():
+    rows = mixing.schedule({f"s{i}": 10**12 + i * 10**10 for i in range(20)}, {f"s{i}": i + 1 for i in range(20)})
+    assert sum(len(r["slots"]) for r in rows) < 50_000 and max(r["until"] for r in rows) == 10**12 + 19 * 10**10
+    blocks = {f"s{i}": 1 + i % 40 for i in range(5000)}
+    assert Counter(_in_order(mixing.schedule(blocks, dict.fromkeys(blocks, 1)))) == blocks
 
 
 def test_a_mix_keeps_every_row(spark):
@@ -44,6 +77,9 @@ def test_a_mix_keeps_every_row(spark):
     for r in mixed:
         by_slot.setdefault(r.mix_slot, set()).add(r.source)
     assert sorted(by_slot) == list(range(len(by_slot))) and all(len(s) == 1 for s in by_slot.values())
+    assert mixing.mix(rows.limit(0)).count() == 0
+    repeated = rows.where("doc_id < 9").unionByName(rows.where("doc_id < 9"))
+    assert mixing.mix(repeated).count() == 18
 
 
 def test_fingerprints_follow_the_text(spark):
