@@ -41,7 +41,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Put the documents into an order that gives every source equal weight for as long as it lasts."""
+    """Put the documents into an order that weights every source by the square root of its size."""
     return mixing.in_mixed_order(docs)
 
 
