@@ -31,6 +31,7 @@ from commitlens.operators import (
     providers,
     quality,
     reorgs,
+    risk,
     rollup,
     summaries,
     trends,
@@ -101,6 +102,12 @@ def reorged_commitments(spark: SparkSession, base_dir: str) -> DataFrame:
     return reorgs.reorged_commitments(tables[OPENED], tables[PROCESSED], tables["l1_landings"])
 
 
+def slash_risk(spark: SparkSession, base_dir: str, since: dt.datetime = dt.datetime(2026, 2, 22, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """How likely each commitment opened from ``since`` on is to be slashed, learned from earlier outcomes."""
+    tables = _tables(spark, base_dir, [OPENED, PROCESSED, "l1_chain_txs"])
+    return risk.slash_risk(*tables.values(), since, session.new_run_dir(spark, "slash_model"))
+
+
 def hash_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every hash of the stored tables occurs, from an index written to a new folder."""
     stored = versions.VersionedStore(spark, session.new_run_dir(spark, "hash_index"))
