@@ -181,10 +181,11 @@ def format_conversations(spark: SparkSession, turns: DataFrame, path: str) -> Da
     """Write all conversations of `turns` as packs to the new folder `path` and describe them from there.
 
     `turns` has `conv_id`, `turn`, `role` and `text`. A null role or text is empty, turns are ordered by
-    `turn` (nulls first, ties by role and text), repeated rows stay. Equal conversations are packed once.
+    `turn` (nulls first, ties by role and text), repeated rows stay. Equal conversations are packed once. Rows without
+    `conv_id` are one conversation, which is described under a null id.
     """
     keyed = _conversations(turns)
-    first = keyed.groupBy("conv_key").agg(F.min_by("turns", "conv_id").alias("turns"))
+    first = keyed.groupBy("conv_key").agg(F.first("turns").alias("turns"))
     pack_conversations(first).write.parquet(path)
     digests = read_packs(spark.read.schema(PACK_SCHEMA).parquet(path))
     return keyed.select("conv_id", "conv_key").join(digests, "conv_key").drop("conv_key")

@@ -121,6 +121,7 @@ def test_chats_come_back_from_their_trees(spark):
         2: [first, ("assistant", "hi <\\|im_end|>"), ("user", "x\n")],
         3: [first, ("assistant", "hi <|im_end|>")],
         4: [("a\nb\\", ""), (None, None)],
+        None: [("user", "of no conversation")],
     }
     rows = [(c, i, r, t) for c, turns in chats.items() for i, (r, t) in enumerate(turns)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
@@ -129,6 +130,9 @@ def test_chats_come_back_from_their_trees(spark):
     for c, expected in chats.items():
         said = "".join(f"{r or ''}\n{t or ''}\n" for r, t in expected)
         assert found[c].turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
-        assert found[c].loss_chars == sum(len(t or "") for r, t in expected if r == "assistant")
+        loss = "".join(t or "" for r, t in expected if r == "assistant")
+        assert (found[c].loss_chars, found[c].loss_sha256) == (len(loss), hashlib.sha256(loss.encode()).hexdigest())
+        assert found[c].formatted_chars == sum(len(chat_tree.format_turn(r or "", t or "")) for r, t in expected)
     text = "".join(r.text for r in spark.read.parquet(path).collect())
     assert text.count("hello") >= 1 and text.count("hi <\\|im_end|>") <= 2
+    assert chat_tree.format_conversations(spark, turns.limit(0), session.new_run_dir(spark, "chats")).count() == 0
