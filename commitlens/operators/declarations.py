@@ -76,12 +76,7 @@ def store_files(store: VersionedStore, name: str, files: list[str], once: tuple[
     base = store.latest()
     if store.has(once, base) or not files:
         return
-    declared, groups = history(store, name, base)[-1], {}
-    for file in files:  # no more than one batch of a stream has
-        groups.setdefault(store.spark.read.parquet(file).schema.json(), []).append(file)
-    parts = [ingest.conform(store.spark.read.parquet(*group), declared) for group in groups.values()]
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
+    declared = history(store, name, base)[-1]
+    rows = ingest.conform_files(store.spark, files, declared)
     new = logs.not_stored(logs.first_landings(rows), store.read(name, base, declared))
     store.commit(f"append {name}", {name: [store.put(name, new)]}, once=once, expected=base.number)

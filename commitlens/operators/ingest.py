@@ -48,6 +48,17 @@ def conform(batch: DataFrame, schema: T.StructType) -> DataFrame:
     return batch.select(*out)
 
 
+def conform_files(spark: SparkSession, files: list[str], schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Landed files read with every column they have, then conformed; so an undeclared column is refused, not left out.
+
+    Files that differ in their columns or types are read apart. `files` is one batch of a stream, a bounded list.
+    """
+    reader, groups = spark.read.option("primitivesAsString", True).format(fmt), {}
+    for file in files:
+        groups.setdefault(reader.load(file).schema.json() if fmt == "parquet" else fmt, []).append(file)
+    return store.union_all(conform(reader.load(group), schema) for group in groups.values())
+
+
 @dataclasses.dataclass
 class IngestStatus:
     event_type: str

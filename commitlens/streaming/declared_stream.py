@@ -17,14 +17,12 @@ def start_declared_ingest(spark: SparkSession, landing_dir: str, name: str, stor
     The stream tells which files are new. Each batch then reads its files whole, so that a column which the declaration in
     force lacks is noticed instead of being left out.
     """
-    stream = spark.readStream.schema("block_number long").option("maxFilesPerTrigger", max_files).parquet(landing.landing_path(landing_dir, name))
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        files = sorted(r[0] for r in batch.select("file").distinct().collect())
-        declarations.store_files(VersionedStore(spark, store_dir), name, files, (f"{name} from {checkpoint_dir}", number))
+        declarations.store_files(VersionedStore(spark, store_dir), name, landing.batch_files(batch), (f"{name} from {checkpoint_dir}", number))
 
     return (
-        stream.select("_metadata.file_path").toDF("file")
+        landing.read_file_stream(spark, landing_dir, name, max_files)
         .writeStream.queryName(f"ingest_{name}")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write_batch)

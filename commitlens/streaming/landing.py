@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from commitlens import schemas
 from commitlens.operators import ingest
@@ -41,6 +42,21 @@ def read_landing_stream(spark: SparkSession, landing_dir: str, name: str, max_fi
     return reader.load(landing_path(landing_dir, name))
 
 
+def read_file_stream(spark: SparkSession, landing_dir: str, name: str, max_files: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Stream of the paths (`file`) of landed files, for batches that read their files whole."""
+    if fmt not in LANDING_FORMATS:
+        raise ValueError(f"landing format must be one of {LANDING_FORMATS}")
+    reader = spark.readStream.schema("block_number long").format("parquet") if fmt == "parquet" else spark.readStream.format("text")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.load(landing_path(landing_dir, name)).select("_metadata.file_path").toDF("file")
+
+
+def batch_files(batch: DataFrame) -> list[str]:
+    """The files of one batch of :func:`read_file_stream`."""
+    return sorted(r[0] for r in batch.select("file").distinct().collect())
+
+
 def trigger_kwargs(trigger: str | None) -> dict:
     """``None`` drains what has landed and stops; otherwise a processing-time trigger."""
     if trigger is None:
@@ -48,7 +64,7 @@ def trigger_kwargs(trigger: str | None) -> dict:
     return {"processingTime": trigger}
 
 
-def append_new_logs(spark: SparkSession, batch: DataFrame, name: str, store_dir: str) -> int:
+def append_new_logs(spark: SparkSession, batch: DataFrame, name: str, store_dir: str, schema: T.StructType | None = None) -> int:
     """Append the batch's logs that the stored table lacks, each once.
 
     The batch is conformed to the declared schema, copies within it collapse to
@@ -58,12 +74,13 @@ def append_new_logs(spark: SparkSession, batch: DataFrame, name: str, store_dir:
     batch's block range can match; that range filter reaches the Parquet scan
     and skips row groups of older history by their statistics.
     """
-    rows = logs.first_landings(ingest.conform(batch, schemas.TABLE_SCHEMAS[name]))
+    schema = schema or schemas.TABLE_SCHEMAS[name]
+    rows = logs.first_landings(ingest.conform(batch, schema))
     with store.held(rows) as rows:
         lo, hi = rows.agg(F.min("block_number"), F.max("block_number")).first()
         if lo is None:
             return 0
-        stored = store.read_if_exists(spark, store_dir, name)
+        stored = store.read_if_exists(spark, store_dir, name)  # an unknown type is read as stored
         new = rows
         if stored is not None:
             candidates = stored.where(F.col("block_number").between(lo, hi)).select(*logs.LOG_KEY, "block_number")

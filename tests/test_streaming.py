@@ -45,6 +45,22 @@ def test_ingest_stream_restarts_and_late_logs(spark, tmp_path):
     assert rows_of(stored, cols) == rows_of(expected, cols)
 
 
+def test_ingest_stream_refuses_undeclared_columns_and_takes_declared_types(spark, tmp_path):
+    """`note` and `bids` are made up for the test."""
+    rows = b.frame(spark, "commitmentprocessed", [b.processed(1), b.processed(1)]).withColumn("note", F.lit("n"))
+    store_dir = str(tmp_path / "store")
+    for fmt in ("parquet", "json"):
+        rows.write.format(fmt).save(f"{tmp_path}/{fmt}/commitmentprocessed")
+        rows.write.format(fmt).save(f"{tmp_path}/{fmt}/bids")
+        start = lambda name, **kwargs: ingest_stream.start_event_ingest(
+            spark, f"{tmp_path}/{fmt}", store_dir, f"{tmp_path}/ckpt-{fmt}", trigger=None, names=[name], fmt=fmt, **kwargs)[0]
+        with pytest.raises(Exception, match="note"):
+            start("commitmentprocessed").awaitTermination()
+        drain(start("bids", declared={"bids": rows.schema}))
+    assert store.read_if_exists(spark, store_dir, "commitmentprocessed") is None
+    assert [r.note for r in store.read_table(spark, store_dir, "bids").collect()] == ["n"]
+
+
 def test_replayed_batch_appends_nothing(spark, tmp_path):
     batch = b.frame(spark, "commitmentprocessed", [b.processed(1), b.processed(1), b.processed(2, block=11)])
     assert landing.append_new_logs(spark, batch, "commitmentprocessed", str(tmp_path)) == 2
