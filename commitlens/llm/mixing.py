@@ -7,30 +7,30 @@ So at any slot a source is less than one block from its place in the ideal mix,
 document is dropped or repeated.
 
 Between two sources running out, the order repeats after as many slots as there are parts. One such cycle is worked out,
-and every block finds its slot by arithmetic, so the work does not grow with the documents.
+and every block finds its slot by arithmetic, so the work does not grow with the documents. Only where thousands of
+sources of different size run out one after another are most slots worked out singly, at most one per block.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
 import math
+from array import array
 from bisect import bisect_left
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Rows of a block. Where thousands of sources of different size run out one after another, blocks are larger.
+#: Rows of a block.
 BLOCK_ROWS = 16
 
-#: Slots that may be worked out one by one, besides a few per source; they go to every executor.
-SLOTS = 300_000
-
 #: Parts that all sources have in sum, about, when they are weighted by size.
 DAMPED_PARTS = 1000
 
-_CYCLES = "array<struct<source:string,first:long,until:long,start:long,share:long,cycle:long,slots:array<long>>>"
+_RUNS = pa.schema([("source", pa.string()), *[(c, pa.int64()) for c in ("first", "until", "start", "share", "cycle")], ("slots", pa.list_(pa.int64()))])
 
 
 def damped_parts(rows: Mapping[str, int]) -> dict[str, int]:
@@ -64,18 +64,18 @@ class IdealMix:
         return self.done[k] - (-self.sums[k] * (block + 1) // self.parts[source])
 
 
-def schedule(blocks: Mapping[str, int], parts: Mapping[str, int], most: int = SLOTS) -> list[dict] | None:
+def schedule(blocks: Mapping[str, int], parts: Mapping[str, int]) -> list[dict]:
     """The slots of all blocks: per source, runs of blocks from `first` up to `until`, of which every `share` repeat after
-    `cycle` slots. None if more than `most` slots would have to be worked out one by one."""
+    `cycle` slots."""
     ideal, total = IdealMix(blocks, parts), sum(blocks.values())
-    done, single, rows = dict.fromkeys(blocks, 0), {s: [] for s in blocks}, []
-    slot, worked, released, ready = 0, 0, [], []
+    done, single, rows = dict.fromkeys(blocks, 0), {s: array("q") for s in blocks}, []
+    slot, released, ready = 0, [], []
 
     def close() -> None:
         for s, slots in single.items():
             if slots:
                 rows.append({"source": s, "first": done[s] - len(slots), "until": done[s], "start": 0, "share": len(slots), "cycle": 0, "slots": slots})
-                single[s] = []
+                single[s] = array("q")
 
     def begin() -> None:
         released[:] = [(ideal.release(s, i), s) for s, i in done.items() if i < blocks[s]]
@@ -111,9 +111,7 @@ def schedule(blocks: Mapping[str, int], parts: Mapping[str, int], most: int = SL
         done[s] += 1
         if done[s] < blocks[s]:
             heapq.heappush(released, (ideal.release(s, done[s]), s))
-        slot, worked = slot + 1, worked + 1
-        if worked > most + 4 * len(blocks):
-            return None
+        slot += 1
     close()
     return rows
 
@@ -122,7 +120,8 @@ def mix(docs: DataFrame, parts: Mapping[str, int] | None = None, block_rows: int
     """All rows of `docs` with `mix_slot`, the slot of their block, and `mix_row`, their place in the block.
 
     `parts` maps sources to whole numbers; a source not named there has one part. Without `parts`, sources are weighted by
-    the square root of their size. A null source counts as one named ''. Within a source, rows follow a hash of `doc_id`. One row per source comes to the driver.
+    the square root of their size. A null source counts as one named ''. Within a source, rows follow a hash of `doc_id`, read
+    as an unsigned number, however many rows there are. One row per source comes to the driver.
     Columns of `docs` whose names start with `_mix` or equal the new ones are replaced.
     """
     if parts and min(parts.values()) < 1:
@@ -137,17 +136,17 @@ def mix(docs: DataFrame, parts: Mapping[str, int] | None = None, block_rows: int
     sizes = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("_mix_size"))
     totals = {r["_mix_source"]: r["n"] for r in sizes.groupBy("_mix_source").agg(F.sum("_mix_size").alias("n")).collect()}
     shares = damped_parts(totals) if parts is None else {s: parts.get(s, 1) for s in totals}
-    while (placed := schedule({s: -(-n // block_rows) for s, n in totals.items()}, shares)) is None:
-        block_rows *= 4
+    placed = schedule({s: -(-n // block_rows) for s, n in totals.items()}, shares)
 
     before = Window.partitionBy("_mix_source").orderBy("_mix_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*key, F.coalesce(F.sum("_mix_size").over(before), F.lit(0)).alias("_mix_before"))
-    within = F.row_number().over(Window.partitionBy(*key).orderBy("_mix_order", "doc_id")) - 1
+    within = F.row_number().over(Window.partitionBy(*key).orderBy(F.col("_mix_order") < 0, "_mix_order", "doc_id")) - 1
     numbered = keyed.withColumn("_mix_within", within).join(offsets, key)
     row = F.col("_mix_before") + F.col("_mix_within")
     numbered = numbered.withColumns({"_mix_block": F.floor(row / block_rows), "mix_row": (row % block_rows).cast("int")})
 
-    table = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(json.dumps(placed)), _CYCLES)))
+    columns_of_runs = [pa.array([np.asarray(r[f.name]) if f.name == "slots" else r[f.name] for r in placed], f.type) for f in _RUNS]
+    table = docs.sparkSession.createDataFrame(pa.Table.from_arrays(columns_of_runs, schema=_RUNS))
     block = F.col("_mix_block")
     found = (F.col("_mix_source") == table["source"]) & (block >= table["first"]) & (block < table["until"])
     inside = block - table["first"]

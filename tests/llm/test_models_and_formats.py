@@ -67,6 +67,19 @@ def test_thousands_of_sources_and_very_many_documents():
     assert Counter(_in_order(mixing.schedule(blocks, dict.fromkeys(blocks, 1)))) == blocks
 
 
+def test_blocks_keep_their_size_when_few_slots_repeat():
+    blocks = {f"s{i}": 1100 + i for i in range(300)}
+    assert Counter(_in_order(mixing.schedule(blocks, {s: 9000 + n for s, n in blocks.items()}))) == blocks
+
+
+def test_the_order_within_a_source_does_not_depend_on_the_number_of_rows(spark):
+    few = spark.range(3).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"))
+    order = lambda rows: [r.doc_id for r in mixing.mix(rows).orderBy("mix_slot", "mix_row").collect() if r.source == "a"]
+    for first in (0, 3, 6):
+        here = few.withColumn("doc_id", F.col("doc_id") + first)
+        assert order(here) == order(here.unionByName(spark.range(100, 113).select(F.col("id").alias("doc_id"), F.lit("b").alias("source"))))
+
+
 def test_a_mix_keeps_every_row(spark):
     rows = spark.range(500).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "hot").when(F.col("id") % 2 == 0, "b").alias("source"), F.lit(1).alias("block")
