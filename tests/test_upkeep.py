@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from commitlens import schemas, session
 from commitlens.operators import listing, rollup, upkeep
 from commitlens.plans import view
-from commitlens.sources import versions
+from commitlens.sources import logs, versions
 from commitlens.streaming import report_stream
 from tests import builders as b
 
@@ -123,3 +123,14 @@ def test_second_log_whose_transaction_is_indexed_later(spark):
     full = b.tables(spark, u, [*o, second], p, [*l1, late])
     assert upkeep.sync(store, landing, full["l1_transactions"]).gained == 1
     assert_reports(store, full)
+
+
+def test_new_logs_are_moved_once_to_be_compared_with_stored_ones(spark):
+    logs_of = lambda rows: b.frame(spark, "commitmentprocessed", rows)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = logs.not_stored(logs.first_landings(logs_of([b.processed(1), b.processed(2), b.processed(2)])), logs_of([b.processed(1)]))
+        assert new._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+        assert [r.commitmentIndex for r in new.collect()] == [b.processed(2)["commitmentIndex"]]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
