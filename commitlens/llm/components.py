@@ -16,13 +16,14 @@ BLOCK_ROWS = 512
 
 
 def compare_blocks(
-    members: DataFrame, pairs: DataFrame, compare: Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]
+    members: DataFrame, pairs: DataFrame, compare: Callable[[pd.DataFrame, pd.DataFrame], np.ndarray], may_link: str = "true"
 ) -> DataFrame:
     """Links between the rows of paired blocks, as `id`, `links` and `root`, the least id of their local component.
 
     `members` has `block`, `id`, `copies` and whatever `compare` reads; `pairs` has `left` <= `right`, each
     pair once. `compare` gets both blocks (the same one twice if they are equal) and returns a matrix of
-    booleans. `links` counts the copies of all rows linked to a row.
+    booleans. `links` counts the copies of all rows linked to a row. `may_link` is a condition on the columns of `members`
+    and `pairs`: between different blocks, only rows that meet it are brought together.
     """
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
@@ -53,8 +54,9 @@ def compare_blocks(
         out = pd.concat(out)
         return out[out.links > 0]
 
-    sides = pairs.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
-    return sides.join(members, "block").groupBy("left", "right").applyInPandas(run, "id long, links long, root long")
+    sides = pairs.withColumn("side", F.explode(F.array_distinct(F.array("left", "right"))))
+    met = sides.join(members, F.expr(f"side = block and (left = right or ({may_link}))"))
+    return met.select("left", "right", *members.columns).groupBy("left", "right").applyInPandas(run, "id long, links long, root long")
 
 
 def link_copies(members: DataFrame, found: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ Shingles are put in one order for all documents, rare ones first. Two sets that
 least `l` shingles among the first `n - ceil(t * n) + l` of each, for every `l`. Documents whose prefix would meet
 many others get a longer prefix and a higher `l`, so a pair must share more shingles before it is verified;
 for a pair the smaller `l` counts. Documents that share no prefix shingle with another one drop out early,
-without their text being moved. The rest are compared block by block, and copies only once.
+without their text being moved. The rest are compared block by block, and copies only once. Of two blocks, only
+documents with a prefix shingle that both blocks have are brought together.
 """
 
 from __future__ import annotations
@@ -165,8 +166,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle_words: int
     members = prefixes.drop("first_prefix").join(whole, ["id", "digest"])
     meets = prefixes.select("block", F.explode("first_prefix").alias("shingle")).distinct()
     left, right = (meets.withColumnRenamed("block", side) for side in ("left", "right"))
-    pairs = left.join(right, "shingle").where("left <= right").select("left", "right").distinct()
-    found = components.compare_blocks(members, pairs, lambda a, b: similar(a, b, percent))
+    other = F.when(F.col("left") != F.col("right"), F.col("shingle"))
+    pairs = left.join(right, "shingle").where("left <= right").groupBy("left", "right").agg(F.collect_set(other).alias("common"))
+    found = components.compare_blocks(members, pairs, lambda a, b: similar(a, b, percent), "arrays_overlap(prefix, common)")
     found.write.parquet(f"{path}/links")
 
     groups = distinct.select("digest", "first", "copies").withColumn("usable", F.lit(True))

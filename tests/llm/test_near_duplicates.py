@@ -98,3 +98,12 @@ def test_most_pairs_at_the_threshold_are_found_across_many_lists(spark, monkeypa
     linked = found.where("n_links = 1 and component_id = vec_id % 1000").count()
     assert linked >= 0.98 * len(rows)
     assert found.where("n_links > 1").count() == 0
+
+
+def test_only_rows_that_may_link_meet_another_block(spark):
+    """Of a large block, a small one meets just the rows that have something in common with it."""
+    members = spark.createDataFrame([(i, 1, "a", [i % 50]) for i in range(100)] + [(200, 1, "b", [7])], "id long, copies long, block string, prefix array<long>")
+    pairs = spark.createDataFrame([("a", "b", [7])], "left string, right string, common array<long>")
+    every = lambda a, b: np.ones((len(a), len(b)), dtype=bool)
+    found = components.compare_blocks(members, pairs, every, "arrays_overlap(prefix, common)").collect()
+    assert sorted((r.id, r.links, r.root) for r in found) == [(7, 1, 7), (57, 1, 7), (200, 2, 7)]
