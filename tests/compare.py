@@ -87,3 +87,22 @@ def assert_same(spark_df, sql: str, base_dir: str, rel: float = 1e-9) -> int:
     for ra, rb in zip(a, b):
         assert _close(ra, rb, rel), f"row differs:\n spark  {ra}\n duckdb {rb}"
     return len(a)
+
+
+def moved_rows(df) -> int:
+    """Rows that a plan sent to other tasks, except what it sent to all of them."""
+    df.collect()
+    plan, found = df._jdf.queryExecution().executedPlan(), 0
+    nodes = [plan.finalPhysicalPlan() if hasattr(plan, "finalPhysicalPlan") else plan]
+    while nodes:
+        node = nodes.pop()
+        name = node.getClass().getSimpleName()
+        if name == "BroadcastQueryStageExec":
+            continue
+        if name == "ShuffleQueryStageExec":
+            node = node.plan()
+        if node.getClass().getSimpleName() == "ShuffleExchangeExec":
+            found += node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        nodes += [children.apply(i) for i in range(children.size())]
+    return found
