@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from commitlens.operators import upkeep
-from commitlens.sources import logs, slots
+from commitlens.sources import logs, slots, versions
 from tests import builders as b
 from tests.compare import moved_rows
 
@@ -46,3 +46,16 @@ def test_logs_of_other_commitments_are_not_moved(spark):
         assert moved_rows(upkeep.narrow(stages, touched, (0, 1000)).groupBy("commitmentIndex").count()) == 1
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_unwanted_l1_rows_are_not_moved(spark, tmp_path):
+    store = versions.VersionedStore(spark, str(tmp_path))
+    opened = b.opened(3)
+    source = b.frame(spark, "l1_transactions", [b.l1_row("0x" + b.txn(i)) for i in range(200)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = upkeep.wanted_l1(store, store.latest(), source, b.frame(spark, upkeep.OPENED, [opened]), None)
+        assert moved_rows(found) <= 3
+        assert [r.hash for r in found.collect()] == ["0x" + opened["txnHash"]]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
