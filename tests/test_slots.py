@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -59,3 +60,9 @@ def test_unwanted_l1_rows_are_not_moved(spark, tmp_path):
         assert [r.hash for r in found.collect()] == ["0x" + opened["txnHash"]]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_stored_tables_are_compressed_well(spark, tmp_path):
+    store = versions.VersionedStore(spark, str(tmp_path))
+    folder = store.put("numbers", spark.range(3))
+    assert all(name.endswith(".zstd.parquet") for name in os.listdir(tmp_path / folder) if name.startswith("part-"))
