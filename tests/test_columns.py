@@ -134,3 +134,12 @@ def test_reverting_split_matches_python(spark):
         want = python_pieces(text)
         have = [h for _, h in sorted(got.get(row["transaction_hash"], []))]
         assert have == want, text
+
+
+def test_packed_text_comes_back_and_hex_takes_half_the_bytes(spark):
+    texts = ["0x" + "ab" * 32, "01" * 32, "0xAB", "0xabc", "abc", "", "0x", "0xab\n", "ab\n", "é0", "\x01ab", "0x0xab", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("packed", hexcodec.packed("text")).cache()
+    found = {r.text: (r.size, r.back) for r in rows.selectExpr("text", "length(packed) size", "packed").withColumn("back", hexcodec.unpacked("packed")).collect()}
+    rows.unpersist()
+    assert {t: back for t, (_, back) in found.items()} == {t: t for t in texts}
+    assert found[texts[0]][0] == found[texts[1]][0] == 33

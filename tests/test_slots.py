@@ -62,6 +62,28 @@ def test_unwanted_l1_rows_are_not_moved(spark, tmp_path):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_stored_l1_rows_are_not_moved(spark, tmp_path):
+    """When the store has all L1 rows that its logs want, a pass finds so without moving a row."""
+    store = versions.VersionedStore(spark, str(tmp_path))
+    source = b.frame(spark, "l1_transactions", [b.l1_row("0x" + b.txn(i)) for i in range(200)])
+    store.append(upkeep.OPENED, b.frame(spark, upkeep.OPENED, [b.opened(i) for i in range(200)]))
+    store.append(upkeep.L1, source)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = upkeep.wanted_l1(store, store.latest(), source, None, None)
+        assert moved_rows(found) == 0 and found.count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_lacking_keys(spark):
+    """A key with a null part equals no other, as in a join."""
+    rows = spark.createDataFrame([("a", 1), ("a", 11), ("a1", 1), ("b", None)], "t string, i int")
+    stored = rows.where("t = 'b' or i = 1")
+    found = slots.within(rows, slots.lacking(rows, stored, "t", "i"), "t", "i")
+    assert {tuple(r) for r in found.collect()} == {("a", 11), ("b", None)}
+
+
 def test_stored_tables_are_compressed_well(spark, tmp_path):
     store = versions.VersionedStore(spark, str(tmp_path))
     folder = store.put("numbers", spark.range(3))
